@@ -29,8 +29,9 @@ from pyspark.sql.window import Window
 
 from wastetrail.functions import text as T
 from wastetrail.sources.configs import BaseColumn, tenant_specs
+from wastetrail.functions.text import ident, sql_string
 from wastetrail.sources.delimited import (
-    explode_records, field_at, header_first_index, parse_files, unquote,
+    explode_records, field_at_sql, fields_map_sql, header_first_index_sql, parse_files, unquote_sql,
 )
 
 
@@ -98,10 +99,6 @@ def display_columns(base: list[BaseColumn], tenant_configs: DataFrame,
     return out
 
 
-def _named_and_present(name: str, header: Column):
-    return lambda s: (s["name"] == name) & F.array_contains(header, s["source_name"])
-
-
 def _any(cols: list[Column]) -> Column:
     out = cols[0]
     for c in cols[1:]:
@@ -109,10 +106,6 @@ def _any(cols: list[Column]) -> Column:
     return out
 
 
-def _col_key(i: int) -> str:
-    return f"_c{i}"
-
-
 class BatchPlan:
     """All per-file and per-record frames for one set of event files.
 
@@ -146,25 +139,19 @@ class BatchPlan:
         (0 when absent), ``_dt[k]`` and ``_dc[k]`` the tenant's declared dtype and
         decimals for it. Compact arrays keep the per-record copy small.
         """
-        header, spec = F.col("header"), F.col("spec")
-        idx, dts, decs = [], [], []
-        for dc in self.columns:
-            entry = F.try_element_at(F.filter(spec, _named_and_present(dc.name, header)), F.lit(1))
-            idx.append(F.coalesce(F.array_position(header, entry["source_name"]), F.lit(0)).cast("int"))
-            dts.append(entry["dtype"])
-            decs.append(entry["decimals"])
-        kept = F.filter(spec, lambda s: F.array_contains(header, s["source_name"]))
-        missing = F.filter(F.transform(spec, lambda s: s["source_name"]),
-                           lambda x: ~F.array_contains(header, x))
-        repeated = F.transform(
-            F.filter(F.transform(header, lambda h, i: F.struct(h.alias("h"), (i + 1).alias("i"))),
-                     lambda x: (F.array_position(header, x["h"]) == x["i"])
-                     & (F.size(F.filter(header, lambda g: g == x["h"])) > 1)),
-            lambda x: x["h"])
-        return self.parsed.select(
-            "*", F.array(*idx).alias("_idx"), F.array(*dts).alias("_dt"), F.array(*decs).alias("_dc"),
-            F.array_position(header, self.names.group_source).cast("int").alias("_group_i"),
-            kept.alias("kept_spec"), missing.alias("missing_sources"), repeated.alias("repeated_names"),
+        entries = [f"try_element_at(filter(spec, s -> s.name = {sql_string(dc.name)} "
+                   f"AND array_contains(header, s.source_name)), 1)" for dc in self.columns]
+        idx = ", ".join(f"CAST(coalesce(array_position(header, {e}.source_name), 0) AS INT)" for e in entries)
+        dts = ", ".join(f"{e}.dtype" for e in entries)
+        decs = ", ".join(f"{e}.decimals" for e in entries)
+        return self.parsed.selectExpr(
+            "*", f"array({idx}) AS _idx", f"array({dts}) AS _dt", f"array({decs}) AS _dc",
+            f"CAST(array_position(header, {sql_string(self.names.group_source)}) AS INT) AS _group_i",
+            "filter(spec, s -> array_contains(header, s.source_name)) AS kept_spec",
+            "filter(transform(spec, s -> s.source_name), x -> NOT array_contains(header, x)) AS missing_sources",
+            "transform(filter(transform(header, (h, i) -> named_struct('h', h, 'i', i + 1)), "
+            "x -> array_position(header, x.h) = x.i AND size(filter(header, g -> g = x.h)) > 1), "
+            "x -> x.h) AS repeated_names",
         )
 
     def _key_pos(self) -> int:
@@ -173,49 +160,36 @@ class BatchPlan:
     # ---- per record -----------------------------------------------------------------
     def _numeric_values(self, df: DataFrame, numeric: list[tuple[int, DisplayColumn]]) -> DataFrame:
         """Parse every numeric-capable column, staged so each intermediate is computed once."""
-        is_data = F.col("record") > 1
-        raw = df.select(
-            "*",
-            *[F.when(F.element_at("_idx", i + 1) > 0, F.try_element_at("fields", F.element_at("_idx", i + 1)))
-              .alias(f"w{i}") for i, _ in numeric],
-        )
-        raw = raw.select(
-            "*",
-            *[unquote(F.col(f"w{i}")).alias(f"r{i}") for i, _ in numeric],
-            *[F.element_at("_idx", i + 1).alias(f"i{i}") for i, _ in numeric],
-            *[F.element_at("_dt", i + 1).alias(f"t{i}") for i, _ in numeric],
-            *[F.element_at("_dc", i + 1).alias(f"d{i}") for i, _ in numeric],
-        )
-        texts = raw.select(
-            "*", *[T.strip_blanks(F.translate(F.col(f"r{i}"), ",", ".")).alias(f"n{i}") for i, _ in numeric])
-        parsed = []
-        for i, _ in numeric:
-            r, n = F.col(f"r{i}"), F.col(f"n{i}")
-            present = ~T.is_null_token(r)
-            parsed.append(F.when(present & n.rlike(T.NUMBER_PATTERN), n.try_cast("double")).alias(f"p{i}"))
-            parsed.append(F.when(present & n.rlike(T.INTEGER_PATTERN), n.try_cast("long")).alias(f"q{i}"))
-        numbers = texts.select("*", *parsed)
+        raw = df.selectExpr("*", *[
+            f"CASE WHEN _idx[{i}] > 0 THEN try_element_at(fields, _idx[{i}]) END AS w{i}" for i, _ in numeric])
+        raw = raw.selectExpr("*", *[f"{unquote_sql(f'w{i}')} AS r{i}" for i, _ in numeric],
+                             *[f"_dt[{i}] AS t{i}" for i, _ in numeric],
+                             *[f"_dc[{i}] AS d{i}" for i, _ in numeric],
+                             *[f"_idx[{i}] AS i{i}" for i, _ in numeric])
+        texts = raw.selectExpr("*", *[f"{T.number_text_sql(f'r{i}')} AS n{i}" for i, _ in numeric])
+        numbers = texts.selectExpr("*", *[
+            x for i, _ in numeric for x in (
+                f"{T.parse_number_sql(f'r{i}', f'n{i}')} AS p{i}",
+                f"{T.parse_whole_sql(f'r{i}', f'n{i}')} AS q{i}")])
         out, drop = [], []
         for i, dc in numeric:
-            dtype, dec = F.col(f"t{i}"), F.col(f"d{i}")
-            number, whole, r = F.col(f"p{i}"), F.col(f"q{i}"), F.col(f"r{i}")
-            is_float = F.coalesce(dtype.startswith("float"), F.lit(False))
-            is_int = F.coalesce(dtype.startswith("int"), F.lit(False))
-            rounded = F.when(dec.isNotNull(), T.round_half_even(number, dec)).otherwise(number)
-            truncated = F.when(F.abs(number) < 9.2e18, number.cast("long"))
-            integer = F.coalesce(whole, truncated)
+            is_float = f"coalesce(startswith(t{i}, 'float'), false)"
+            is_int = f"coalesce(startswith(t{i}, 'int'), false)"
+            rounded = f"(CASE WHEN d{i} IS NOT NULL THEN {T.round_half_even_sql(f'p{i}', f'd{i}')} ELSE p{i} END)"
+            integer = f"coalesce(q{i}, CASE WHEN abs(p{i}) < 9.2e18 THEN CAST(p{i} AS BIGINT) END)"
             if dc.out_type == "string":
-                fv, iv, tv = rounded.cast("string"), integer.cast("string"), T.nullify(r)
+                fv, iv, tv = f"CAST({rounded} AS STRING)", f"CAST({integer} AS STRING)", T.nullify_sql(f"r{i}")
             else:
-                fv, iv, tv = (rounded.try_cast(dc.out_type), integer.try_cast(dc.out_type),
-                              T.nullify(r).try_cast(dc.out_type))
-            out.append(F.when(is_float, fv).when(is_int, iv).otherwise(tv).alias(dc.name))
-            float_failed = ~T.is_null_token(r) & fv.isNull()
-            int_failed = (F.col(f"i{i}") > 0) & iv.isNull()
-            out.append((is_data & ((is_float & float_failed) | (is_int & int_failed))).alias(f"f{i}"))
-            out.append((is_data & is_int).alias(f"g{i}"))
+                fv = f"try_cast({rounded} AS {dc.out_type})"
+                iv = f"try_cast({integer} AS {dc.out_type})"
+                tv = f"try_cast({T.nullify_sql(f'r{i}')} AS {dc.out_type})"
+            out.append(f"CASE WHEN {is_float} THEN {fv} WHEN {is_int} THEN {iv} ELSE {tv} END AS {ident(dc.name)}")
+            float_failed = f"(NOT {T.is_null_token_sql(f'r{i}')} AND {fv} IS NULL)"
+            int_failed = f"(i{i} > 0 AND {iv} IS NULL)"
+            out.append(f"(record > 1 AND (({is_float} AND {float_failed}) OR ({is_int} AND {int_failed}))) AS f{i}")
+            out.append(f"(record > 1 AND {is_int}) AS g{i}")
             drop += [f"{x}{i}" for x in "writdnpq"]
-        return numbers.select("*", *out).drop(*drop)
+        return numbers.selectExpr("*", *out).drop(*drop)
 
     @cached_property
     def typed(self) -> DataFrame:
@@ -227,68 +201,65 @@ class BatchPlan:
         The split keeps each generated code stage within JVM method limits.
         """
         recs = explode_records(self.planned, keep_empty_files=True)
-        is_data = F.col("record") > 1
-        first_row = F.coalesce(F.col("record"), F.lit(1)) == 1
-        key_i = F.element_at("_idx", self._key_pos())
-        key_raw = field_at(F.col("fields"), key_i)
-        group_raw = field_at(F.col("fields"), F.col("_group_i"))
-        group_number = T.parse_group_number(group_raw)
-        group_reason = (F.when(F.col("_group_i") == 0, "missing column")
-                        .when(group_number.isNull(), "not a number")
-                        .when(~F.coalesce(F.array_contains("konserni", group_number), F.lit(False)),
-                              "not allowed"))
-        key_empty = (key_i == 0) | T.is_null_token(key_raw)
+        key_pos = self._key_pos() - 1
+        first_row = "coalesce(record, 1) = 1"
+        pre = recs.selectExpr(
+            "*", f"_idx[{key_pos}] AS _key_i",
+            f"CASE WHEN _group_i > 0 THEN try_element_at(fields, _group_i) END AS _gw",
+            f"CASE WHEN _idx[{key_pos}] > 0 THEN try_element_at(fields, _idx[{key_pos}]) END AS _kw")
+        pre = pre.selectExpr("*", f"{unquote_sql('_gw')} AS _graw", f"{unquote_sql('_kw')} AS _key")
+        pre = pre.selectExpr("*", f"{T.parse_group_number_sql('_graw')} AS _gnum")
         per_file = ["path", "tenant", *self.carry, "n_records", "expected", "_group_i", "_idx", "_dt", "_dc"]
-        pre = recs.select(
-            *per_file, key_i.alias("_key_i"), "record", "n_fields", "fields",
-            F.when(first_row, F.col("header")).alias("header"),
-            F.when(first_row, F.col("kept_spec")).alias("kept_spec"),
-            F.when(first_row, F.col("missing_sources")).alias("missing_sources"),
-            F.when(first_row, F.col("repeated_names")).alias("repeated_names"),
-            key_raw.alias("_key"),
-            F.when(is_data, group_raw).alias("group_text"),
-            F.when(is_data, group_reason).alias("group_reason"),
-            (is_data & ~key_empty).alias("has_key"),
+        pre = pre.selectExpr(
+            *[ident(c) for c in per_file], "_key_i", "record", "n_fields", "fields",
+            f"CASE WHEN {first_row} THEN header END AS header",
+            f"CASE WHEN {first_row} THEN kept_spec END AS kept_spec",
+            f"CASE WHEN {first_row} THEN missing_sources END AS missing_sources",
+            f"CASE WHEN {first_row} THEN repeated_names END AS repeated_names",
+            "_key",
+            "CASE WHEN record > 1 THEN _graw END AS group_text",
+            "CASE WHEN record > 1 THEN (CASE WHEN _group_i = 0 THEN 'missing column' "
+            "WHEN _gnum IS NULL THEN 'not a number' "
+            "WHEN NOT coalesce(array_contains(konserni, _gnum), false) THEN 'not allowed' END) END AS group_reason",
+            f"(record > 1 AND NOT (_key_i = 0 OR {T.is_null_token_sql('_key')})) AS has_key",
         )
         cols = list(enumerate(self.columns))
         numeric = [(i, dc) for i, dc in cols if dc.kind == "value" and dc.numeric]
         pre = self._numeric_values(pre, numeric).drop("_dt", "_dc")
 
-        w = Window.partitionBy("path", "_key")
-        copies = F.when(F.col("has_key"), F.count(F.lit(1)).over(w))
-        first_copy = F.when(F.col("has_key"), F.min("record").over(w)) == F.col("record")
-        counted = pre.select("*", copies.alias("copies"), first_copy.alias("first_copy"))
+        counted = pre.selectExpr(
+            "*",
+            "CASE WHEN has_key THEN count(1) OVER (PARTITION BY path, _key) END AS copies",
+            "(CASE WHEN has_key THEN min(record) OVER (PARTITION BY path, _key) END) = record AS first_copy")
 
         numeric_names = {dc.name for _, dc in numeric}
         textual = [(i, dc) for i, dc in cols if dc.name not in numeric_names and dc.kind != "key"]
-        # Raw field, then unquoted text, each computed once per row in its own projection.
-        counted = counted.select("*", *[
-            F.when(F.element_at("_idx", i + 1) > 0, F.try_element_at("fields", F.element_at("_idx", i + 1)))
-            .alias(f"w{i}") for i, _ in textual])
-        counted = counted.select("*", *[unquote(F.col(f"w{i}")).alias(f"r{i}") for i, _ in textual]).drop(
+        counted = counted.selectExpr("*", *[
+            f"CASE WHEN _idx[{i}] > 0 THEN try_element_at(fields, _idx[{i}]) END AS w{i}" for i, _ in textual])
+        counted = counted.selectExpr("*", *[f"{unquote_sql(f'w{i}')} AS r{i}" for i, _ in textual]).drop(
             *[f"w{i}" for i, _ in textual])
         values, flags = [], []
         for i, dc in cols:
             if dc.name in numeric_names:
                 continue
-            r = F.col(f"r{i}")
+            r = f"r{i}"
             if dc.kind == "key":
-                values.append(F.col("_key").alias(dc.name))
+                values.append(f"_key AS {ident(dc.name)}")
             elif dc.kind == "date":
-                values.append(T.parse_day_first_date(r).alias(dc.name))
-                flags.append((is_data & T.date_failed(r)).alias(f"f{i}"))
+                values.append(f"{T.parse_date_sql(r)} AS {ident(dc.name)}")
+                flags.append(f"(record > 1 AND {T.date_failed_sql(r)}) AS f{i}")
             elif dc.kind == "time":
-                values.append(T.parse_clock_time(r).alias(dc.name))
-                flags.append((is_data & T.time_failed(r)).alias(f"f{i}"))
+                values.append(f"{T.parse_time_sql(r)} AS {ident(dc.name)}")
+                flags.append(f"(record > 1 AND {T.time_failed_sql(r)}) AS f{i}")
             else:
-                values.append(T.nullify(r).cast(dc.out_type).alias(dc.name))
+                values.append(f"CAST({T.nullify_sql(r)} AS {dc.out_type}) AS {ident(dc.name)}")
         keep = [c for c in counted.columns if c not in ("fields", "_idx", "_key")
                 and not re.fullmatch(r"r\d+", c)]
         flag_cols = [c for c in keep if re.fullmatch(r"[fg]\d+", c)]
         flag_cols += [f"f{i}" for i, dc in cols if dc.kind in ("date", "time")]
         plain = [c for c in keep if c not in numeric_names and not re.fullmatch(r"[fg]\d+", c)]
-        return counted.select(*keep, *values, *flags).select(
-            *plain, *[dc.name for dc in self.columns], *flag_cols)
+        return counted.selectExpr(*[ident(c) for c in keep], *values, *flags).selectExpr(
+            *[ident(c) for c in plain], *[ident(dc.name) for dc in self.columns], *flag_cols)
 
     def value_checks(self) -> list[tuple[str, str, str]]:
         """(flag column, finding, display column) for every per-value check."""
@@ -407,17 +378,13 @@ class BatchPlan:
 
     def data_fields(self) -> DataFrame:
         """One row per data record and kept spec column: path, record, tenant, spec entry, text."""
-        recs = explode_records(self.planned)
-        recs = recs.where(F.col("record") > 1)
-        return recs.select(
-            "path", "tenant", "record", F.explode("kept_spec").alias("s"), "header", "fields",
-        ).select(
+        recs = explode_records(self.planned).where(F.col("record") > 1)
+        return recs.selectExpr("path", "tenant", "record", "explode(kept_spec) AS s", "header", "fields").selectExpr(
             "path", "tenant", "record", "s.source_name", "s.name", "s.dtype", "s.decimals",
-            field_at(F.col("fields"), F.array_position("header", F.col("s.source_name")).cast("int")).alias("text"),
-        )
+            f"{field_at_sql('fields', 'CAST(array_position(header, s.source_name) AS INT)')} AS text")
 
     def header_names(self) -> DataFrame:
-        """path, tenant, position and name of each first-copy header name."""
-        return self.parsed.select(
-            "path", "tenant", "spec", F.explode(header_first_index(F.col("header"))).alias("h")
-        ).select("path", "tenant", "spec", F.col("h.h").alias("source_name"), F.col("h.i").alias("header_pos"))
+        """path, tenant, spec, source_name and position of each first-copy header name."""
+        return self.parsed.selectExpr(
+            "path", "tenant", "spec", f"explode({header_first_index_sql('header')}) AS h"
+        ).selectExpr("path", "tenant", "spec", "h.h AS source_name", "h.i AS header_pos")

@@ -21,6 +21,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wastetrail.operators import report
 from wastetrail.operators.batch import BatchPlan
@@ -156,51 +157,71 @@ class TenantPass:
     def write_outputs(self) -> "TenantPass":
         """Reports, then exports, then the archive moves (last) for successful tenants."""
         ctx = self.ctx
-        dest = ctx.tenants.select(F.col("name").alias("tenant"), "destination_container", "file_encoding")
-        targets = [r["destination_container"] for r in dest.select("destination_container").distinct().collect()]
-        docs = self.report_docs().join(dest, "tenant").select(
-            F.concat("destination_container", F.lit(REPORT_NAME)).alias("_target"), "report")
-        self.report_files = write_named_files(
-            docs, "_target", [], ctx.sub("reports"), "text", {}, ctx.store_root,
-            [t + REPORT_NAME for t in targets])
+        self.report_files = write_reports(ctx, self.ledger, self.successes().select("tenant"))
         stamp = helsinki_stamp()
-        self.export_files = {}
-        objects = self.json_export().join(dest, "tenant").select(
-            F.concat("destination_container", F.lit(f"{EXPORT_STEM}{stamp}.json")).alias("_target"),
-            "record", "object")
-        self.export_files.update(write_named_files(
-            objects, "_target", ["record"], ctx.sub("json-exports"), "text", {}, ctx.store_root,
-            [t + f"{EXPORT_STEM}{stamp}.json" for t in targets]))
-        self.export_files.update(self._write_csv(stamp))
+        self.stamp = stamp
+        self.export_files = write_exports(
+            ctx, self.plan, self.successes(),
+            lambda dest, path, ext: F.concat(dest, F.lit(f"{EXPORT_STEM}{stamp}.{ext}")))
         self.archived = persist(self.moves(), ctx.sub("archive"))
         return self
 
-    def _write_csv(self, stamp: str) -> dict[str, str]:
-        """CSV files through Spark's CSV writer: one write per distinct column layout and encoding."""
-        ctx = self.ctx
-        spark = ctx.spark
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-        lay = self.layouts().where(F.col("format_kind") == "csv")
-        groups = lay.select("file_encoding", "names", "perm").distinct().collect()
-        rows = self.export_rows().join(lay, ["path", "tenant"])
-        values = rendered_values(rows, self.plan.columns, json=False)
-        written: dict[str, str] = {}
-        for g in groups:
-            names, perm = list(g["names"]), list(g["perm"])
-            part = rows.where((F.col("file_encoding") == g["file_encoding"]) & (F.col("perm") == F.lit(perm)))
-            cols = [F.element_at(values, i).alias(f"c{j}") for j, i in enumerate(perm)]
-            data = part.select(
-                F.concat("destination_container", F.lit(f"{EXPORT_STEM}{stamp}.csv")).alias("_target"),
-                "record", *cols).toDF("_target", "record", *names)
-            targets = [r[0] for r in part.select(F.concat("destination_container", F.lit(
-                f"{EXPORT_STEM}{stamp}.csv"))).distinct().collect()]
-            written.update(write_named_files(
-                data, "_target", ["record"], ctx.sub("csv-exports"), "csv",
-                {"header": "true", "sep": ";", "quote": '"', "escape": '"', "encoding": g["file_encoding"],
-                 "lineSep": "\n", "emptyValue": "", "nullValue": "",
-                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-                ctx.store_root, targets))
-        return written
+
+def write_reports(ctx: RunContext, ledger: DataFrame, tenants: DataFrame) -> dict[str, str]:
+    """Rewrite ``destination_container/esrs_report.json`` of the given tenants over ``ledger``."""
+    dest = ctx.tenants.select(F.col("name").alias("tenant"), "destination_container")
+    touched = ledger.join(tenants, "tenant", "left_semi")
+    docs = report.report_documents(touched).join(dest, "tenant").select(
+        F.concat("destination_container", F.lit(REPORT_NAME)).alias("_target"), "report")
+    targets = [r[0] + REPORT_NAME for r in dest.join(tenants, "tenant", "left_semi")
+               .select("destination_container").distinct().collect()]
+    return write_named_files(docs, "_target", [], ctx.sub("reports"), "text", {}, ctx.store_root, targets)
+
+
+def write_exports(ctx: RunContext, plan: BatchPlan, files: DataFrame, target) -> dict[str, str]:
+    """Write the export of each given (tenant, path) file in its tenant's format.
+
+    ``target(destination_container, path, extension)`` names each export file.
+    JSON goes through the text writer (UTF-8); CSV through Spark's CSV writer,
+    which quotes fields holding ';', '"' or line breaks and encodes in the
+    tenant's charset (unmappable characters become '?').
+    """
+    st = plan.status.join(files, ["tenant", "path"], "left_semi")
+    lay = persist(file_layouts(st, ctx.tenants, plan.columns), ctx.sub("layouts"))
+    rows = plan.clean_rows().join(files, ["tenant", "path"], "left_semi")
+    written: dict[str, str] = {}
+
+    jlay = lay.where(F.col("format_kind") == "json")
+    objects = json_objects(rows, jlay, plan.columns).join(jlay.select("path", "destination_container"), "path")
+    objects = objects.select(target(F.col("destination_container"), F.col("path"), "json").alias("_target"),
+                             "record", "object")
+    jtargets = [r[0] for r in jlay.select(target(F.col("destination_container"), F.col("path"), "json"))
+                .distinct().collect()]
+    if jtargets:
+        written.update(write_named_files(objects, "_target", ["record"], ctx.sub("json-exports"), "text", {},
+                                         ctx.store_root, jtargets))
+
+    spark = ctx.spark
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    clay = lay.where(F.col("format_kind") == "csv")
+    crow = rows.join(clay, ["path", "tenant"])
+    values = rendered_values(crow, plan.columns, json=False)
+    for g in clay.select("file_encoding", "names", "perm").distinct().collect():
+        names, perm = list(g["names"]), list(g["perm"])
+        part = crow.where((F.col("file_encoding") == g["file_encoding"]) & (F.col("perm") == F.lit(perm)))
+        name = target(F.col("destination_container"), F.col("path"), "csv")
+        data = part.select(name.alias("_target"), "record",
+                           *[F.element_at(values, i).alias(f"c{j}") for j, i in enumerate(perm)]
+                           ).toDF("_target", "record", *names)
+        ctargets = [r[0] for r in clay.where((F.col("file_encoding") == g["file_encoding"])
+                                             & (F.col("perm") == F.lit(perm))).select(name).distinct().collect()]
+        written.update(write_named_files(
+            data, "_target", ["record"], ctx.sub("csv-exports"), "csv",
+            {"header": "true", "sep": ";", "quote": '"', "escape": '"', "encoding": g["file_encoding"],
+             "lineSep": "\n", "emptyValue": "", "nullValue": "",
+             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+            ctx.store_root, ctargets))
+    return written
 
 
 def _stored_ledger(ctx: RunContext) -> DataFrame:
@@ -216,3 +237,178 @@ def run_pass(spark: SparkSession, base_dir: str, write: bool = True) -> TenantPa
 def run_tenants(spark: SparkSession, base_dir: str) -> DataFrame:
     """One set-based pass over all tenants with one outcome per tenant; writes every output."""
     return run_pass(spark, base_dir).outcomes
+
+
+def _read_back_texts(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """target, content (binary) of written files."""
+    if not files:
+        return spark.createDataFrame([], "target string, content binary")
+    by_path = spark.createDataFrame([(t, p) for t, p in files.items()], "target string, file string")
+    data = spark.read.format("binaryFile").load(list(files.values())).select(
+        F.col("path").alias("uri"), "content")
+    data = data.select(F.regexp_replace("uri", "^file:", "").alias("file"), "content")
+    return by_path.join(data, "file").select("target", "content")
+
+
+def export_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write each successful tenant's report over the merged ledger; the files read back."""
+    p = run_pass(spark, base_dir)
+    dest = p.ctx.tenants.select(F.col("name").alias("tenant"),
+                                F.concat("destination_container", F.lit(REPORT_NAME)).alias("target"))
+    texts = _read_back_texts(spark, p.report_files)
+    return p.successes().join(dest, "tenant").join(texts, "target").select(
+        "tenant", F.col("target").alias("path"), F.decode("content", "UTF-8").alias("report"))
+
+
+def export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CSV exports of successful CSV tenants, read back from the written files line by line."""
+    from wastetrail.sources.delimited import split_records
+
+    p = run_pass(spark, base_dir)
+    csv_files = {t: f for t, f in p.export_files.items() if t.endswith(".csv")}
+    texts = _read_back_texts(spark, csv_files)
+    dest = p.ctx.tenants.where(F.col("format_kind") == "csv").select(
+        F.col("name").alias("tenant"), "file_encoding",
+        F.concat("destination_container", F.lit(f"{EXPORT_STEM}{p.stamp}.csv")).alias("target"))
+    owned = texts.join(dest, "target").join(p.successes().select("tenant"), "tenant", "left_semi")
+    enc = F.lower("file_encoding")
+    text = (F.when(enc == "iso-8859-1", F.decode("content", "ISO-8859-1"))
+            .when(enc == "windows-1252", F.decode("content", "windows-1252"))
+            .otherwise(F.decode("content", "UTF-8")))
+    decoded = owned.select("tenant", split_records(text).alias("lines"))
+    return decoded.select("tenant", F.posexplode("lines").alias("line_no", "line")).select(
+        "tenant", F.col("line_no").cast("int"), "line")
+
+
+def export_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """JSON exports of successful JSON tenants: one compact object per clean row."""
+    p = run_pass(spark, base_dir)
+    return p.json_export().select("tenant", "record", "object")
+
+
+def export_json_array(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Single-file JSON export: one array document per successful JSON tenant, rows in source order."""
+    p = run_pass(spark, base_dir, write=False)
+    objects = p.json_export()
+    first = F.min("record").over(Window.partitionBy("tenant"))
+    lines = objects.select("tenant", "record", F.concat(
+        F.when(F.col("record") == first, F.lit("[")).otherwise(F.lit(",")), "object").alias("line"))
+    ends = objects.select("tenant").distinct().select("tenant", F.lit(2 ** 31 - 1).alias("record"),
+                                                      F.lit("]").alias("line"))
+    dest = p.ctx.tenants.select(F.col("name").alias("tenant"), "destination_container")
+    doc = lines.unionByName(ends).join(dest, "tenant").select(
+        "tenant", F.concat("destination_container", F.lit(f"{EXPORT_STEM}{helsinki_stamp()}.json")).alias("_target"),
+        "record", "line")
+    targets = [r[0] for r in doc.select("_target").distinct().collect()]
+    files = write_named_files(doc.drop("tenant"), "_target", ["record"], p.ctx.sub("json-array"), "text", {},
+                              p.ctx.store_root, targets)
+    texts = _read_back_texts(spark, files)
+    owned = texts.join(doc.select(F.col("_target").alias("target"), "tenant").distinct(), "target")
+    return owned.select("tenant", F.regexp_replace(F.decode("content", "UTF-8"), "\n$", "").alias("document"))
+
+
+def archive_processed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files of successful tenants moved to their history folder, after all outputs are written."""
+    return run_pass(spark, base_dir).archived
+
+
+class DailyJob:
+    """The scheduled job: one pass over all tenants, then up to two retries of failed tenants."""
+
+    RETRIES = 2
+
+    def __init__(self, spark: SparkSession, base_dir: str):
+        self.ctx = RunContext(spark, base_dir)
+
+    def run(self) -> "DailyJob":
+        ctx = self.ctx
+        first = TenantPass(ctx, _stored_ledger(ctx)).evaluate().write_outputs()
+        self.first = first
+        ledger, moves = first.ledger, first.archived
+        attempts = [first.outcomes.select("tenant", F.lit(1).alias("attempt"), "outcome")]
+        failed = first.outcomes.where(F.col("outcome") == FAILED).select("tenant")
+        for attempt in range(2, 2 + self.RETRIES):
+            if failed.limit(1).count() == 0:
+                break
+            again = TenantPass(ctx, ledger, moves, only=failed).evaluate().write_outputs()
+            ledger = again.ledger
+            moves = persist(moves.unionByName(again.archived), ctx.sub("archive-log"))
+            attempts.append(again.outcomes.select("tenant", F.lit(attempt).alias("attempt"), "outcome"))
+            failed = again.outcomes.where(F.col("outcome") == FAILED).select("tenant")
+        all_attempts = attempts[0]
+        for a in attempts[1:]:
+            all_attempts = all_attempts.unionByName(a)
+        self.attempts = persist(all_attempts, ctx.sub("attempts"))
+        self.ledger, self.moves = ledger, moves
+        return self
+
+    def summary(self) -> DataFrame:
+        last = self.attempts.groupBy("tenant").agg(
+            F.max("attempt").alias("attempts"),
+            F.max_by("outcome", "attempt").alias("outcome"))
+        return self.first.outcomes.select("tenant", "path", "merged_rows").join(last, "tenant").select(
+            "tenant", "outcome", "path", "merged_rows", F.col("attempts").cast("int"))
+
+
+def daily_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The scheduled daily job (04:00): all tenants once, then failed tenants retried up to twice."""
+    return DailyJob(spark, base_dir).run().summary()
+
+
+def retry_failed_tenants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcomes of the retry attempts (2 and 3) of tenants whose first attempt failed."""
+    job = DailyJob(spark, base_dir).run()
+    return job.attempts.where(F.col("attempt") >= 2).select("tenant", F.col("attempt").cast("int"), "outcome")
+
+
+def upsert_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole ledger after merging the daily run's passing batches, written as a new snapshot."""
+    return run_pass(spark, base_dir, write=False).ledger
+
+
+def assign_surrogate_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids of the merged rows: stored ids for updates, new ids above the tenant's maximum for inserts."""
+    return run_pass(spark, base_dir, write=False).assigned
+
+
+def upsert_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tenant: rows merged, inserted, updated and actually changed by the daily merge."""
+    p = run_pass(spark, base_dir, write=False)
+    key = p.ctx.d.names.key
+    names = [b.name for b in ledger_columns(p.ctx.d.base, key)]
+    rows = p.merge_rows
+    stored = p.ledger_in.select("tenant", key, *[F.col(n).alias(f"_s_{n}") for n in names])
+    differs = F.lit(False)
+    for n in names:
+        differs = differs | (F.array_contains("present", n) & ~F.col(n).eqNullSafe(F.col(f"_s_{n}")))
+    matched = rows.join(stored, ["tenant", key]).groupBy("tenant", key).agg(F.max(differs).alias("changed"))
+    per_row = rows.join(matched, ["tenant", key], "left")
+    return per_row.groupBy("tenant", "path").agg(
+        F.count(F.lit(1)).alias("merged"),
+        F.count_if(F.col("changed").isNull()).alias("inserted"),
+        F.count_if(F.col("changed").isNotNull()).alias("updated"),
+        F.count_if(F.coalesce("changed", F.lit(False))).alias("changed"))
+
+
+def evolve_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each existing ledger's columns after the run; new base columns are added, none dropped."""
+    from wastetrail.operators.ledger import ledger_type
+
+    p = run_pass(spark, base_dir, write=False)
+    d = p.ctx.d
+    key = d.names.key
+    stored_fields = [f for f in d.ledger_rows.schema.fields if f.name not in ("tenant", "Id", key)]
+    stored_names = {f.name for f in stored_fields}
+    entries = [("Id", "bigint", False), (key, "string", False)]
+    entries += [(f.name, f.dataType.simpleString(), False) for f in stored_fields]
+    entries += [(b.name, ledger_type(b, d.names.date), True)
+                for b in ledger_columns(d.base, key) if b.name not in stored_names]
+    schema = F.array(*[F.struct(F.lit(n).alias("column"), F.lit(t).alias("type"), F.lit(a).alias("added"))
+                       for n, t, a in entries])
+    stored_tenants = d.ledger_rows.select("tenant").distinct().withColumn("had_rows", F.lit(True))
+    merged_tenants = p.merge_rows.select("tenant").distinct()
+    tenants = stored_tenants.join(merged_tenants, "tenant", "full").select(
+        "tenant", F.coalesce("had_rows", F.lit(False)).alias("had_rows"))
+    return tenants.select("tenant", "had_rows", F.posexplode(schema).alias("pos", "c")).select(
+        "tenant", (F.col("pos") + 1).cast("int").alias("position"), F.col("c.column").alias("column"),
+        F.col("c.type").alias("type"), (~F.col("had_rows") | F.col("c.added")).alias("created"))

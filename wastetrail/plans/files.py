@@ -85,8 +85,8 @@ def rename_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 def normalize_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every data field whose text is a missing-value token."""
     recs = _records(Deployment(spark, base_dir)).where(F.col("record") > 1)
-    fields = recs.select("path", "record", F.explode(delimited.fields_map(F.col("header"), F.col("fields")))
-                         .alias("source_name", "text"))
+    fields = recs.selectExpr("path", "record",
+                             f"explode({delimited.fields_map_sql('header', 'fields')}) AS (source_name, text)")
     return fields.where(F.col("text").isin(T.NULL_TOKENS)).select("path", "record", "source_name")
 
 
@@ -110,22 +110,22 @@ def _fields(spark: SparkSession, base_dir: str) -> DataFrame:
 def parse_decimal_comma(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every float-declared field parsed from decimal-comma text, with a failure flag."""
     f = _fields(spark, base_dir).where(F.col("dtype").startswith("float"))
-    return f.select("path", "record", "name", "text", T.parse_decimal_comma(F.col("text")).alias("value"),
-                    T.decimal_comma_failed(F.col("text")).alias("failed"))
+    return f.select("path", "record", "name", "text", T.parse_decimal_comma("text").alias("value"),
+                    T.decimal_comma_failed("text").alias("failed"))
 
 
 def round_to_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed float values rounded to their declared decimals, ties to even, in doubles."""
     f = _fields(spark, base_dir).where(F.col("dtype").startswith("float") & F.col("decimals").isNotNull())
-    f = f.select("path", "record", "name", "decimals", T.parse_decimal_comma(F.col("text")).alias("value"))
+    f = f.select("path", "record", "name", "decimals", T.parse_decimal_comma("text").alias("value"))
     return f.where(F.col("value").isNotNull()).select(
-        "path", "record", "name", "value", T.round_half_even(F.col("value"), F.col("decimals")).alias("rounded"))
+        "path", "record", "name", "value", T.round_half_even("value", "decimals").alias("rounded"))
 
 
 def cast_integer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every int-declared field as an integer; missing or non-numeric text fails."""
     f = _fields(spark, base_dir).where(F.col("dtype").startswith("int"))
-    v = T.parse_integer(F.col("text"))
+    v = T.parse_integer("text")
     return f.select("path", "record", "name", "text", v.alias("value"), v.isNull().alias("failed"))
 
 
@@ -133,23 +133,23 @@ def normalize_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event dates parsed day-first into ISO dates, with a failure flag."""
     d = Deployment(spark, base_dir)
     f = d.pending_plan.data_fields().where(F.col("name") == d.names.date)
-    return f.select("path", "record", "text", T.parse_day_first_date(F.col("text")).alias("pvm"),
-                    T.date_failed(F.col("text")).alias("failed"))
+    return f.select("path", "record", "text", T.parse_day_first_date("text").alias("pvm"),
+                    T.date_failed("text").alias("failed"))
 
 
 def normalize_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event times as zero-padded HH:MM, with a failure flag."""
     d = Deployment(spark, base_dir)
     f = d.pending_plan.data_fields().where(F.col("name") == d.names.time)
-    return f.select("path", "record", "text", T.parse_clock_time(F.col("text")).alias("kello"),
-                    T.time_failed(F.col("text")).alias("failed"))
+    return f.select("path", "record", "text", T.parse_clock_time("text").alias("kello"),
+                    T.time_failed("text").alias("failed"))
 
 
 def check_allowed_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file every distinct group-number text the tenant does not own, or a missing column."""
     plan = Deployment(spark, base_dir).pending_plan
     bad = plan.typed.where(F.col("group_reason").isNotNull() & (F.col("group_reason") != "missing column"))
-    per_value = bad.select("path", "tenant", T.nullify(F.col("group_text")).alias("value"),
+    per_value = bad.select("path", "tenant", T.nullify("group_text").alias("value"),
                            F.col("group_reason").alias("reason")).distinct()
     missing = plan.status.where(F.col("_group_i") == 0).select(
         "path", "tenant", F.lit(None).cast("string").alias("value"), F.lit("missing column").alias("reason"))

@@ -19,8 +19,8 @@ def read_ledger(spark: SparkSession, base_dir: str, tenants: list[str] | None =
 
 def percent_to_fraction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both recovery rates of every stored event as exact fractions of one."""
-    l = read_ledger(spark, base_dir)
-    return l.select("tenant", "Id", to_fraction(F.col("Materiaalihyotyaste")).alias("material"),
+    ledger = read_ledger(spark, base_dir)
+    return ledger.select("tenant", "Id", to_fraction(F.col("Materiaalihyotyaste")).alias("material"),
                     to_fraction(F.col("Energiahyotyaste")).alias("energy"))
 
 
@@ -82,7 +82,7 @@ def tenant_isolation_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     owned = d.tenant_configs.select(F.col("name").alias("tenant"), "konserni")
     rows = d.ledger_rows.select("tenant", "Id", "TapahtumaId", "Konserninumero").join(
         F.broadcast(owned), "tenant", "left")
-    number = parse_group_number(F.col("Konserninumero"))
+    number = parse_group_number("Konserninumero")
     reason = (F.when(F.col("Konserninumero").isNull(), "null")
               .when(number.isNull(), "not a number")
               .when(~F.coalesce(F.array_contains("konserni", number), F.lit(False)), "not allowed"))
@@ -92,16 +92,16 @@ def tenant_isolation_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ledger_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event keys stored more than once in a tenant's ledger, with their ids."""
-    l = read_ledger(spark, base_dir)
-    return l.groupBy("tenant", "TapahtumaId").agg(
+    ledger = read_ledger(spark, base_dir)
+    return ledger.groupBy("tenant", "TapahtumaId").agg(
         F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_list("Id")).alias("ids"),
     ).where(F.col("copies") >= 2)
 
 
 def unbucketed_disposal_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final-disposal rows whose rate sum is unknown, negative or above 100 percent."""
-    l = read_ledger(spark, base_dir)
+    ledger = read_ledger(spark, base_dir)
     s = (F.col("Materiaalihyotyaste").cast("decimal(16,2)") + F.col("Energiahyotyaste").cast("decimal(16,2)"))
-    return l.where(is_final_disposal(F.col("Tuoteryhma"))).select(
+    return ledger.where(is_final_disposal(F.col("Tuoteryhma"))).select(
         "tenant", "Id", "TapahtumaId", "Paino", s.cast("decimal(17,2)").alias("rate_sum")).where(
         F.col("rate_sum").isNull() | (F.col("rate_sum") < 0) | (F.col("rate_sum") > 100))

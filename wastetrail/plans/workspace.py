@@ -9,6 +9,7 @@ writes into new folders and never removes what another run wrote.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,12 @@ def workspace_root(spark: SparkSession) -> str:
         return explicit.rstrip("/")
     ckpt = checkpoint_dir(spark)
     if not ckpt:
-        raise RuntimeError(
-            f"set {WORKSPACE_CONF} or spark.checkpoint.dir to a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {WORKSPACE_CONF} or spark.checkpoint.dir to a folder shared by all executors")
+        # Local mode runs on one machine, so a private folder there is shared by every task.
+        ckpt = tempfile.mkdtemp(prefix="wastetrail-")
+        spark.sparkContext.setCheckpointDir(ckpt)
     return ckpt.rstrip("/") + "/wastetrail"
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from wastetrail.functions.text import sql_string
+
 # Export formats a tenant may choose.
 EXPORT_FORMATS = ["csv", "json"]
 # Encodings a tenant may choose for its export.
@@ -22,6 +24,7 @@ EXPORT_ENCODINGS = ["utf-8", "iso-8859-1", "windows-1252"]
 # Declared column types; a declared dtype must start with one of these.
 DTYPE_PREFIXES = ["string", "float", "int"]
 
+EXTRAS_TYPE = "array<struct<source:string,name:string,dtype:string,decimals:int>>"
 SPEC_TYPE = ("array<struct<source_name:string,name:string,dtype:string,decimals:int,length:int,"
              "nullable:boolean,default_value:string,from_extra:boolean>>")
 
@@ -67,45 +70,45 @@ def tenant_dimension(tenant_configs: DataFrame) -> DataFrame:
     )
 
 
-def _base_array(base: list[BaseColumn]) -> Column:
-    return F.array(*[
-        F.struct(
-            F.lit(b.source_name).alias("source_name"), F.lit(b.name).alias("name"),
-            F.lit(b.dtype).alias("dtype"), F.lit(b.decimals).cast("int").alias("decimals"),
-            F.lit(b.length).cast("int").alias("length"),
-            F.lit(b.nullable).cast("boolean").alias("nullable"),
-            F.lit(b.default_value).cast("string").alias("default_value"),
-            F.lit(False).alias("from_extra"),
-        )
+def _sql_value(v) -> str:
+    if v is None:
+        return "NULL"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return str(v)
+    return sql_string(str(v))
+
+
+def base_array_sql(base: list[BaseColumn]) -> str:
+    """The base spec as an array literal of spec entries."""
+    items = [
+        f"named_struct('source_name', {_sql_value(b.source_name)}, 'name', {_sql_value(b.name)}, "
+        f"'dtype', {_sql_value(b.dtype)}, 'decimals', CAST({_sql_value(b.decimals)} AS INT), "
+        f"'length', CAST({_sql_value(b.length)} AS INT), 'nullable', CAST({_sql_value(b.nullable)} AS BOOLEAN), "
+        f"'default_value', CAST({_sql_value(b.default_value)} AS STRING), 'from_extra', false)"
         for b in base
-    ]).cast(SPEC_TYPE)
+    ]
+    return f"CAST(array({', '.join(items)}) AS {SPEC_TYPE})"
 
 
-def effective_spec(extra_columns: Column, base: list[BaseColumn]) -> Column:
+def effective_spec_sql(extra_columns: str, base: list[BaseColumn]) -> str:
     """Base columns minus those an extra re-maps, then first-seen extras in document order."""
-    extras = F.coalesce(extra_columns, F.array().cast(
-        "array<struct<source:string,name:string,dtype:string,decimals:int>>"))
-    sources = F.transform(extras, lambda x: x["source"])
-    first_seen = F.filter(
-        F.transform(extras, lambda x, i: F.struct(x.alias("x"), i.alias("i"))),
-        lambda s: F.array_position(sources, s["x"]["source"]) == s["i"] + 1,
-    )
-    extra_specs = F.transform(first_seen, lambda s: F.struct(
-        s["x"]["source"].alias("source_name"), s["x"]["name"].alias("name"),
-        s["x"]["dtype"].alias("dtype"), s["x"]["decimals"].cast("int").alias("decimals"),
-        F.lit(None).cast("int").alias("length"), F.lit(None).cast("boolean").alias("nullable"),
-        F.lit(None).cast("string").alias("default_value"), F.lit(True).alias("from_extra"),
-    ))
-    kept_base = F.filter(_base_array(base), lambda b: ~F.array_contains(sources, b["source_name"]))
-    return F.concat(kept_base, extra_specs)
+    extras = f"coalesce({extra_columns}, CAST(array() AS {EXTRAS_TYPE}))"
+    sources = f"transform({extras}, x -> x.source)"
+    first_seen = (f"filter(transform({extras}, (x, i) -> named_struct('x', x, 'i', i)), "
+                  f"s -> array_position({sources}, s.x.source) = s.i + 1)")
+    extra_specs = (f"transform({first_seen}, s -> named_struct('source_name', s.x.source, 'name', s.x.name, "
+                   f"'dtype', s.x.dtype, 'decimals', CAST(s.x.decimals AS INT), 'length', CAST(NULL AS INT), "
+                   f"'nullable', CAST(NULL AS BOOLEAN), 'default_value', CAST(NULL AS STRING), 'from_extra', true))")
+    kept_base = f"filter({base_array_sql(base)}, b -> NOT array_contains({sources}, b.source_name))"
+    return f"concat({kept_base}, {extra_specs})"
 
 
 def tenant_specs(tenant_configs: DataFrame, base: list[BaseColumn]) -> DataFrame:
     """tenant, konserni, spec (array of spec entries in processing order)."""
-    return tenant_configs.select(
-        F.col("name").alias("tenant"), "konserni",
-        effective_spec(F.col("extra_columns"), base).alias("spec"),
-    )
+    return tenant_configs.selectExpr(
+        "name AS tenant", "konserni", f"{effective_spec_sql('extra_columns', base)} AS spec")
 
 
 def resolve_column_specs(tenant_configs: DataFrame, base: list[BaseColumn]) -> DataFrame:

@@ -9,6 +9,8 @@ quantifiers so matching is linear and never recurses per character.
 
 Each file is one row of the listing, so a file is parsed by one task; all
 later work runs on the exploded records, spread by Spark over all tasks.
+Expressions are written as SQL text so that a projection reaches the JVM in
+one call.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wastetrail.functions.text import sql_string
+
 SOURCE_CHARSET = "ISO-8859-1"
 DELIMITER = ";"
 
@@ -26,33 +30,43 @@ RECORD_PATTERN = r'((?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|"[^"]*+\z)*+)(?:\r?\n|\z)'
 FIELD_PATTERN = r';((?:"[^"]*+(?:""[^"]*+)*+")?[^;]*+)'
 
 
+def all_records_sql(text: str) -> str:
+    """Every record match; the pattern always ends with one extra empty match at the end."""
+    return f"regexp_extract_all({text}, {sql_string(RECORD_PATTERN)}, 1)"
+
+
 def split_records(text: Column) -> Column:
     """All records of a text; a final empty line (after the last line break) is no record."""
     found = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1)
-    # The pattern always ends with one empty match at the end of the text.
     return F.when(F.size(found) > 1, F.slice(found, 1, F.size(found) - 1)).otherwise(
         F.array().cast("array<string>"))
 
 
-def unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+def unquote_sql(x: str) -> str:
+    return (f"(CASE WHEN startswith({x}, '\"') AND endswith({x}, '\"') AND length({x}) >= 2 "
+            f"THEN replace(substr({x}, 2, length({x}) - 2), '\"\"', '\"') ELSE {x} END)")
 
 
-def split_raw_fields(record: Column) -> Column:
+def raw_fields_sql(record: str) -> str:
     """Fields of one record as written, quotes kept; a quoted ';' or line break stays in its field."""
-    return F.regexp_extract_all(F.concat(F.lit(DELIMITER), record), F.lit(FIELD_PATTERN), 1)
+    return f"regexp_extract_all(concat(';', {record}), {sql_string(FIELD_PATTERN)}, 1)"
 
 
-def split_fields(record: Column) -> Column:
+def fields_sql(record: str) -> str:
     """Fields of one record with surrounding quotes removed and doubled quotes undone."""
-    return F.transform(split_raw_fields(record), unquote)
+    return f"transform({raw_fields_sql(record)}, f -> {unquote_sql('f')})"
 
 
-def field_at(raw_fields: Column, index: Column) -> Column:
-    """The unquoted field at a 1-based index; null beyond a short record or for index 0."""
-    return F.when(index > 0, unquote(F.try_element_at(raw_fields, index)))
+def header_first_index_sql(header: str) -> str:
+    """(name h, 1-based position i) of header names holding the first copy of their name."""
+    return (f"filter(transform({header}, (x, i) -> named_struct('h', x, 'i', i + 1)), "
+            f"s -> array_position({header}, s.h) = s.i)")
+
+
+def unquote(field: Column) -> Column:
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
+    return F.when(quoted, inner).otherwise(field)
 
 
 def parse_files(files: DataFrame, landing_files: DataFrame) -> DataFrame:
@@ -66,62 +80,55 @@ def parse_files(files: DataFrame, landing_files: DataFrame) -> DataFrame:
     joined = files.join(content, "path")
     spark = files.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
-    if joined.rdd.getNumPartitions() < parallelism:
+    if landing_files.rdd.getNumPartitions() < parallelism:
         # Few input splits (a small listing): spread files over all cores before parsing.
         joined = joined.repartition(parallelism, "path")
-    recs = split_records(F.decode(F.col("content"), SOURCE_CHARSET))
     keep = [c for c in files.columns if c != "path"]
-    parsed = joined.select("path", *keep, recs.alias("_recs"))
-    n = F.size("_recs")
-    return parsed.select(
-        "path", *keep,
-        F.when(n >= 1, split_fields(F.element_at("_recs", 1))).otherwise(
-            F.array().cast("array<string>")).alias("header"),
-        F.when(n >= 2, F.slice("_recs", 2, n - 1)).otherwise(
-            F.array().cast("array<string>")).alias("rows"),
-        F.greatest(n - 1, F.lit(0)).cast("long").alias("n_records"),
-    )
-
-
-def header_first_index(header: Column) -> Column:
-    """1-based header positions that hold the first copy of their name."""
-    return F.filter(
-        F.transform(header, lambda h, i: F.struct(h.alias("h"), (i + 1).alias("i"))),
-        lambda s: F.array_position(header, s["h"]) == s["i"],
+    recs = joined.selectExpr(
+        "path", *[f"`{c}`" for c in keep],
+        f"{all_records_sql(f'decode(content, {sql_string(SOURCE_CHARSET)})')} AS _found")
+    return recs.selectExpr(
+        "path", *[f"`{c}`" for c in keep],
+        f"CASE WHEN size(_found) >= 2 THEN {fields_sql('_found[0]')} ELSE CAST(array() AS array<string>) END"
+        " AS header",
+        "CASE WHEN size(_found) >= 3 THEN slice(_found, 2, size(_found) - 2) "
+        "ELSE CAST(array() AS array<string>) END AS rows",
+        "CAST(greatest(size(_found) - 2, 0) AS BIGINT) AS n_records",
     )
 
 
 def explode_records(parsed: DataFrame, keep_empty_files: bool = False, keep_text: bool = False) -> DataFrame:
     """One row per record: per-file columns plus record, n_fields, expected and raw fields (array).
 
-    Fields keep their quotes; read one with ``field_at``.
-
-    With ``keep_empty_files`` a file without records yields one row with a null
+    Fields keep their quotes; read one with ``field_at_sql``. With
+    ``keep_empty_files`` a file without records yields one row with a null
     record, so per-file aggregates still see it.
     """
     cols = [c for c in parsed.columns if c != "rows"]
-    gen = F.posexplode_outer("rows") if keep_empty_files else F.posexplode("rows")
-    out = parsed.select(*cols, F.size("header").alias("expected"), gen.alias("_pos", "_text"))
-    fields = split_raw_fields(F.col("_text"))
-    return out.select(
-        *cols, "expected",
-        (F.col("_pos") + 1).cast("int").alias("record"),
-        F.when(F.col("_pos").isNotNull(), fields).alias("fields"),
-        *([F.col("_text").alias("text")] if keep_text else []),
-    ).withColumn("n_fields", F.size("fields").cast("int")).withColumn(
-        "n_fields", F.when(F.col("record").isNotNull(), F.col("n_fields")))
-
-
-def fields_map(header: Column, fields: Column) -> Column:
-    """Header name -> field text; names beyond a short record map to null; first copy wins."""
-    first = header_first_index(header)
-    return F.map_from_arrays(
-        F.transform(first, lambda s: s["h"]),
-        F.transform(first, lambda s: unquote(F.try_element_at(fields, s["i"]))),
+    gen = "posexplode_outer(rows)" if keep_empty_files else "posexplode(rows)"
+    out = parsed.selectExpr(*[f"`{c}`" for c in cols], "size(header) AS expected", f"{gen} AS (_pos, _text)")
+    return out.selectExpr(
+        *[f"`{c}`" for c in cols], "expected",
+        "CAST(_pos + 1 AS INT) AS record",
+        f"CASE WHEN _pos IS NOT NULL THEN {raw_fields_sql('_text')} END AS fields",
+        f"CASE WHEN _pos IS NOT NULL THEN size({raw_fields_sql('_text')}) END AS n_fields",
+        *(["_text AS text"] if keep_text else []),
     )
 
 
+def field_at_sql(fields: str, index: str) -> str:
+    """The unquoted field at a 1-based index; null beyond a short record or for index 0."""
+    return f"(CASE WHEN {index} > 0 THEN {unquote_sql(f'try_element_at({fields}, {index})')} END)"
+
+
+def fields_map_sql(header: str, fields: str) -> str:
+    """Header name -> field text; names beyond a short record map to null; first copy wins."""
+    first = header_first_index_sql(header)
+    return (f"map_from_arrays(transform({first}, s -> s.h), "
+            f"transform({first}, s -> {unquote_sql(f'try_element_at({fields}, s.i)')}))")
+
+
 def read_delimited(files: DataFrame, landing_files: DataFrame) -> DataFrame:
     """path, record, n_fields, fields (map) for every record of every listed file."""
     recs = explode_records(parse_files(files.select("path"), landing_files))
-    return recs.select("path", "record", "n_fields", fields_map(F.col("header"), F.col("fields")).alias("fields"))
+    return recs.selectExpr("path", "record", "n_fields", f"{fields_map_sql('header', 'fields')} AS fields")
