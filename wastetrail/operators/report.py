@@ -31,23 +31,23 @@ from wastetrail.functions.waste import is_final_disposal, is_hazardous
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 TERM = "decimal(30,7)"
 SUM = "decimal(28,7)"
-FRACTION = F.lit(0.01).cast("decimal(2,2)")
 
 FIGURES = ["recovery", "disposal", "preparation_for_reuse", "recycling", "other_recovery_operations",
            "incineration", "landfilling", "other_disposal_operations", "non_recycled_weight"]
 
 
 def _terms(weight: str, material: str, energy: str, ewc: str, group: str) -> dict[str, Column]:
+    fraction = F.lit(0.01).cast("decimal(2,2)")
     w = F.col(weight).cast("decimal(16,3)")
     m = F.col(material).cast("decimal(16,2)")
     e = F.col(energy).cast("decimal(16,2)")
     d = is_final_disposal(F.col(group))
     s = m + e  # percent
     return {
-        "recovery": F.when(~d, (s * w).cast("decimal(27,5)") * FRACTION),
+        "recovery": F.when(~d, (s * w).cast("decimal(27,5)") * fraction),
         "disposal": F.when(d, w),
-        "recycling": (m * w).cast("decimal(27,5)") * FRACTION,
-        "other_recovery_operations": (e * w).cast("decimal(27,5)") * FRACTION,
+        "recycling": (m * w).cast("decimal(27,5)") * fraction,
+        "other_recovery_operations": (e * w).cast("decimal(27,5)") * fraction,
         "landfilling": F.when(d & ((s == 0) | (s == 100)), w),
         "other_disposal_operations": F.when(d & (s > 0) & (s < 100), w),
     }
