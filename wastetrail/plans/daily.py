@@ -18,6 +18,7 @@ still merged, since the merge precedes the export), else 'success'.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,12 +67,14 @@ class RunContext:
         self.d = Deployment(spark, base_dir)
         self.folder = folder or new_folder(spark, "runs")
         self.store_root = spark.conf.get(STORE_CONF, None) or f"{self.folder}/store"
-        self.tenants = persist(tenant_dimension(self.d.tenant_configs), f"{self.folder}/tenants")
+        # A restart in the same folder gets its own step folders.
+        self._token = uuid.uuid4().hex[:8]
         self._step = 0
+        self.tenants = persist(tenant_dimension(self.d.tenant_configs), self.sub("tenants"))
 
     def sub(self, name: str) -> str:
         self._step += 1
-        return f"{self.folder}/{self._step:03d}-{name}"
+        return f"{self.folder}/steps/{self._token}-{self._step:03d}-{name}"
 
     def ledger_cols(self) -> list[str]:
         return ["tenant", "Id", self.d.names.key, *[b.name for b in ledger_columns(self.d.base, self.d.names.key)]]
@@ -201,8 +204,6 @@ def write_exports(ctx: RunContext, plan: BatchPlan, files: DataFrame, target) ->
         written.update(write_named_files(objects, "_target", ["record"], ctx.sub("json-exports"), "text", {},
                                          ctx.store_root, jtargets))
 
-    spark = ctx.spark
-    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     clay = lay.where(F.col("format_kind") == "csv")
     crow = rows.join(clay, ["path", "tenant"])
     values = rendered_values(crow, plan.columns, json=False)
@@ -265,6 +266,7 @@ def export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     from wastetrail.sources.delimited import split_records
 
     p = run_pass(spark, base_dir)
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     csv_files = {t: f for t, f in p.export_files.items() if t.endswith(".csv")}
     texts = _read_back_texts(spark, csv_files)
     dest = p.ctx.tenants.where(F.col("format_kind") == "csv").select(

@@ -59,6 +59,9 @@ def write_named_files(df: DataFrame, target_col: str, order_cols: list[str], fol
               .repartition(parts, DIGEST)
               .sortWithinPartitions(DIGEST, *order_cols)
               .select(*data_cols, DIGEST))
+    if fmt == "csv" and options.get("encoding", "utf-8").lower() not in ("utf-8", "iso-8859-1", "us-ascii"):
+        # Code pages such as windows-1252 are Java charsets outside the CSV writer's default list.
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     writer = staged.write.mode("errorifexists").partitionBy(DIGEST)
     for k, v in options.items():
         writer = writer.option(k, v)
