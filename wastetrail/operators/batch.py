@@ -162,7 +162,7 @@ class BatchPlan:
         """Parse every numeric-capable column, staged so each intermediate is computed once."""
         raw = df.selectExpr("*", *[
             f"CASE WHEN _idx[{i}] > 0 THEN try_element_at(fields, _idx[{i}]) END AS w{i}" for i, _ in numeric])
-        raw = raw.selectExpr("*", *[f"{unquote_sql(f'w{i}')} AS r{i}" for i, _ in numeric],
+        raw = raw.selectExpr("*", *[f"w{i} AS r{i}" for i, _ in numeric],
                              *[f"_dt[{i}] AS t{i}" for i, _ in numeric],
                              *[f"_dc[{i}] AS d{i}" for i, _ in numeric],
                              *[f"_idx[{i}] AS i{i}" for i, _ in numeric])
@@ -201,13 +201,15 @@ class BatchPlan:
         The split keeps each generated code stage within JVM method limits.
         """
         recs = explode_records(self.planned, keep_empty_files=True)
+        recs = recs.selectExpr("*", f"transform(fields, f -> {unquote_sql('f')}) AS _uq").drop("fields") \
+            .withColumnRenamed("_uq", "fields")
         key_pos = self._key_pos() - 1
         first_row = "coalesce(record, 1) = 1"
         pre = recs.selectExpr(
             "*", f"_idx[{key_pos}] AS _key_i",
             f"CASE WHEN _group_i > 0 THEN try_element_at(fields, _group_i) END AS _gw",
             f"CASE WHEN _idx[{key_pos}] > 0 THEN try_element_at(fields, _idx[{key_pos}]) END AS _kw")
-        pre = pre.selectExpr("*", f"{unquote_sql('_gw')} AS _graw", f"{unquote_sql('_kw')} AS _key")
+        pre = pre.selectExpr("*", "_gw AS _graw", "_kw AS _key")
         pre = pre.selectExpr("*", f"{T.parse_group_number_sql('_graw')} AS _gnum")
         per_file = ["path", "tenant", *self.carry, "n_records", "expected", "_group_i", "_idx", "_dt", "_dc"]
         pre = pre.selectExpr(
@@ -236,7 +238,7 @@ class BatchPlan:
         textual = [(i, dc) for i, dc in cols if dc.name not in numeric_names and dc.kind != "key"]
         counted = counted.selectExpr("*", *[
             f"CASE WHEN _idx[{i}] > 0 THEN try_element_at(fields, _idx[{i}]) END AS w{i}" for i, _ in textual])
-        counted = counted.selectExpr("*", *[f"{unquote_sql(f'w{i}')} AS r{i}" for i, _ in textual]).drop(
+        counted = counted.selectExpr("*", *[f"w{i} AS r{i}" for i, _ in textual]).drop(
             *[f"w{i}" for i, _ in textual])
         values, flags = [], []
         for i, dc in cols:
@@ -296,16 +298,11 @@ class BatchPlan:
         is_data = F.col("record") > 1
         clean = F.col("has_key") & (F.col("copies") == 1)
         dup = F.col("has_key") & (F.col("copies") > 1)
+        # Per-file arrays ride on each file's first row only, so they need no aggregation.
+        per_file = t.where(F.coalesce(F.col("record"), F.lit(1)) == 1).select(
+            "path", "tenant", *self.carry, F.col("n_records").alias("records"), "header", "kept_spec",
+            "missing_sources", "repeated_names", "_group_i", "_key_i")
         agg = t.groupBy("path").agg(
-            F.first("tenant").alias("tenant"),
-            *[F.first(c).alias(c) for c in self.carry],
-            F.first("n_records").alias("records"),
-            F.first("header", ignorenulls=True).alias("header"),
-            F.first("kept_spec", ignorenulls=True).alias("kept_spec"),
-            F.first("missing_sources", ignorenulls=True).alias("missing_sources"),
-            F.first("repeated_names", ignorenulls=True).alias("repeated_names"),
-            F.first("_group_i").alias("_group_i"),
-            F.first("_key_i").alias("_key_i"),
             F.count_if(is_data & ~F.col("has_key")).alias("empty_keys"),
             F.count_if(dup).alias("duplicated_rows"),
             F.count_if(dup & F.col("first_copy")).alias("duplicated_keys"),
@@ -320,6 +317,7 @@ class BatchPlan:
             F.count_if(F.col("n_fields") > F.col("expected")).alias("ragged_records"),
             F.count_if(clean & self._conform_failed()).alias("conform_error_records"),
         )
+        agg = per_file.join(agg, "path")
         errors = ((F.col("value_error_records") > 0) | (F.col("group_error_records") > 0)
                   | (F.col("_group_i") == 0) | (F.col("ragged_records") > 0)
                   | (F.col("_key_i") == 0) | (F.col("clean_rows") == 0))

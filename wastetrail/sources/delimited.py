@@ -107,13 +107,13 @@ def explode_records(parsed: DataFrame, keep_empty_files: bool = False, keep_text
     cols = [c for c in parsed.columns if c != "rows"]
     gen = "posexplode_outer(rows)" if keep_empty_files else "posexplode(rows)"
     out = parsed.selectExpr(*[f"`{c}`" for c in cols], "size(header) AS expected", f"{gen} AS (_pos, _text)")
-    return out.selectExpr(
+    out = out.selectExpr(
         *[f"`{c}`" for c in cols], "expected",
         "CAST(_pos + 1 AS INT) AS record",
         f"CASE WHEN _pos IS NOT NULL THEN {raw_fields_sql('_text')} END AS fields",
-        f"CASE WHEN _pos IS NOT NULL THEN size({raw_fields_sql('_text')}) END AS n_fields",
         *(["_text AS text"] if keep_text else []),
     )
+    return out.selectExpr("*", "CASE WHEN record IS NOT NULL THEN size(fields) END AS n_fields")
 
 
 def field_at_sql(fields: str, index: str) -> str:
