@@ -137,3 +137,10 @@ def test_archived_files_are_no_longer_pending(spark, first_pass):
     assert "Rajapinta/alpha/history/a_new.csv" in paths and "Rajapinta/alpha/a_new.csv" not in paths
     assert "Rajapinta/alpha/history/h.csv" in paths
     assert listing.where(F.col("path").endswith("a_new.csv")).count() == 1
+
+
+def test_written_csv_reads_back_as_rendered(spark, deployment):
+    back = {(r.tenant, r.line_no): r.line for r in daily.export_csv(spark, deployment).collect()}
+    p = daily.run_pass(spark, deployment, write=False)
+    rendered = {(r.tenant, r.line_no): r.line for r in p.csv_export().collect()}
+    assert back == rendered and len(back) == 4

@@ -71,6 +71,8 @@ class RunContext:
         self._token = uuid.uuid4().hex[:8]
         self._step = 0
         self.tenants = persist(tenant_dimension(self.d.tenant_configs), self.sub("tenants"))
+        # Tenant documents are configuration (one row per customer); keep a driver-side copy.
+        self.tenant_rows = {r["name"]: r for r in self.tenants.collect()}
 
     def sub(self, name: str) -> str:
         self._step += 1
@@ -84,11 +86,12 @@ class TenantPass:
     """One set-based pass of the daily job over every tenant (or a subset) on a given state."""
 
     def __init__(self, ctx: RunContext, ledger: DataFrame, moves: DataFrame | None = None,
-                 only: DataFrame | None = None):
+                 only: DataFrame | None = None, merge_ledger: bool = True):
         self.ctx = ctx
         self.ledger_in = ledger
         self.moves_in = moves
         self.only = only
+        self.merge_ledger = merge_ledger
 
     def evaluate(self) -> "TenantPass":
         ctx, d = self.ctx, self.ctx.d
@@ -108,11 +111,12 @@ class TenantPass:
         rows = conform(self.plan.clean_rows(require_conform=True), d.base, key, d.names.date)
         rows = rows.where(~F.col(weight).eqNullSafe(0))
         self.merge_rows = persist(rows, ctx.sub("merge-rows"))
-        n = self.merge_rows.count()
-        combined = combine_batches(self.merge_rows, d.base, None, key)
-        new_ledger, assigned = merge(self.ledger_in, combined, d.base, n, key)
-        self.ledger = persist(new_ledger, ctx.sub("ledger"), ["tenant"]).select(*ctx.ledger_cols())
-        self.assigned = persist(assigned, ctx.sub("assigned"))
+        if self.merge_ledger:
+            n = self.merge_rows.count()
+            combined = combine_batches(self.merge_rows, d.base, None, key)
+            new_ledger, assigned = merge(self.ledger_in, combined, d.base, n, key)
+            self.ledger = persist(new_ledger, ctx.sub("ledger"), ["tenant"]).select(*ctx.ledger_cols())
+            self._assigned = assigned
 
         merged = self.merge_rows.groupBy("tenant", "path").agg(F.count(F.lit(1)).alias("merged_rows"))
         st = status.select("path", "records", "clean_rows", "passes", "conforms")
@@ -121,13 +125,20 @@ class TenantPass:
                     .join(st, "path", "left")
                     .join(merged.drop("path"), "tenant", "left"))
         outcome = file_outcome(F.col("enabled"), F.col("records"), F.col("conforms"), F.col("format_kind"))
-        self.outcomes = persist(outcomes.select(
+        final = outcomes.select(
             "tenant", outcome.alias("outcome"), "path",
             F.when(F.col("passes"), F.col("clean_rows")).otherwise(F.lit(0)).cast("long").alias("clean_rows"),
-            F.coalesce("merged_rows", F.lit(0)).cast("long").alias("merged_rows"),
-        ), ctx.sub("outcomes"))
+            F.coalesce("merged_rows", F.lit(0)).cast("long").alias("merged_rows"))
+        # One row per tenant: small enough to hold on the driver and reuse without recomputation.
+        self.outcome_rows = final.collect()
+        self.outcomes = ctx.spark.createDataFrame(self.outcome_rows, final.schema)
         return self
 
+    @property
+    def assigned(self) -> DataFrame:
+        """Per merged batch row: tenant, key, inserted, Id."""
+        return self._assigned
+
     # ---- outputs of successful tenants ------------------------------------------------
     def successes(self) -> DataFrame:
         return self.outcomes.where(F.col("outcome") == SUCCESS).select("tenant", "path")
@@ -164,21 +175,27 @@ class TenantPass:
         stamp = helsinki_stamp()
         self.stamp = stamp
         self.export_files = write_exports(
-            ctx, self.plan, self.successes(),
-            lambda dest, path, ext: F.concat(dest, F.lit(f"{EXPORT_STEM}{stamp}.{ext}")))
+            ctx, self.plan, self.successes(), lambda dest, path, ext: f"{dest}{EXPORT_STEM}{stamp}.{ext}")
         self.archived = persist(self.moves(), ctx.sub("archive"))
         return self
 
 
+def _target_map(targets: dict[str, str]):
+    """A literal map path -> target for a run's (bounded) set of files."""
+    return F.create_map(*[F.lit(x) for kv in targets.items() for x in kv])
+
+
 def write_reports(ctx: RunContext, ledger: DataFrame, tenants: DataFrame) -> dict[str, str]:
     """Rewrite ``destination_container/esrs_report.json`` of the given tenants over ``ledger``."""
-    dest = ctx.tenants.select(F.col("name").alias("tenant"), "destination_container")
-    touched = ledger.join(tenants, "tenant", "left_semi")
-    docs = report.report_documents(touched).join(dest, "tenant").select(
-        F.concat("destination_container", F.lit(REPORT_NAME)).alias("_target"), "report")
-    targets = [r[0] + REPORT_NAME for r in dest.join(tenants, "tenant", "left_semi")
-               .select("destination_container").distinct().collect()]
-    return write_named_files(docs, "_target", [], ctx.sub("reports"), "text", {}, ctx.store_root, targets)
+    names = [r[0] for r in tenants.distinct().collect()]
+    if not names:
+        return {}
+    targets = {n: ctx.tenant_rows[n]["destination_container"] + REPORT_NAME for n in names}
+    touched = ledger.where(F.col("tenant").isin(names))
+    docs = report.report_documents(touched).select(
+        _target_map(targets)[F.col("tenant")].alias("_target"), "report")
+    return write_named_files(docs, "_target", [], ctx.sub("reports"), "text", {}, ctx.store_root,
+                             sorted(set(targets.values())))
 
 
 def write_exports(ctx: RunContext, plan: BatchPlan, files: DataFrame, target) -> dict[str, str]:
@@ -187,41 +204,46 @@ def write_exports(ctx: RunContext, plan: BatchPlan, files: DataFrame, target) ->
     ``target(destination_container, path, extension)`` names each export file.
     JSON goes through the text writer (UTF-8); CSV through Spark's CSV writer,
     which quotes fields holding ';', '"' or line breaks and encodes in the
-    tenant's charset (unmappable characters become '?').
+    tenant's charset (unmappable characters become '?'). Per-file layouts are
+    one row per exported file, collected once to name the targets.
     """
     st = plan.status.join(files, ["tenant", "path"], "left_semi")
-    lay = persist(file_layouts(st, ctx.tenants, plan.columns), ctx.sub("layouts"))
+    lay_df = file_layouts(st, ctx.tenants, plan.columns)
+    layouts = lay_df.collect()
+    if not layouts:
+        return {}
+    lay = ctx.spark.createDataFrame(layouts, lay_df.schema)
     rows = plan.clean_rows().join(files, ["tenant", "path"], "left_semi")
     written: dict[str, str] = {}
 
-    jlay = lay.where(F.col("format_kind") == "json")
-    objects = json_objects(rows, jlay, plan.columns).join(jlay.select("path", "destination_container"), "path")
-    objects = objects.select(target(F.col("destination_container"), F.col("path"), "json").alias("_target"),
-                             "record", "object")
-    jtargets = [r[0] for r in jlay.select(target(F.col("destination_container"), F.col("path"), "json"))
-                .distinct().collect()]
-    if jtargets:
+    json_files = {r["path"]: target(r["destination_container"], r["path"], "json")
+                  for r in layouts if r["format_kind"] == "json"}
+    if json_files:
+        jlay = lay.where(F.col("format_kind") == "json")
+        objects = json_objects(rows, jlay, plan.columns).select(
+            _target_map(json_files)[F.col("path")].alias("_target"), "record", "object")
         written.update(write_named_files(objects, "_target", ["record"], ctx.sub("json-exports"), "text", {},
-                                         ctx.store_root, jtargets))
+                                         ctx.store_root, sorted(set(json_files.values()))))
 
+    groups: dict[tuple, list] = {}
+    for r in layouts:
+        if r["format_kind"] == "csv":
+            groups.setdefault((r["file_encoding"], tuple(r["names"]), tuple(r["perm"])), []).append(r)
     clay = lay.where(F.col("format_kind") == "csv")
     crow = rows.join(clay, ["path", "tenant"])
     values = rendered_values(crow, plan.columns, json=False)
-    for g in clay.select("file_encoding", "names", "perm").distinct().collect():
-        names, perm = list(g["names"]), list(g["perm"])
-        part = crow.where((F.col("file_encoding") == g["file_encoding"]) & (F.col("perm") == F.lit(perm)))
-        name = target(F.col("destination_container"), F.col("path"), "csv")
-        data = part.select(name.alias("_target"), "record",
+    for (encoding, names, perm), members in groups.items():
+        csv_files = {r["path"]: target(r["destination_container"], r["path"], "csv") for r in members}
+        part = crow.where(F.col("path").isin(list(csv_files)))
+        data = part.select(_target_map(csv_files)[F.col("path")].alias("_target"), "record",
                            *[F.element_at(values, i).alias(f"c{j}") for j, i in enumerate(perm)]
                            ).toDF("_target", "record", *names)
-        ctargets = [r[0] for r in clay.where((F.col("file_encoding") == g["file_encoding"])
-                                             & (F.col("perm") == F.lit(perm))).select(name).distinct().collect()]
         written.update(write_named_files(
             data, "_target", ["record"], ctx.sub("csv-exports"), "csv",
-            {"header": "true", "sep": ";", "quote": '"', "escape": '"', "encoding": g["file_encoding"],
+            {"header": "true", "sep": ";", "quote": '"', "escape": '"', "encoding": encoding,
              "lineSep": "\n", "emptyValue": "", "nullValue": "",
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-            ctx.store_root, ctargets))
+            ctx.store_root, sorted(set(csv_files.values()))))
     return written
 
 
@@ -235,6 +257,20 @@ def run_pass(spark: SparkSession, base_dir: str, write: bool = True) -> TenantPa
     return p.write_outputs() if write else p
 
 
+def export_pass(spark: SparkSession, base_dir: str) -> TenantPass:
+    """The daily pass up to the outcomes, without the ledger merge (exports do not read the ledger)."""
+    ctx = RunContext(spark, base_dir)
+    return TenantPass(ctx, _stored_ledger(ctx), merge_ledger=False).evaluate()
+
+
+def _export_only(p: TenantPass, fmt: str) -> dict[str, str]:
+    stamp = helsinki_stamp()
+    p.stamp = stamp
+    files = p.successes().join(p.ctx.tenants.where(F.col("format_kind") == fmt).select(
+        F.col("name").alias("tenant")), "tenant", "left_semi")
+    return write_exports(p.ctx, p.plan, files, lambda dest, path, ext: f"{dest}{EXPORT_STEM}{stamp}.{ext}")
+
+
 def run_tenants(spark: SparkSession, base_dir: str) -> DataFrame:
     """One set-based pass over all tenants with one outcome per tenant; writes every output."""
     return run_pass(spark, base_dir).outcomes
@@ -265,7 +301,8 @@ def export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """CSV exports of successful CSV tenants, read back from the written files line by line."""
     from wastetrail.sources.delimited import split_records
 
-    p = run_pass(spark, base_dir)
+    p = export_pass(spark, base_dir)
+    p.export_files = _export_only(p, "csv")
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     csv_files = {t: f for t, f in p.export_files.items() if t.endswith(".csv")}
     texts = _read_back_texts(spark, csv_files)
@@ -284,13 +321,14 @@ def export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """JSON exports of successful JSON tenants: one compact object per clean row."""
-    p = run_pass(spark, base_dir)
+    p = export_pass(spark, base_dir)
+    _export_only(p, "json")
     return p.json_export().select("tenant", "record", "object")
 
 
 def export_json_array(spark: SparkSession, base_dir: str) -> DataFrame:
     """Single-file JSON export: one array document per successful JSON tenant, rows in source order."""
-    p = run_pass(spark, base_dir, write=False)
+    p = export_pass(spark, base_dir)
     objects = p.json_export()
     first = F.min("record").over(Window.partitionBy("tenant"))
     lines = objects.select("tenant", "record", F.concat(
