@@ -25,13 +25,12 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from wastetrail.functions import text as T
 from wastetrail.sources.configs import BaseColumn, tenant_specs
 from wastetrail.functions.text import ident, sql_string
 from wastetrail.sources.delimited import (
-    explode_records, field_at_sql, fields_map_sql, header_first_index_sql, parse_files, unquote_sql,
+    explode_records, field_at_sql, header_first_index_sql, parse_files, unquote_sql,
 )
 
 

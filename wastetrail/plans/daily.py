@@ -22,7 +22,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from wastetrail.operators import report
 from wastetrail.operators.batch import BatchPlan
@@ -330,9 +329,9 @@ def export_json_array(spark: SparkSession, base_dir: str) -> DataFrame:
     """Single-file JSON export: one array document per successful JSON tenant, rows in source order."""
     p = export_pass(spark, base_dir)
     objects = p.json_export()
-    first = F.min("record").over(Window.partitionBy("tenant"))
-    lines = objects.select("tenant", "record", F.concat(
-        F.when(F.col("record") == first, F.lit("[")).otherwise(F.lit(",")), "object").alias("line"))
+    firsts = objects.groupBy("tenant").agg(F.min("record").alias("_first"))
+    lines = objects.join(firsts, "tenant").select("tenant", "record", F.concat(
+        F.when(F.col("record") == F.col("_first"), F.lit("[")).otherwise(F.lit(",")), "object").alias("line"))
     ends = objects.select("tenant").distinct().select("tenant", F.lit(2 ** 31 - 1).alias("record"),
                                                       F.lit("]").alias("line"))
     dest = p.ctx.tenants.select(F.col("name").alias("tenant"), "destination_container")

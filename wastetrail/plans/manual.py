@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wastetrail.plans.backlog import Backlog, _merge_files
+from wastetrail.plans.backlog import Backlog
 from wastetrail.plans.daily import FAILED, NO_DATA, SUCCESS, RunContext, _stored_ledger
 from wastetrail.plans.workspace import persist
 from wastetrail.sources import configs, landing
@@ -118,5 +118,3 @@ def _merge_files_ordered(ctx: RunContext, plan, files: DataFrame, order) -> Data
     new_ledger, _ = merge(_stored_ledger(ctx), combined, d.base, combined.count(), d.names.key)
     return new_ledger
 
-
-__all__ = ["manual_run", "serve_requests", "_merge_files"]
