@@ -16,7 +16,8 @@ def apply_moves(landing_files: DataFrame, moves: DataFrame | None) -> DataFrame:
     """The listing after moves: a moved object appears at its target path, replacing what was there."""
     if moves is None:
         return landing_files
-    m = moves.select(F.col("source").alias("path"), F.col("target").alias("_target"))
+    # One row per file a run archived: bounded by the files the run processed.
+    m = F.broadcast(moves.select(F.col("source").alias("path"), F.col("target").alias("_target")))
     moved = landing_files.join(m, "path", "left").select(
         F.coalesce("_target", "path").alias("path"),
         *[c for c in landing_files.columns if c != "path"],

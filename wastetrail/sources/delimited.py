@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from wastetrail.functions.text import sql_string
 
 SOURCE_CHARSET = "ISO-8859-1"
+# Listings up to this many files are broadcast into the content scan.
+BROADCAST_FILES_LIMIT = 1_000_000
 DELIMITER = ";"
 
 # One record: quoted runs, unquoted runs without quote or line break, a bare CR,
@@ -77,7 +79,11 @@ def parse_files(files: DataFrame, landing_files: DataFrame) -> DataFrame:
     header, the throw-away first record included) and ``n_records``.
     """
     content = landing_files.select("path", "content")
-    joined = files.join(content, "path")
+    # The listing side is one small row per file; broadcasting it keeps file bytes from being
+    # shuffled. Its size is checked first; above the limit both sides shuffle on path.
+    listed = files.count()
+    joined = (content.join(F.broadcast(files), "path") if listed <= BROADCAST_FILES_LIMIT
+              else files.join(content, "path"))
     spark = files.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
     if landing_files.rdd.getNumPartitions() < parallelism:
