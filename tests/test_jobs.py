@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wastetrail.plans import backlog, daily
-from wastetrail.plans.daily import RunContext, TenantPass, _stored_ledger
+from wastetrail.plans.daily import RunContext, TenantPass, _stored_snapshot
 from wastetrail.sinks.archive import apply_moves
 from wastetrail.streaming.ingest import IncrementalIngest
 
@@ -104,10 +104,10 @@ def _content(df):
 
 def test_drain_equals_repeated_daily_passes(spark, deployment):
     ctx = RunContext(spark, deployment)
-    ledger, moves = _stored_ledger(ctx), None
+    snapshot, moves = _stored_snapshot(ctx), None
     for _ in range(5):
-        p = TenantPass(ctx, ledger, moves).evaluate()
-        ledger = p.ledger
+        p = TenantPass(ctx, snapshot, moves).evaluate()
+        snapshot, ledger = p.snapshot, p.ledger
         done = p.moves()
         if done.count() == 0:
             break
@@ -144,3 +144,13 @@ def test_written_csv_reads_back_as_rendered(spark, deployment):
     p = daily.run_pass(spark, deployment, write=False)
     rendered = {(r.tenant, r.line_no): r.line for r in p.csv_export().collect()}
     assert back == rendered and len(back) == 4
+
+
+def test_snapshot_rewrites_only_touched_tenants(spark, first_pass):
+    parts = first_pass.snapshot.parts
+    written = [p for p in parts if p.include is not None]
+    assert len(written) == 1 and set(written[0].include) == {"alpha", "beta", "delta"}
+    [stored_part] = [p for p in parts if p.include is None]
+    assert set(stored_part.exclude) == {"alpha", "beta", "delta"}
+    tenants = {r.tenant for r in spark.read.parquet(written[0].location).select("tenant").distinct().collect()}
+    assert tenants == {"alpha", "beta", "delta"}

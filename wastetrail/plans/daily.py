@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 from wastetrail.operators import report
 from wastetrail.operators.batch import BatchPlan
 from wastetrail.operators.export import csv_lines, file_layouts, json_objects, rendered_values
-from wastetrail.operators.ledger import combine_batches, conform, ledger_columns, merge
+from wastetrail.operators.ledger import combine_batches, conform, ledger_columns
 from wastetrail.plans.context import Deployment
 from wastetrail.plans.workspace import new_folder, persist
 from wastetrail.sinks.archive import apply_moves
 from wastetrail.sinks.files import write_named_files
+from wastetrail.sinks.ledger_store import LedgerSnapshot
 from wastetrail.sources import landing
 from wastetrail.sources.configs import tenant_dimension
+from wastetrail.sources.tables import table_path
 
 SUCCESS, FAILED, NO_DATA, DISABLED = "success", "failed", "no data", "disabled"
 REPORT_NAME = "esrs_report.json"
@@ -84,10 +86,11 @@ class RunContext:
 class TenantPass:
     """One set-based pass of the daily job over every tenant (or a subset) on a given state."""
 
-    def __init__(self, ctx: RunContext, ledger: DataFrame, moves: DataFrame | None = None,
+    def __init__(self, ctx: RunContext, ledger: LedgerSnapshot, moves: DataFrame | None = None,
                  only: DataFrame | None = None, merge_ledger: bool = True):
         self.ctx = ctx
-        self.ledger_in = ledger
+        self.snapshot_in = ledger
+        self.ledger_in = ledger.df()
         self.moves_in = moves
         self.only = only
         self.merge_ledger = merge_ledger
@@ -113,9 +116,8 @@ class TenantPass:
         if self.merge_ledger:
             n = self.merge_rows.count()
             combined = combine_batches(self.merge_rows, d.base, None, key)
-            new_ledger, assigned = merge(self.ledger_in, combined, d.base, n, key)
-            self.ledger = persist(new_ledger, ctx.sub("ledger"), ["tenant"]).select(*ctx.ledger_cols())
-            self._assigned = assigned
+            self.snapshot, self._assigned = self.snapshot_in.merge(combined, d.base, n, key, ctx.sub("ledger"))
+            self.ledger = self.snapshot.df()
 
         merged = self.merge_rows.groupBy("tenant", "path").agg(F.count(F.lit(1)).alias("merged_rows"))
         st = status.select("path", "records", "clean_rows", "passes", "conforms")
@@ -170,7 +172,7 @@ class TenantPass:
     def write_outputs(self) -> "TenantPass":
         """Reports, then exports, then the archive moves (last) for successful tenants."""
         ctx = self.ctx
-        self.report_files = write_reports(ctx, self.ledger, self.successes().select("tenant"))
+        self.report_files = write_reports(ctx, self.snapshot, self.successes().select("tenant"))
         stamp = helsinki_stamp()
         self.stamp = stamp
         self.export_files = write_exports(
@@ -184,13 +186,13 @@ def _target_map(targets: dict[str, str]):
     return F.create_map(*[F.lit(x) for kv in targets.items() for x in kv])
 
 
-def write_reports(ctx: RunContext, ledger: DataFrame, tenants: DataFrame) -> dict[str, str]:
+def write_reports(ctx: RunContext, ledger, tenants: DataFrame) -> dict[str, str]:
     """Rewrite ``destination_container/esrs_report.json`` of the given tenants over ``ledger``."""
     names = [r[0] for r in tenants.distinct().collect()]
     if not names:
         return {}
     targets = {n: ctx.tenant_rows[n]["destination_container"] + REPORT_NAME for n in names}
-    touched = ledger.where(F.col("tenant").isin(names))
+    touched = ledger.df(names) if isinstance(ledger, LedgerSnapshot) else ledger.where(F.col("tenant").isin(names))
     docs = report.report_documents(touched).select(
         _target_map(targets)[F.col("tenant")].alias("_target"), "report")
     return write_named_files(docs, "_target", [], ctx.sub("reports"), "text", {}, ctx.store_root,
@@ -250,16 +252,20 @@ def _stored_ledger(ctx: RunContext) -> DataFrame:
     return ctx.d.ledger_rows.select(*ctx.ledger_cols())
 
 
+def _stored_snapshot(ctx: RunContext) -> LedgerSnapshot:
+    return LedgerSnapshot.of_table(ctx.spark, table_path(ctx.d.base_dir, "ledger_rows"), ctx.ledger_cols())
+
+
 def run_pass(spark: SparkSession, base_dir: str, write: bool = True) -> TenantPass:
     ctx = RunContext(spark, base_dir)
-    p = TenantPass(ctx, _stored_ledger(ctx)).evaluate()
+    p = TenantPass(ctx, _stored_snapshot(ctx)).evaluate()
     return p.write_outputs() if write else p
 
 
 def export_pass(spark: SparkSession, base_dir: str) -> TenantPass:
     """The daily pass up to the outcomes, without the ledger merge (exports do not read the ledger)."""
     ctx = RunContext(spark, base_dir)
-    return TenantPass(ctx, _stored_ledger(ctx), merge_ledger=False).evaluate()
+    return TenantPass(ctx, _stored_snapshot(ctx), merge_ledger=False).evaluate()
 
 
 def _export_only(p: TenantPass, fmt: str) -> dict[str, str]:
@@ -361,16 +367,16 @@ class DailyJob:
 
     def run(self) -> "DailyJob":
         ctx = self.ctx
-        first = TenantPass(ctx, _stored_ledger(ctx)).evaluate().write_outputs()
+        first = TenantPass(ctx, _stored_snapshot(ctx)).evaluate().write_outputs()
         self.first = first
-        ledger, moves = first.ledger, first.archived
+        ledger, moves = first.snapshot, first.archived
         attempts = [first.outcomes.select("tenant", F.lit(1).alias("attempt"), "outcome")]
         failed = first.outcomes.where(F.col("outcome") == FAILED).select("tenant")
         for attempt in range(2, 2 + self.RETRIES):
             if failed.limit(1).count() == 0:
                 break
             again = TenantPass(ctx, ledger, moves, only=failed).evaluate().write_outputs()
-            ledger = again.ledger
+            ledger = again.snapshot
             moves = persist(moves.unionByName(again.archived), ctx.sub("archive-log"))
             attempts.append(again.outcomes.select("tenant", F.lit(attempt).alias("attempt"), "outcome"))
             failed = again.outcomes.where(F.col("outcome") == FAILED).select("tenant")
