@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the configuration jobs, over tables named as stored."""
+"""What the configuration jobs return, stated as DuckDB SQL over tables named as stored."""
 
 TENANT_DIMENSION_SQL = """
 SELECT name, enabled, konserni, source_container, destination_container, file_format, file_encoding,

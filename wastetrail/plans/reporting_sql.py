@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ledger jobs, over tables named as stored.
+"""What the ledger jobs return, stated as DuckDB SQL over tables named as stored.
 
 Each statement states what its job returns in plain SQL; tests compare the
 Spark job with it.
