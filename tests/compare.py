@@ -1,4 +1,4 @@
-"""Multiset comparison of a Spark result with a DuckDB result."""
+"""Multiset comparison of a Spark result with the same statement run by DuckDB."""
 
 import datetime as dt
 import decimal
