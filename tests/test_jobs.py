@@ -154,3 +154,23 @@ def test_snapshot_rewrites_only_touched_tenants(spark, first_pass):
     assert set(stored_part.exclude) == {"alpha", "beta", "delta"}
     tenants = {r.tenant for r in spark.read.parquet(written[0].location).select("tenant").distinct().collect()}
     assert tenants == {"alpha", "beta", "delta"}
+
+
+def test_pending_file_outcomes(spark, deployment):
+    got = {r.path: (r.rank, r.outcome, r.blocked) for r in backlog.pending_file_outcomes(spark, deployment).collect()}
+    assert got["Rajapinta/alpha/a_new.csv"] == (1, "success", False)
+    assert got["Rajapinta/alpha/a_old.csv"] == (3, "failed", True)
+    assert got["Rajapinta/zeta/z.csv"] == (1, "failed", True)
+    assert not any("gamma" in p for p in got)
+
+
+def test_case_variant_keys(spark, tmp_path):
+    # Made-up keys: one arriving in lower case although it is stored in upper case.
+    from wastetrail.plans import files
+
+    folder = write_deployment(
+        spark, str(tmp_path), [tenant("alpha", [100])],
+        [("Rajapinta/alpha/f.csv", ts(2), csv_text([event("abc-1"), event("XYZ-2")]).encode())],
+        [stored("alpha", 1, "ABC-1", Paino=1), stored("alpha", 2, "XYZ-2", Paino=1)])
+    got = [tuple(r) for r in files.case_variant_keys(spark, folder).collect()]
+    assert got == [("alpha", "abc-1", "Rajapinta/alpha/f.csv", "ABC-1", 1)]

@@ -221,3 +221,18 @@ def stale_zero_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = d.ledger_rows.where(F.col(weight).isNotNull() & (F.col(weight) != 0)).select(
         "tenant", key, F.col(weight).alias("stored_paino"))
     return zeros.join(stored, ["tenant", key]).select("tenant", key, "path", "stored_paino")
+
+
+def case_variant_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean rows whose key equals a stored key of the tenant only when letter case is ignored.
+
+    Keys compare exactly, so such a row is inserted next to the stored event instead of
+    updating it; this audit lists the pairs before they become near-duplicates.
+    """
+    d = Deployment(spark, base_dir)
+    key = d.names.key
+    rows = d.pending_plan.clean_rows().select("tenant", key, "path", F.lower(key).alias("_folded"))
+    stored = d.ledger_rows.select("tenant", F.col(key).alias("stored_key"), F.col("Id").alias("stored_id"),
+                                  F.lower(key).alias("_folded"))
+    return rows.join(stored, ["tenant", "_folded"]).where(F.col(key) != F.col("stored_key")).select(
+        "tenant", key, "path", "stored_key", "stored_id")
