@@ -93,9 +93,11 @@ def tenant_isolation_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def ledger_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event keys stored more than once in a tenant's ledger, with their ids."""
     ledger = read_ledger(spark, base_dir)
-    return ledger.groupBy("tenant", "TapahtumaId").agg(
-        F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_list("Id")).alias("ids"),
-    ).where(F.col("copies") >= 2)
+    # Count every key with a plain hash aggregate; collect ids only for the keys that repeat.
+    repeated = ledger.groupBy("tenant", "TapahtumaId").agg(F.count(F.lit(1)).alias("copies")).where(
+        F.col("copies") >= 2)
+    return ledger.select("tenant", "TapahtumaId", "Id").join(repeated, ["tenant", "TapahtumaId"]).groupBy(
+        "tenant", "TapahtumaId", "copies").agg(F.array_sort(F.collect_list("Id")).alias("ids"))
 
 
 def unbucketed_disposal_rows(spark: SparkSession, base_dir: str) -> DataFrame:
