@@ -10,7 +10,7 @@ from wastetrail.plans.daily import RunContext, TenantPass, _stored_snapshot
 from wastetrail.sinks.archive import apply_moves
 from wastetrail.streaming.ingest import IncrementalIngest
 
-from .deployment import csv_text, event, stored, tenant, ts, write_deployment
+from .deployment import SOURCES, csv_text, event, stored, tenant, ts, write_deployment
 
 
 @pytest.fixture(scope="module")
@@ -174,3 +174,19 @@ def test_case_variant_keys(spark, tmp_path):
         [stored("alpha", 1, "ABC-1", Paino=1), stored("alpha", 2, "XYZ-2", Paino=1)])
     got = [tuple(r) for r in files.case_variant_keys(spark, folder).collect()]
     assert got == [("alpha", "abc-1", "Rajapinta/alpha/f.csv", "ABC-1", 1)]
+
+
+def test_findings_of_a_file_without_group_or_key_column(spark, tmp_path):
+    # Made-up file whose header lacks the group-number and key columns.
+    from wastetrail.plans import files
+
+    header = [h for h in SOURCES if h not in ("PARConcern", "TAPWeightGuid")]
+    folder = write_deployment(
+        spark, str(tmp_path), [tenant("alpha", [100])],
+        [("Rajapinta/alpha/f.csv", ts(2), csv_text([event("K1")], header=header).encode())])
+    got = {(r.finding, r.column): (r.severity, r.records) for r in files.validate_batch(spark, folder).collect()}
+    assert got[("group", None)] == ("error", None)
+    assert got[("missing key", None)] == ("error", None)
+    assert got[("missing column", "PARConcern")] == ("warning", None)
+    assert got[("missing column", "TAPWeightGuid")] == ("warning", None)
+    assert got[("empty", None)] == ("error", 1)

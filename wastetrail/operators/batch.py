@@ -341,8 +341,8 @@ class BatchPlan:
                             F.lit(finding).alias("finding"), column.alias("column"),
                             records.cast("long").alias("records"))
 
-        items = [item((F.col("group_error_records") > 0) | (F.col("_group_i") == 0), "error", "group",
-                      none_s, F.col("group_error_records"))]
+        items = [item((F.col("group_error_records") > 0) | (F.col("_group_i") == 0), "error", "group", none_s,
+                      F.when(F.col("_group_i") != 0, F.col("group_error_records")))]
         for f, kind, name in self.value_checks():
             if kind == "number|integer":
                 for k in ("number", "integer"):
