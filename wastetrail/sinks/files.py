@@ -80,7 +80,3 @@ def write_named_files(df: DataFrame, target_col: str, order_cols: list[str], fol
         written[target] = final
     return written
 
-
-def read_text_file(spark: SparkSession, path: str) -> str:
-    """Whole text of one small file (a report) read back, for checks."""
-    return spark.read.text(path, wholetext=True).first()[0]

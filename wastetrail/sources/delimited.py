@@ -65,12 +65,6 @@ def header_first_index_sql(header: str) -> str:
             f"s -> array_position({header}, s.h) = s.i)")
 
 
-def unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
-
-
 def parse_files(files: DataFrame, landing_files: DataFrame) -> DataFrame:
     """Attach header and raw record texts to each listed file.
 
