@@ -7,16 +7,21 @@ Serving requests is then a scan over the resolved request list that tracks a
 counter per tenant; the list holds one small row per requested tenant, so the
 scan runs on the driver while all file work stays in Spark. The files the scan
 consumes are merged in one ordered merge, as the requests would have merged
-them one by one.
+them one by one; successful files then get their reports, exports and archive
+moves, as in the daily job.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wastetrail.plans.backlog import Backlog
-from wastetrail.plans.daily import FAILED, NO_DATA, SUCCESS, RunContext, _stored_ledger
+from wastetrail.plans.daily import (
+    EXPORT_STEM, FAILED, NO_DATA, SUCCESS, RunContext, _stored_ledger, helsinki_stamp, write_exports, write_reports,
+)
 from wastetrail.plans.workspace import persist
 from wastetrail.sources import configs, landing
 
@@ -98,12 +103,21 @@ def manual_run(spark: SparkSession, base_dir: str) -> DataFrame:
         rows_order = F.col("seq")
         plan = backlog.plan
         ledger = _merge_files_ordered(ctx, plan, first_seq, rows_order)
+        ledger = persist(ledger, ctx.sub("final-ledger"))
+        successes = first_seq.where(F.col("outcome") == SUCCESS).select("tenant", "path")
+        write_reports(ctx, ledger, successes.select("tenant"))
+        stamp = helsinki_stamp()
+
+        def target(dest: str, path: str, ext: str) -> str:
+            stem = re.sub(r"(?i)\.csv$", "", path.rsplit("/", 1)[-1])
+            return f"{dest}{EXPORT_STEM}{stamp}_{stem}.{ext}"
+
+        write_exports(ctx, plan, successes, target)
         src = ctx.tenants.select(F.col("name").alias("tenant"), "source_container")
         persist(first_seq.where(F.col("outcome") == SUCCESS).join(src, "tenant").select(
             "tenant", F.col("path").alias("source"),
             landing.archive_target(F.col("path"), F.col("source_container")).alias("target")),
             ctx.sub("archive"))
-        persist(ledger, ctx.sub("final-ledger"))
     return answered.select("request_id", "run", "tenant", "response", "status")
 
 
