@@ -190,3 +190,21 @@ def test_findings_of_a_file_without_group_or_key_column(spark, tmp_path):
     assert got[("missing column", "PARConcern")] == ("warning", None)
     assert got[("missing column", "TAPWeightGuid")] == ("warning", None)
     assert got[("empty", None)] == ("error", 1)
+
+
+def test_quarantine_and_reconcile_on_a_ragged_file(spark, tmp_path):
+    # Made-up file: blank throw-away row, a valid event, a short row, a long row, a repeated key.
+    from wastetrail.plans import files
+
+    good = csv_text([event("K1"), event("K2"), event("K2")]).rstrip("\n").split("\n")
+    text = "\n".join(good[:2] + [good[2], "K3;x", good[3] + ";extra", good[4]]) + "\n"
+    folder = write_deployment(spark, str(tmp_path), [tenant("alpha", [100])],
+                              [("Rajapinta/alpha/f.csv", ts(2), text.encode())])
+    got = sorted(tuple(r) for r in files.quarantine_malformed_rows(spark, folder).collect())
+    assert got == [("Rajapinta/alpha/f.csv", 1, 1, 24, "short"), ("Rajapinta/alpha/f.csv", 3, 2, 24, "short"),
+                   ("Rajapinta/alpha/f.csv", 4, 25, 24, "long")]
+    [counts] = files.reconcile_row_counts(spark, folder).collect()
+    assert (counts.records, counts.empty_keys, counts.duplicated_rows, counts.duplicated_keys) == (5, 0, 2, 1)
+    assert counts.clean_rows == 2 and counts.balanced
+    findings = {(r.finding, r.column) for r in files.validate_batch(spark, folder).collect()}
+    assert ("ragged", None) in findings
