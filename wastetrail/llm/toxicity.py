@@ -144,7 +144,7 @@ def in_held_out_fold(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def toxicity_scores(spark: SparkSession, base_dir: str, max_texts: int = 16_000,
+def toxicity_scores(spark: SparkSession, base_dir: str, max_texts: int = 8000,
                     threshold: float = 0.3) -> DataFrame:
     """Score every document for toxicity: doc_id, held_out, score, predicted.
 
