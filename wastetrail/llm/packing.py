@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,24 +29,37 @@ GROUP = 2048
 KEPT_WORDS = 400_000
 
 
-class WordIds(dict):
-    """Token ids by word, as little-endian 32-bit numbers; for tokenizers that never join across white space."""
+class WordIds:
+    """Token ids of texts as little-endian 32-bit numbers, looked up word by word.
+
+    For tokenizers that ignore letter case and never join across white space.
+    """
 
     def __init__(self, tokenizer: str):
-        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes | None) -> bytes:
-        words = (text or b"").split()
-        if new := [w for w in dict.fromkeys(words) if w not in self]:
-            if len(self) + len(new) > KEPT_WORDS:
-                self.clear()
-                new = list(dict.fromkeys(words))
-            found = self.tokenizer.encode_batch_fast([w.decode(errors="replace") for w in new],
-                                                     add_special_tokens=False)
-            self.update(zip(new, (np.asarray(e.ids, "<u4").tobytes() for e in found)))
-        return b"".join(map(self.__getitem__, words))
+        words = (text or b"").lower().split()
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            new = list({w for w, i in zip(words, ids) if i is None})
+            if len(self.known) + len(new) > KEPT_WORDS:
+                self.known.clear()
+                new = list(set(words))
+            # A comma or full stop after a letter or digit is a token of its own, whatever the word.
+            ended = [w for w in new if w[-1:] in b",." and w[-2:-1].isalnum()]
+            self._learn({b",", b".", *(w[:-1] for w in ended)} | set(new).difference(ended))
+            self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in ended)
+            ids = map(self.known.get, words)
+        return b"".join(ids)
+
+    def _learn(self, words: set[bytes]) -> None:
+        new = list(words.difference(self.known))
+        found = self.tokenizer.encode_batch_fast([w.decode(errors="replace") for w in new], add_special_tokens=False)
+        self.known.update(zip(new, (array("I", e.ids).tobytes() for e in found)))
 
 
 def first_fit_decreasing(sizes: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +86,14 @@ def tokenised_lengths(docs: DataFrame, tokenizer: str, length: int, end_id: int)
     model = docs.sparkSession.sparkContext.broadcast(tokenizer)  # the vocabulary file, of fixed size
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = WordIds(model.value), np.asarray([end_id], "<u4").tobytes()
+        words, end = WordIds(model.value), array("I", [end_id]).tobytes()
         for batch in batches:
-            ids = [words.encode(text) + end for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "doc_tokens": [len(x) // 4 for x in ids],
-                                "crcs": [[zlib.crc32(x[i:i + 4 * length]) for i in range(0, len(x), 4 * length)]
-                                         for x in ids]})
+            tokens, crcs = [], []
+            for text in batch["text"]:
+                ids = words.encode(text) + end
+                tokens.append(len(ids) // 4)
+                crcs.append([zlib.crc32(ids[i:i + 4 * length]) for i in range(0, len(ids), 4 * length)])
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "doc_tokens": tokens, "crcs": crcs})
 
     return (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
             .mapInPandas(encode, f"doc_id {dict(docs.dtypes)['doc_id']}, doc_tokens long, crcs array<long>"))
