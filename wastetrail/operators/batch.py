@@ -228,10 +228,13 @@ class BatchPlan:
         numeric = [(i, dc) for i, dc in cols if dc.kind == "value" and dc.numeric]
         pre = self._numeric_values(pre, numeric).drop("_dt", "_dc")
 
+        # Only data records with a key can be copies of each other. Each other record has a window of
+        # its own: the throw-away first record never counts, and empty keys do not meet in one task.
+        same_key = "PARTITION BY path, CASE WHEN has_key THEN _key END, CASE WHEN NOT has_key THEN record END"
         counted = pre.selectExpr(
             "*",
-            "CASE WHEN has_key THEN count(1) OVER (PARTITION BY path, _key) END AS copies",
-            "(CASE WHEN has_key THEN min(record) OVER (PARTITION BY path, _key) END) = record AS first_copy")
+            f"CASE WHEN has_key THEN count(1) OVER ({same_key}) END AS copies",
+            f"(CASE WHEN has_key THEN min(record) OVER ({same_key}) END) = record AS first_copy")
 
         numeric_names = {dc.name for _, dc in numeric}
         textual = [(i, dc) for i, dc in cols if dc.name not in numeric_names and dc.kind != "key"]

@@ -46,27 +46,28 @@ def file_layouts(status: DataFrame, tenants: DataFrame, columns: list[DisplayCol
         is_int.alias("is_int"), decimals.alias("decimals"))
 
 
-def _trim_fraction(text: Column) -> Column:
-    """'2.50' -> '2.5', '74.00' -> '74.0'; text without '.' is unchanged."""
-    trimmed = F.regexp_replace(text, r"(\.\d*?)0+$", "$1")
-    return F.regexp_replace(trimmed, r"\.$", ".0")
+def _plain_number(value: Column) -> Column:
+    """The shortest text that reads back as the same number, without an exponent: 2.5, 74.0.
 
-
-def _fixed_scale(value: Column, decimals: Column, max_decimals: int = 10) -> Column:
-    """Number text with exactly ``decimals`` fraction digits (a per-row scale)."""
-    out = None
-    for d in range(max_decimals + 1):
-        branch = value.try_cast(f"decimal(38,{d})").cast("string")
-        out = F.when(decimals == d, branch) if out is None else out.when(decimals == d, branch)
-    return out
+    Numbers that 38 digits with 18 of them after the point cannot hold keep their exponent.
+    """
+    text = value.cast("double").cast("string")
+    exact = text.try_cast("decimal(38,18)")
+    plain = F.regexp_replace(F.regexp_replace(exact.cast("string"), r"(\.\d*?)0+$", "$1"), r"\.$", ".0")
+    whole = F.concat(text.try_cast("decimal(38,0)").cast("string"), F.lit(".0"))
+    return (F.when(exact.cast("double") == value.cast("double"), plain)
+            .when(F.abs(value.cast("double")) >= 1e18, F.coalesce(whole, text)).otherwise(text))
 
 
 def _number_text(value: Column, is_int: Column, decimals: Column, json: bool) -> Column:
     whole = value.try_cast("decimal(38,0)").cast("string")
-    shortest = _trim_fraction(value.try_cast("decimal(38,10)").cast("string"))
-    if json:
-        return F.when(is_int, whole).when(decimals.isNotNull(), _fixed_scale(value, decimals)).otherwise(shortest)
-    return F.when(is_int, whole).otherwise(shortest)
+    plain = _plain_number(value)
+    if not json:
+        return F.when(is_int, whole).otherwise(plain)
+    # Values are rounded to their declared decimals already, so only zeros are missing.
+    filled = F.when(decimals == 0, F.substring_index(plain, ".", 1)).otherwise(F.concat(
+        F.substring_index(plain, ".", 1), F.lit("."), F.rpad(F.substring_index(plain, ".", -1), decimals, F.lit("0"))))
+    return (F.when(is_int, whole).when(decimals.isNotNull() & ~plain.contains("E"), filled).otherwise(plain))
 
 
 def rendered_values(rows: DataFrame, columns: list[DisplayColumn], json: bool) -> Column:

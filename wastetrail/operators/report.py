@@ -36,6 +36,13 @@ FIGURES = ["recovery", "disposal", "preparation_for_reuse", "recycling", "other_
            "incineration", "landfilling", "other_disposal_operations", "non_recycled_weight"]
 
 
+def _percentage(part: Column, total: Column) -> Column:
+    """100 * part / total to 2 decimals, half away from zero; rounded once, by whole-number division."""
+    hundredths = F.call_function("div", F.abs(part) * F.lit(20000).cast("decimal(5,0)") + F.abs(total),
+                                 F.abs(total) * F.lit(2).cast("decimal(1,0)"))
+    return F.signum(part) * F.signum(total) * hundredths / 100
+
+
 def _terms(weight: str, material: str, energy: str, ewc: str, group: str) -> dict[str, Column]:
     fraction = F.lit(0.01).cast("decimal(2,2)")
     w = F.col(weight).cast("decimal(16,3)")
@@ -81,7 +88,7 @@ def waste_aggregate(ledger: DataFrame, weight: str = "Paino", material: str = "M
             zero.alias("incineration"), c["landfilling"].alias("landfilling"),
             c["other_disposal_operations"].alias("other_disposal_operations"),
             weight_nr.alias("non_recycled_weight"),
-            F.when(total != 0, F.round(weight_nr * F.lit(100) / total, 2)).otherwise(F.lit(0))
+            F.when(total != 0, _percentage(weight_nr, total)).otherwise(F.lit(0))
             .cast("decimal(20,2)").alias("non_recycled_percentage"),
         ))
     period = F.when(F.col("first_day").isNotNull(), F.concat(

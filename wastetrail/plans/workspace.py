@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 WORKSPACE_CONF = "spark.wastetrail.workspace"
 
@@ -60,4 +61,13 @@ def persist(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return read_partitioned(df.sparkSession, path, partition_by or [])
+
+
+def read_partitioned(spark: SparkSession, path: str, partition_by: list[str]) -> DataFrame:
+    """Read a table whose folders carry text columns; '007' stays text instead of turning into 7."""
+    df = spark.read.parquet(path)
+    if all(df.schema[c].dataType == StringType() for c in partition_by):
+        return df
+    kinds = [StructField(f.name, StringType()) if f.name in partition_by else f for f in df.schema]
+    return spark.read.schema(StructType(kinds)).parquet(path)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wastetrail.operators.ledger import merge
+from wastetrail.plans.workspace import read_partitioned
 from wastetrail.sources.configs import BaseColumn
 
 
@@ -41,7 +42,7 @@ class LedgerSnapshot:
         return cls(spark, [Part(location)], columns)
 
     def _read(self, part: Part) -> DataFrame:
-        df = self.spark.read.parquet(part.location)
+        df = read_partitioned(self.spark, part.location, ["tenant"])
         if part.include is not None:
             df = df.where(F.col("tenant").isin(list(part.include)))
         if part.exclude:

@@ -21,15 +21,20 @@ from pyspark.sql import functions as F
 from wastetrail.functions.text import sql_string
 
 SOURCE_CHARSET = "ISO-8859-1"
-# Listings up to this many files are broadcast into the content scan.
-BROADCAST_FILES_LIMIT = 1_000_000
+# File lists up to this many bytes are broadcast into the content scan.
+BROADCAST_BYTES = 32 << 20
 DELIMITER = ";"
 
-# One record: quoted runs, unquoted runs without quote or line break, a bare CR,
-# or an unterminated quote up to the end; then LF, CR LF or the end of the text.
-RECORD_PATTERN = r'((?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|"[^"]*+\z)*+)(?:\r?\n|\z)'
-# One field after a leading ';': an optional quoted part ('""' inside), then the rest up to ';'.
-FIELD_PATTERN = r';((?:"[^"]*+(?:""[^"]*+)*+")?[^;]*+)'
+# A quote opens a quoted part at the start of a field only, up to the next single quote or the end.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+(?:"|\z)'
+_FIELD = rf'(?:{_QUOTED})?+(?:[^;\r\n]++|\r(?!\n))*+'
+# One record: fields up to LF, CR LF or the end of the text; a bare CR belongs to its field.
+RECORD_PATTERN = rf'({_FIELD}(?:;{_FIELD})*+)(?:\r?\n|\z)'
+# One field after a leading ';': an optional quoted part, then the rest up to ';'.
+FIELD_PATTERN = rf';((?:{_QUOTED})?+[^;]*+)'
+# The inside of a field's quoted part, and what follows its closing quote.
+_INNER = r'(?s)^"([^"]*+(?:""[^"]*+)*+)'
+_AFTER = r'(?s)^"[^"]*+(?:""[^"]*+)*+"(.*)$'
 
 
 def all_records_sql(text: str) -> str:
@@ -45,8 +50,10 @@ def split_records(text: Column) -> Column:
 
 
 def unquote_sql(x: str) -> str:
-    return (f"(CASE WHEN startswith({x}, '\"') AND endswith({x}, '\"') AND length({x}) >= 2 "
-            f"THEN replace(substr({x}, 2, length({x}) - 2), '\"\"', '\"') ELSE {x} END)")
+    """A field's text: a leading quoted part without its quotes, then what follows it as written."""
+    inner = f"regexp_extract({x}, {sql_string(_INNER)}, 1)"
+    after = f"regexp_extract({x}, {sql_string(_AFTER)}, 1)"
+    return f"(CASE WHEN startswith({x}, '\"') THEN concat(replace({inner}, '\"\"', '\"'), {after}) ELSE {x} END)"
 
 
 def raw_fields_sql(record: str) -> str:
@@ -73,16 +80,9 @@ def parse_files(files: DataFrame, landing_files: DataFrame) -> DataFrame:
     header, the throw-away first record included) and ``n_records``.
     """
     content = landing_files.select("path", "content")
-    # The listing side is one small row per file; broadcasting it keeps file bytes from being
-    # shuffled. Its size is checked first; above the limit both sides shuffle on path.
-    listed = files.count()
-    joined = (content.join(F.broadcast(files), "path") if listed <= BROADCAST_FILES_LIMIT
-              else files.join(content, "path"))
-    spark = files.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if landing_files.rdd.getNumPartitions() < parallelism:
-        # Few input splits (a small listing): spread files over all cores before parsing.
-        joined = joined.repartition(parallelism, "path")
+    # Broadcasting the list of files keeps their bytes from being shuffled. Its size is measured first.
+    size = files.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    joined = content.join(F.broadcast(files) if size <= BROADCAST_BYTES else files, "path")
     keep = [c for c in files.columns if c != "path"]
     recs = joined.selectExpr(
         "path", *[f"`{c}`" for c in keep],
