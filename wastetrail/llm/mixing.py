@@ -50,15 +50,17 @@ def source_targets(sizes: dict[str | None, int], weights: Sequence[float], share
 def flight(sizes: np.ndarray, chances: np.ndarray, rng: np.random.Generator, leave: int) -> np.ndarray:
     """Make all but ``leave`` chances 0 or 1 without changing their sum or that of chance times size.
 
-    The largest go first, while others can still make up for them. Of the rest, documents of many
-    sizes are left, so that their landing can come close to the totals.
+    Those left have sizes near the largest one, half of it, a quarter and so on, as far as there are
+    such, so that their landing can come close to the totals.
     """
     size, chance = sizes.astype(float).tolist(), chances.tolist()
     waiting = [i for i in np.argsort(sizes, kind="stable").tolist() if 0 < chance[i] < 1]
     if len(waiting) <= leave:
         return chances
-    for place in np.linspace(0.75 * (len(waiting) - 1), 0, leave - 2).astype(int).tolist():
-        waiting.pop(place)
+    for halvings in range(leave - 2):
+        wanted = max(size) / 2 ** halvings
+        waiting.pop(min(range(len(waiting)), key=lambda place: abs(size[waiting[place]] - wanted)))
+    rng.shuffle(waiting)
     window, draws = [], iter(rng.random(len(waiting) + 1).tolist())
     while len(waiting) + len(window) > 2:
         while len(window) < 3:
