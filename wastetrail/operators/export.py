@@ -23,6 +23,9 @@ from wastetrail.operators.batch import DisplayColumn
 LINE_BUCKET = 4096
 # Characters windows-1252 can encode beyond Latin-1's printable range, in code-page order 0x80-0x9F.
 WINDOWS_1252_EXTRA = "€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š›œžŸ"
+# Characters that an encoding has no byte for.
+UNENCODABLE = {"iso-8859-1": r"[^\x00-\xFF]",
+               "windows-1252": rf"[^\x00-\x7F\xA0-\xFF{WINDOWS_1252_EXTRA}]"}
 
 
 def file_layouts(status: DataFrame, tenants: DataFrame, columns: list[DisplayColumn]) -> DataFrame:
@@ -98,10 +101,18 @@ def csv_field(text: Column) -> Column:
 
 def encodable(text: Column, encoding: Column) -> Column:
     """The text as it reads back after encoding: unmappable characters become '?'."""
-    enc = F.lower(encoding)
-    latin1 = F.regexp_replace(text, "[^\\x00-\\xFF]", "?")
-    cp1252 = F.regexp_replace(text, f"[^\\x00-\\x7F\\xA0-\\xFF{WINDOWS_1252_EXTRA}]", "?")
-    return F.when(enc == "iso-8859-1", latin1).when(enc == "windows-1252", cp1252).otherwise(text)
+    out = text
+    for name, pattern in UNENCODABLE.items():
+        out = F.when(F.lower(encoding) == name, F.regexp_replace(text, pattern, "?")).otherwise(out)
+    return out
+
+
+def lost_characters(text: Column, encoding: Column) -> Column:
+    """Array of the characters that encoding turns into '?', repeats included."""
+    out = F.array().cast("array<string>")
+    for name, pattern in UNENCODABLE.items():
+        out = F.when(F.lower(encoding) == name, F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(out)
+    return out
 
 
 def line_numbers(rows: DataFrame, group: str, order: str, bucket_size: int = LINE_BUCKET) -> DataFrame:

@@ -14,8 +14,8 @@ A merge is set-based over every tenant at once:
   highest stored id. Numbering runs per hash bucket of the key with cumulative
   bucket offsets, so a tenant with a huge first load is numbered by many tasks.
 
-When the combined batch is below a row limit it is broadcast and the stored
-ledger is never shuffled; above it, both sides shuffle on ``(tenant, key)``.
+Spark broadcasts a batch that its measured bytes allow for, and then never
+shuffles the stored ledger; else both sides shuffle on ``(tenant, key)``.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from pyspark.sql.window import Window
 from wastetrail.sources.configs import BaseColumn
 
 KEY = "TapahtumaId"
-BROADCAST_ROW_LIMIT = 2_000_000
 ID_BUCKETS = 64
 
 
@@ -89,12 +88,7 @@ def combine_batches(rows: DataFrame, base: list[BaseColumn], order: Column | Non
     return combined.select("tenant", key, *names, present.alias("present"))
 
 
-def _broadcast_if_small(df: DataFrame, rows: int, limit: int) -> DataFrame:
-    return F.broadcast(df) if rows <= limit else df
-
-
-def merge(ledger: DataFrame, batch: DataFrame, base: list[BaseColumn], batch_rows: int,
-          key: str = KEY, broadcast_limit: int = BROADCAST_ROW_LIMIT,
+def merge(ledger: DataFrame, batch: DataFrame, base: list[BaseColumn], key: str = KEY,
           id_buckets: int = ID_BUCKETS) -> tuple[DataFrame, DataFrame]:
     """Merge a combined batch (``combine_batches``) into the ledger.
 
@@ -104,15 +98,14 @@ def merge(ledger: DataFrame, batch: DataFrame, base: list[BaseColumn], batch_row
     names = [b.name for b in ledger_columns(base, key)]
     b = batch.select("tenant", key, *[F.col(n).alias(f"_b_{n}") for n in names],
                      F.col("present").alias("_present"), F.lit(True).alias("_in_batch"))
-    small = _broadcast_if_small(b, batch_rows, broadcast_limit)
     stored = ledger.select("tenant", "Id", key, *names)
-    joined = stored.join(small, ["tenant", key], "left")
+    joined = stored.join(b, ["tenant", key], "left")
     updated_cols = [
         F.when(F.coalesce(F.array_contains("_present", n), F.lit(False)), F.col(f"_b_{n}"))
         .otherwise(F.col(n)).alias(n) for n in names]
     kept = joined.select("tenant", "Id", key, *updated_cols)
 
-    stored_keys = stored.select("tenant", key).join(small.select("tenant", key), ["tenant", key], "left_semi")
+    stored_keys = stored.select("tenant", key).join(b.select("tenant", key), ["tenant", key], "left_semi")
     new_rows = b.join(stored_keys.distinct(), ["tenant", key], "left_anti")
     with_ids = assign_new_ids(new_rows, ledger, key, id_buckets)
     inserted = with_ids.select(
@@ -121,7 +114,7 @@ def merge(ledger: DataFrame, batch: DataFrame, base: list[BaseColumn], batch_row
           for n in names])
     new_ledger = kept.unionByName(inserted)
 
-    matched = stored.select("tenant", "Id", key).join(small.select("tenant", key), ["tenant", key])
+    matched = stored.select("tenant", "Id", key).join(b.select("tenant", key), ["tenant", key])
     assigned = matched.select("tenant", key, F.lit(False).alias("inserted"), "Id").unionByName(
         with_ids.select("tenant", key, F.lit(True).alias("inserted"), "Id"))
     return new_ledger, assigned
@@ -142,7 +135,7 @@ def assign_new_ids(new_rows: DataFrame, ledger: DataFrame, key: str = KEY, bucke
     offsets = sizes.join(top, "tenant", "left").select(
         "tenant", "_bucket",
         (F.coalesce("_top", F.lit(0)) + F.coalesce(F.sum("_n").over(before), F.lit(0))).alias("_base"))
-    numbered = bucketed.join(F.broadcast(offsets), ["tenant", "_bucket"]).withColumn(
+    numbered = bucketed.join(offsets, ["tenant", "_bucket"]).withColumn(
         "Id", (F.col("_base") + F.row_number().over(
             Window.partitionBy("tenant", "_bucket").orderBy(key))).cast("long"))
     return numbered.drop("_bucket", "_base")

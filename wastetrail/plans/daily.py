@@ -31,6 +31,7 @@ from wastetrail.plans.context import Deployment
 from wastetrail.plans.workspace import new_folder, persist
 from wastetrail.sinks.archive import apply_moves
 from wastetrail.sinks.files import write_named_files
+from wastetrail.sinks.lasting import LastingState
 from wastetrail.sinks.ledger_store import LedgerSnapshot
 from wastetrail.sources import landing
 from wastetrail.sources.configs import tenant_dimension
@@ -99,7 +100,7 @@ class TenantPass:
         ctx, d = self.ctx, self.ctx.d
         key, weight = d.names.key, d.names.weight
         self.listing = apply_moves(d.landing_files, self.moves_in)
-        latest = landing.latest_file(self.listing, d.tenant_configs)
+        latest = self.latest = landing.latest_file(self.listing, d.tenant_configs)
         tenants = ctx.tenants
         if self.only is not None:
             latest = latest.join(self.only, "tenant", "left_semi")
@@ -114,9 +115,8 @@ class TenantPass:
         rows = rows.where(~F.col(weight).eqNullSafe(0))
         self.merge_rows = persist(rows, ctx.sub("merge-rows"))
         if self.merge_ledger:
-            n = self.merge_rows.count()
             combined = combine_batches(self.merge_rows, d.base, None, key)
-            self.snapshot, self._assigned = self.snapshot_in.merge(combined, d.base, n, key, ctx.sub("ledger"))
+            self.snapshot, self._assigned = self.snapshot_in.merge(combined, d.base, key, ctx.sub("ledger"))
             self.ledger = self.snapshot.df()
 
         merged = self.merge_rows.groupBy("tenant", "path").agg(F.count(F.lit(1)).alias("merged_rows"))
@@ -165,9 +165,10 @@ class TenantPass:
 
     def moves(self) -> DataFrame:
         src = self.ctx.tenants.select(F.col("name").alias("tenant"), "source_container")
-        return self.successes().join(src, "tenant").select(
+        taken = self.latest.select("path", F.col("modification_time").alias("modificationTime"))
+        return self.successes().join(src, "tenant").join(taken, "path").select(
             "tenant", F.col("path").alias("source"),
-            landing.archive_target(F.col("path"), F.col("source_container")).alias("target"))
+            landing.archive_target(F.col("path"), F.col("source_container")).alias("target"), "modificationTime")
 
     def write_outputs(self) -> "TenantPass":
         """Reports, then exports, then the archive moves (last) for successful tenants."""
@@ -354,22 +355,30 @@ def export_json_array(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def archive_processed_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files of successful tenants moved to their history folder, after all outputs are written."""
-    return run_pass(spark, base_dir).archived
+    return run_pass(spark, base_dir).archived.select("tenant", "source", "target")
 
 
 class DailyJob:
-    """The scheduled job: one pass over all tenants, then up to two retries of failed tenants."""
+    """The scheduled job: one pass over all tenants, then up to two retries of failed tenants.
+
+    With a state folder set, the job goes on from the ledger and archive that the last run left
+    there; else it starts from the stored ledger.
+    """
 
     RETRIES = 2
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.ctx = RunContext(spark, base_dir)
+        self.state = LastingState.configured(spark)
 
     def run(self) -> "DailyJob":
         ctx = self.ctx
-        first = TenantPass(ctx, _stored_snapshot(ctx)).evaluate().write_outputs()
+        ledger = self.state.ledger(ctx.ledger_cols()) if self.state else None
+        earlier = self.state.moves() if self.state else None
+        first = TenantPass(ctx, ledger or _stored_snapshot(ctx), earlier).evaluate().write_outputs()
         self.first = first
-        ledger, moves = first.snapshot, first.archived
+        ledger, moves = first.snapshot, (
+            first.archived if earlier is None else first.archived.unionByName(earlier))
         attempts = [first.outcomes.select("tenant", F.lit(1).alias("attempt"), "outcome")]
         failed = first.outcomes.where(F.col("outcome") == FAILED).select("tenant")
         for attempt in range(2, 2 + self.RETRIES):
@@ -385,6 +394,8 @@ class DailyJob:
             all_attempts = all_attempts.unionByName(a)
         self.attempts = persist(all_attempts, ctx.sub("attempts"))
         self.ledger, self.moves = ledger, moves
+        if self.state:
+            self.state.save(ledger, moves)
         return self
 
     def summary(self) -> DataFrame:

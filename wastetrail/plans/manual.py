@@ -129,6 +129,6 @@ def _merge_files_ordered(ctx: RunContext, plan, files: DataFrame, order) -> Data
     rows = conform(plan.clean_rows(require_conform=True), d.base, d.names.key, d.names.date)
     rows = rows.join(F.broadcast(files.select("path", "seq")), "path").where(~F.col(d.names.weight).eqNullSafe(0))
     combined = persist(combine_batches(rows, d.base, order, d.names.key), ctx.sub("combined"))
-    new_ledger, _ = merge(_stored_ledger(ctx), combined, d.base, combined.count(), d.names.key)
+    new_ledger, _ = merge(_stored_ledger(ctx), combined, d.base, d.names.key)
     return new_ledger
 

@@ -1,9 +1,10 @@
 """The archive log: processed files moved into their tenant's history folder.
 
 The landing store is read as a listing table, so a move is recorded as a row
-(tenant, source, target) in a log below the run's folder. Later passes of the
-same run list the landing store through the log: a moved file appears under
-its history path, so it is no longer pending.
+(tenant, source, target, modificationTime) in a log. Later passes list the
+landing store through the log: a moved file appears under its history path, so
+it is no longer pending. A file delivered later under the same name has another
+modification time and is pending again.
 """
 
 from __future__ import annotations
@@ -16,12 +17,9 @@ def apply_moves(landing_files: DataFrame, moves: DataFrame | None) -> DataFrame:
     """The listing after moves: a moved object appears at its target path, replacing what was there."""
     if moves is None:
         return landing_files
-    # One row per file a run archived: bounded by the files the run processed.
-    m = F.broadcast(moves.select(F.col("source").alias("path"), F.col("target").alias("_target")))
-    moved = landing_files.join(m, "path", "left").select(
-        F.coalesce("_target", "path").alias("path"),
-        *[c for c in landing_files.columns if c != "path"],
-        F.col("_target").isNotNull().alias("_moved"))
-    targets = m.select(F.col("_target").alias("path"))
-    stay = moved.where(~F.col("_moved")).join(targets, "path", "left_anti")
-    return stay.unionByName(moved.where(F.col("_moved"))).select(*landing_files.columns)
+    m = moves.select(F.col("source").alias("path"), "modificationTime", F.col("target").alias("_target"))
+    listed = landing_files.join(m, ["path", "modificationTime"], "left")
+    moved = listed.where(F.col("_target").isNotNull()).withColumn("path", F.col("_target"))
+    targets = moved.select("path").distinct()
+    stay = listed.where(F.col("_target").isNull()).join(targets, "path", "left_anti")
+    return stay.select(*landing_files.columns).unionByName(moved.select(*landing_files.columns))

@@ -63,14 +63,14 @@ class LedgerSnapshot:
             out = self._read(self.parts[0]).limit(0)
         return out
 
-    def merge(self, combined: DataFrame, base: list[BaseColumn], batch_rows: int, key: str,
+    def merge(self, combined: DataFrame, base: list[BaseColumn], key: str,
               folder: str) -> tuple["LedgerSnapshot", DataFrame]:
         """Merge a combined batch; only the touched tenants are read and rewritten."""
         touched = sorted(r[0] for r in combined.select("tenant").distinct().collect())
         if not touched:
             empty = self.spark.createDataFrame([], "tenant string, TapahtumaId string, inserted boolean, Id bigint")
             return self, empty
-        new_rows, assigned = merge(self.df(touched), combined, base, batch_rows, key)
+        new_rows, assigned = merge(self.df(touched), combined, base, key)
         new_rows.write.mode("errorifexists").partitionBy("tenant").parquet(f"{folder}/data")
         parts = []
         for p in self.parts:
@@ -81,11 +81,16 @@ class LedgerSnapshot:
                 if rest:
                     parts.append(Part(p.location, rest, p.exclude))
         parts.append(Part(f"{folder}/data", tuple(touched)))
+        after = LedgerSnapshot(self.spark, parts, self.columns)
+        after.save(folder)
+        return after, assigned
+
+    def save(self, folder: str) -> None:
+        """Write the manifest, which ``load`` finds the parts by."""
         manifest = [(p.location, list(p.include) if p.include is not None else None, list(p.exclude))
-                    for p in parts]
+                    for p in self.parts]
         self.spark.createDataFrame(manifest, "location string, include array<string>, exclude array<string>") \
             .coalesce(1).write.mode("errorifexists").parquet(f"{folder}/manifest")
-        return LedgerSnapshot(self.spark, parts, self.columns), assigned
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, columns: list[str]) -> "LedgerSnapshot":
