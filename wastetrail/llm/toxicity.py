@@ -84,23 +84,20 @@ def fit(texts: list[str | None], labels: list[int], smoothing: float = 10.0, lea
     if len(y) < 8 or y.min() == y.max():
         share = float(np.clip((y.sum() + 0.1) / (len(y) + 1), 0.01, 0.99))
         return Model(np.zeros(1 << BITS), 0.0, float(np.log(share / (1 - share))))
-    buckets = [ngram_buckets(t) for t in texts]
     aside = np.arange(len(y)) % 4 == 3
     train = np.flatnonzero(~aside)
     toxic, clean, width = max(1.0, y[train].sum()), max(1.0, (1 - y[train]).sum()), 1 << BITS
     count = np.zeros((2, width))
     for i in train:
-        count[int(y[i]), buckets[i]] += 1
+        count[int(y[i]), ngram_buckets(texts[i])] += 1
     share = toxic / (toxic + clean)
     count[0] += smoothing * (1 - share)
     count[1] += smoothing * share
     ratio = np.log(count[1] / toxic) - np.log(count[0] / clean)
     ratio[np.abs(ratio) < least_surety * np.sqrt(1 / count[0] + 1 / count[1])] = 0
     telling = np.flatnonzero(ratio)
-    place = np.full(width, -1)
-    place[telling] = np.arange(len(telling))
-    held = [place[b] for b in (buckets[i] for i in train)]
-    held = [np.append(p[p >= 0], len(telling)) for p in held]
+    buckets = [ngram_buckets(t, ratio != 0) for t in texts]  # cheaper to find again than to hold them all
+    held = [np.append(np.searchsorted(telling, buckets[i]), len(telling)) for i in train]
     values = np.append(ratio[telling], 1.0)
     columns = np.concatenate(held)
     starts = np.concatenate([[0], np.cumsum([len(p) for p in held])[:-1]])
