@@ -46,6 +46,18 @@ def test_packing_round_trip(spark):
     assert len(sequences) <= 1.05 * sum(covered.values()) / 4096 + 1
 
 
+def test_words_get_the_ids_of_the_tokenizer():
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyzETAOIN''0123.,-!?éèüößÄÑ×÷ÿÀ&#<>/İσΣ中\u0301\x01"  # made up for this test
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(5000)]
+    words += ["<|endoftext|>", "</w>", "they're", "x" * 5000, "'s", "''s", "é" * 300]
+    encoder, tokenizer = packing.WordIds(packing.tokenizer_file()), Tokenizer.from_str(packing.tokenizer_file())
+    tokenizer.encode_special_tokens = True
+    for text in [*words, " ".join(words)]:
+        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == tokenizer.encode(
+            text, add_special_tokens=False).ids
+
+
 def test_first_fit_decreasing_matches_plain_search():
     rng = np.random.default_rng(2)
     sizes = rng.integers(0, 100, 200)

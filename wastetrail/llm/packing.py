@@ -11,13 +11,16 @@ Only piece lengths and checksums move between tasks, never texts or ids.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
@@ -27,34 +30,66 @@ from wastetrail.sources.tables import read_table
 GROUP = 2048
 #: Words whose ids a task keeps at hand.
 KEPT_WORDS = 400_000
+#: Short words of printable ASCII and the letters that western European languages add to it.
+PLAIN = re.compile(r"[!-~\u00c0-\u00ff]{1,200}")
+#: Where the tokenizer cuts such words, once in lower case, before it merges characters.
+PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u00ff]+")
+WORD_END = "</w>"
+
+
+def merge_ranks(tokenizer: str) -> dict[bytes, int]:
+    """The bytes of each token of a tokenizer file, with a line break for the end of a word, and its id."""
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that the file writes as their own character
+    others = [b for b in range(256) if b not in own]
+    byte = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(byte[c] for c in token.removesuffix(WORD_END)) + b"\n" * token.endswith(WORD_END): i
+            for token, i in json.loads(tokenizer)["model"]["vocab"].items()}
 
 
 class WordIds:
     """Token ids of texts as little-endian 32-bit numbers, looked up word by word.
 
-    For tokenizers that ignore letter case and never join across white space.
+    For tokenizers that ignore letter case, cut words at ``PIECES`` and number tokens in the order of
+    their merges. Plain words that are new to a task get their ids from a faster encoder with the same
+    merges; all others go to the tokenizer itself.
     """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        ranks = merge_ranks(tokenizer)
+        self.merges = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+        self.ends = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends[[i for token, i in ranks.items() if token.endswith(b"\n")]] = True
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes | None) -> bytes:
         words = (text or b"").lower().split()
         ids = list(map(self.known.get, words))
         if None in ids:
-            new = list({w for w, i in zip(words, ids) if i is None})
+            new = {w for w, i in zip(words, ids) if i is None}
             if len(self.known) + len(new) > KEPT_WORDS:
                 self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode(errors="replace") for w in new],
-                                                     add_special_tokens=False)
-            self.known.update(zip(new, (array("I", e.ids).tobytes() for e in found)))
+                new = set(words)
+            self._learn(new)
             ids = map(self.known.get, words)
         return b"".join(ids)
 
+    def _learn(self, new: set[bytes]) -> None:
+        texts = {w: w.decode(errors="replace") for w in new}
+        plain = [w for w, t in texts.items() if PLAIN.fullmatch(t)]
+        if plain:
+            pieces = [PIECES.findall(texts.pop(w).lower()) for w in plain]
+            ids = np.array(self.merges.encode_ordinary("".join("\n".join(p) + "\n" for p in pieces)), "<u4")
+            ends = 4 * (np.flatnonzero(self.ends[ids]) + 1)[np.cumsum([len(p) for p in pieces]) - 1]
+            data, start = ids.tobytes(), 0
+            for word, end in zip(plain, ends.tolist()):
+                self.known[word] = data[start:end]
+                start = end
+        found = self.tokenizer.encode_batch_fast(list(texts.values()), add_special_tokens=False)
+        self.known.update(zip(texts, (array("I", e.ids).tobytes() for e in found)))
+
 
 def first_fit_decreasing(sizes: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
     """For each size the number of its bin and its offset there; larger sizes choose first."""
