@@ -162,13 +162,59 @@ def test_url_rules_and_odd_urls(spark):
     assert {r.verdict for r in got.values()} == {"allow", "block"}
 
 
-def test_url_models_tell_kinds_apart():
+def test_url_models_tell_kinds_apart(spark):
     rng = random.Random(8)
     make = lambda words: "/".join(rng.choice(words) for _ in range(4))
     good, bad = ["news", "science", "garden", "history"], ["casino", "win-cash", "bets", "free-spin"]
-    judge = url_filter.UrlJudge([make(good) for _ in range(200)], [make(bad) for _ in range(200)])
-    assert sum(judge.margin(make(good)) >= 0 for _ in range(100)) > 95
-    assert sum(judge.margin(make(bad)) < 0 for _ in range(100)) > 95
+    rows = [(make(words), kind) for words, kind in ((good, "allow"), (bad, "block")) for _ in range(200)]
+    new = [[make(words) for _ in range(100)] for words in (good, bad)]
+    rows += [(text, None) for texts in new for text in texts]
+    margin = dict(url_filter.text_margins(spark.createDataFrame(rows, "text string, ruled string")).collect())
+    assert sum(margin[text] >= 0 for text in new[0]) > 95
+    assert sum(margin[text] < 0 for text in new[1]) > 95
+
+
+def test_odds_of_characters_match_plain_counting(spark):
+    order = url_filter.ORDER
+    texts = {"allow": ["a/news/0", "a/news/00", "é\U0001f600/x", ""], "block": ["b/bets", "a/bets/0", "b/\n"]}
+
+    def log_chance(text, known):
+        frame = lambda t: "\x02" * order + t + "\x03"
+        places = [(t, i) for t in map(frame, known) for i in range(order, len(t))]
+        total = 0.0
+        for i in range(order, len(frame(text))):
+            chance = 1 / 65536
+            for n in range(order + 1):
+                context = frame(text)[i - n:i]
+                after = [t[j] for t, j in places if t[j - n:j] == context]
+                if after:
+                    chance = (after.count(frame(text)[i]) + len(set(after)) * chance) / (len(after) + len(set(after)))
+            total += np.log(chance)
+        return total
+
+    runs = url_filter.character_runs(spark.createDataFrame(
+        [(t, int(k == "allow"), int(k == "block")) for k in texts for t in texts[k]] + [("c/news/bets", 0, 0)],
+        "text string, allow int, block int"))
+    odds = dict(url_filter.run_odds(runs).collect())
+    found = {}
+    for r in runs.collect():
+        found[r.text] = found.get(r.text, 0) + odds[r.run] / url_filter.PARTS
+    assert found == pytest.approx({t: log_chance(t, texts["allow"]) - log_chance(t, texts["block"]) for t in found})
+
+
+def test_every_ruled_address_teaches_the_url_models(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8))
+    known = [(word(), word()) for _ in range(50)]  # each is in three of some 20,000 addresses
+    urls = [f"http://{site}/{word()}" for site in ("a.org", "b.com/de") for _ in range(20_000)]
+    urls += [f"http://{site}/{w}/{i}{word()}" for pair in known for site, w in zip(("a.org", "b.com/de"), pair)
+             for i in range(3)]
+    urls += [f"http://c.net/{w}" for pair in known for w in pair]
+    margins = lambda urls: {(r.host + r.path): r.margin for r in url_filter.judge_urls(spark.createDataFrame(
+        list(enumerate(urls)), "page_id long, url string")).where("rule is null").collect()}
+    got = margins(urls)
+    assert sum(got[f"c.net/{good}"] > got[f"c.net/{bad}"] for good, bad in known) > 45
+    assert margins(urls + [f"{urls[0]}?{i}" for i in range(9000)]) == got  # one address, however many pages have it
 
 
 def labelled(spark, data_dir, label):

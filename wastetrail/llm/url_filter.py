@@ -6,24 +6,29 @@ the address is of either kind. The models have variable order: the chance of a
 character after its last few mixes in the chances after ever shorter contexts,
 by how often each was seen. The logarithm of the odds, divided by the length,
 is compared with a threshold calibrated on addresses the models never saw.
+
+The models are tables that Spark counts and joins, so they learn from every
+address that a rule fits and may outgrow one machine's memory.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from wastetrail.plans.workspace import new_folder, persist
 from wastetrail.sources.tables import read_table
 
 #: Characters of context at most.
 ORDER = 5
-#: Web addresses that the query fits both models and their threshold with, of each kind at most.
-MAX_URLS = 4000
+#: One in so many texts of addresses with a rule calibrates the threshold; the others teach the models.
+HELD_OUT = 5
+#: The threshold is a multiple of one part in so many.
+STEPS = 1000
+#: Log-odds are added up as multiples of one part in so many, so that their order does not matter.
+PARTS = 1 << 30
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"),
          ("com/de/", "block"))
 
@@ -52,88 +57,94 @@ def fitting_rule(rules: Sequence[tuple[str, str]], host: Column, path: Column) -
     return fits
 
 
-class MarkovModel:
-    """Character counts after contexts of every length up to ``ORDER``."""
-
-    def __init__(self, texts: list[str]):
-        self.seen: Counter[str] = Counter()
-        self.after: Counter[str] = Counter()  # characters seen after a context, and how many different ones
-        self.kinds: Counter[str] = Counter()
-        for text in map(self.framed, texts):
-            for n in range(1, ORDER + 2):
-                self.seen.update(text[i:i + n] for i in range(ORDER + 1 - n, len(text) - n + 1))
-        for gram, count in self.seen.items():
-            self.after[gram[:-1]] += count
-            self.kinds[gram[:-1]] += 1
-
-    @staticmethod
-    def framed(text: str) -> str:
-        return "\x02" * ORDER + text + "\x03"
-
-    def log_chance(self, text: str) -> float:
-        """The logarithm of the text's probability; unseen characters have a small one (Witten-Bell smoothing)."""
-        text, total = self.framed(text), 0.0
-        for i in range(ORDER, len(text)):
-            chance = 1 / 65536
-            for start in range(i, i - ORDER - 1, -1):
-                context = text[start:i]
-                if not (count := self.after.get(context)):
-                    break
-                kinds = self.kinds[context]
-                chance = (self.seen.get(text[start:i + 1], 0) + kinds * chance) / (count + kinds)
-            total += np.log(chance)
-        return total
-
-
-class UrlJudge:
-    """Log-odds per character that an address is of the accepted kind, less the calibrated threshold."""
-
-    def __init__(self, accepted: list[str], rejected: list[str]):
-        parts = [[re.sub(r"\d", "0", u) for u in urls] for urls in (accepted, rejected)]
-        self.models = [MarkovModel(urls[::2]) for urls in parts]
-        self.threshold = 0.0
-        good, bad = (np.sort([self.margin(u) for u in urls[1::2]]) for urls in parts)
-        if len(good) and len(bad):
-            at = np.sort(np.concatenate([good, bad]))
-            right = ((1 - np.searchsorted(good, at) / len(good)) + np.searchsorted(bad, at) / len(bad))
-            best = np.flatnonzero(right == right.max())
-            self.threshold = float(at[best[len(best) // 2]])
-
-    def margin(self, url: str) -> float:
-        url = re.sub(r"\d", "0", url)  # which digits a number has says nothing
-        accepted, rejected = (m.log_chance(url) for m in self.models)
-        return (accepted - rejected) / (len(url) + 1) - self.threshold
-
-
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, max_urls: int = MAX_URLS) -> DataFrame:
+def character_runs(texts: DataFrame) -> DataFrame:
+    """One row per character of ``text``, and one for its end: ``run`` is the character and the ``ORDER`` before it."""
+    framed = F.concat(F.lit("\x02" * ORDER), "text", F.lit("\x03"))
+    every = F.regexp_extract_all(framed, F.lit(f"(?s)(?=(.{{{ORDER + 1}}}))."), F.lit(1))
+    return texts.withColumn("run", F.explode(every))
+
+
+def run_odds(runs: DataFrame) -> DataFrame:
+    """The log-odds, in ``PARTS``, of each run's last character after the others: run, odds.
+
+    ``runs`` has the columns run, allow and block, the last two with how often each kind of address
+    holds the run. Characters that a kind never has get a small chance (Witten-Bell smoothing).
+    """
+    ends = F.explode(F.array(*(F.right("run", F.lit(n)) for n in range(1, ORDER + 2))))
+    seen = (runs.groupBy("run").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
+            .select(ends.alias("run"), "allow", "block")
+            .groupBy("run").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")))
+    # As many rows as there are different characters, at most, share a context.
+    context = Window.partitionBy(F.expr("left(run, length(run) - 1)"))
+    seen = persist(seen.select("run", F.length("run").alias("size"), *(
+        F.struct(F.col(kind).alias("seen"), F.sum(kind).over(context).alias("all"),
+                 F.count(F.when(F.col(kind) > 0, 1)).over(context).alias("kinds")).alias(kind)
+        for kind in ("allow", "block"))), new_folder(runs.sparkSession, "urls"))
+
+    def chance(kind: str, shorter: Column) -> Column:
+        n = F.col(kind)
+        return F.when(n["all"] > 0, (n["seen"] + n["kinds"] * shorter) / (n["all"] + n["kinds"])).otherwise(shorter)
+
+    least = F.lit(1 / 65536)
+    chances = seen.where("size = 1").select("run", chance("allow", least).alias("p"), chance("block", least).alias("q"))
+    for size in range(2, ORDER + 2):
+        chances = (seen.where(F.col("size") == size).withColumn("end", F.right("run", F.lit(size - 1)))
+                   .join(chances.withColumnRenamed("run", "end"), "end")
+                   .select("run", chance("allow", F.col("p")).alias("p"), chance("block", F.col("q")).alias("q")))
+    return chances.select("run", F.round((F.log("p") - F.log("q")) * PARTS).cast("long").alias("odds"))
+
+
+def best_threshold(held_out: DataFrame) -> float:
+    """The margin that best parts held-out addresses: text margins with their numbers of either kind.
+
+    Both kinds weigh the same. Zero if one of them is missing.
+    """
+    bins = sorted(held_out.groupBy(F.floor(F.col("margin") * STEPS).alias("step"))
+                  .agg(F.sum("allow"), F.sum("block")).collect())
+    if not bins:
+        return 0.0
+    steps, good, bad = np.array(bins, float).T
+    if not good.sum() or not bad.sum():
+        return 0.0
+    right = good[::-1].cumsum()[::-1] / good.sum() + (bad.cumsum() - bad) / bad.sum()
+    best = np.flatnonzero(right >= right.max() - 1e-12)
+    return float(steps[best[len(best) // 2]]) / STEPS
+
+
+def text_margins(addresses: DataFrame) -> DataFrame:
+    """The margin of every text in ``addresses`` (text, and ruled: allow, block or null): text, margin.
+
+    Each row with a verdict counts as an example. All examples with the same text either teach the
+    models or calibrate the threshold.
+    """
+    texts = addresses.groupBy("text").agg(*(F.count(F.when(F.col("ruled") == kind, 1)).alias(kind)
+                                            for kind in ("allow", "block")))
+    texts = persist(texts.withColumn("held_out", F.expr(f"pmod(xxhash64(text), {HELD_OUT}) = 0")),
+                    new_folder(addresses.sparkSession, "urls"))
+    learnt = texts.select("text", *(F.when(F.col("held_out"), 0).otherwise(F.col(kind)).alias(kind)
+                                    for kind in ("allow", "block")))
+    scores = (character_runs(texts.select("text")).join(run_odds(character_runs(learnt)), "run")
+              .groupBy("text").agg((F.sum("odds") / F.count(F.lit(1)) / PARTS).alias("margin")))
+    scores = persist(scores, new_folder(addresses.sparkSession, "urls"))
+    threshold = best_threshold(texts.where("held_out and allow + block > 0").join(scores, "text"))
+    return scores.withColumn("margin", F.col("margin") - threshold)
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """One row per page: page_id, host, path, rule (or null), verdict (allow or block), margin.
 
-    Addresses that rules allow or block teach the models what either kind looks like, ``max_urls`` of
-    each at most, chosen by hash. Null urls have an empty host and path. ``margin`` is the models'
+    All addresses that rules allow or block teach the models what either kind looks like, each once
+    however many pages have it. Null urls have an empty host and path. ``margin`` is the models'
     log-odds above the threshold, null where a rule decides.
     """
     verdicts = F.create_map(*(F.lit(x) for rule in rules for x in rule)) if rules else F.lit(None)
     parts = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     ruled = parts.withColumn("rule", fitting_rule(rules, F.col("host"), F.col("path")))
     ruled = ruled.withColumn("ruled", verdicts[F.col("rule")] if rules else F.lit(None).cast("string"))
-    address = F.concat("host", "path")
-    known = {v: [r[0] for r in ruled.where(F.col("ruled") == v).select(address.alias("u"))
-                 .orderBy(F.xxhash64("u"), "u").limit(max_urls).collect()] for v in ("allow", "block")}
-    judge = UrlJudge(known["allow"], known["block"])
-    tables = pages.sparkSession.sparkContext.broadcast(  # what max_urls addresses of each kind hold
-        [(dict(m.seen), dict(m.after), dict(m.kinds)) for m in judge.models])
-    threshold = judge.threshold
-
-    @F.pandas_udf("double")
-    def margins(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        judge = UrlJudge([], [])
-        judge.threshold = threshold
-        for model, counts in zip(judge.models, tables.value):
-            model.seen, model.after, model.kinds = counts
-        for batch in batches:
-            yield batch.map(lambda u: None if u is None else judge.margin(u)).astype(float)
-
-    return (ruled.withColumn("margin", margins(F.when(F.col("rule").isNull(), address)))
+    # Which digits a number has says nothing.
+    ruled = ruled.withColumn("text", F.regexp_replace(F.concat("host", "path"), r"\p{Nd}", "0"))
+    margins = text_margins(ruled.select("host", "path", "text", "ruled").distinct())
+    return (ruled.join(margins, "text")
             .withColumn("margin", F.when(F.col("rule").isNull(), F.col("margin")))
             .select("page_id", "host", "path", "rule",
                     F.coalesce("ruled", F.when(F.col("margin") >= 0, "allow").otherwise("block")).alias("verdict"),
