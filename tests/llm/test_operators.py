@@ -151,6 +151,16 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<article>", "</article>"), ("<main><div>", "</div></main>"), ("<div id='main-content'>", "</div>"),
+    ("<main><article>", "</article><p>beside</p></main>")])
+def test_all_sections_of_an_article_count(start, end):
+    long, short = ["<p>" + c * 400 for c in "abcde"], ["<p>" + c * 250 for c in "fghi"]
+    page = (f"<nav><a href=/>Home</a></nav><div><a href=/>More</a></div>{start}<h1>Title</h1><section>{''.join(long)}"
+            f"</section><section><h2>Part</h2>{''.join(short)}</section>{end}<p>below</p>")
+    assert html_text.main_text(page).split() == ["Title", *(p[3:] for p in long), "Part", *(p[3:] for p in short)]
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = ["http://www.EXAMPLE.org/es/1?x#y", "https://example.org/en/12", "https://example.org/en/2", None, "no url",
             "http://a.com/fr/", "http://b.com/de/x", "http://c.net", "x://com/fr/a://b", "http://notorg/", "http://org"]

@@ -2,8 +2,9 @@
 
 Each element's density is its characters per tag, lowered where much of the
 text is links. The element whose children's densities have the largest sum
-holds the article. The lowest density on the way from it up to the body is the
-threshold for other parts of the page to count as text, too.
+lies in the article, or is it. All of the article counts, however short its
+parts are. The lowest density on the way from that element up to the body is
+the threshold for other parts of the page to count as text, too.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ ASIDE_WORDS = re.compile(
     r"alert|popup|modal|newsletter|subscribe|nav(?:igation|bar)?|menu|breadcrumbs?|sidebar|aside|widgets?|masthead|"
     r"footer|comments?|replies|disqus|discussion|related|recommended|share|sharing|social|pagination|pager|toolbar|"
     r"contentinfo|complementary)(?:$|[\s_-])", re.I)
+#: Words in class names, ids and roles of elements that hold a whole article.
+ARTICLE_WORDS = re.compile(r"(?:^|[\s_-])(?:main|content|article|post|entry|story)(?:$|[\s_-])", re.I)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -49,6 +52,7 @@ class Node:
     name: str
     parent: "Node | None" = None
     aside: bool = False
+    words: str = ""  # class names, id and role
     parts: list = field(default_factory=list)  # text and child nodes in page order
     chars: int = 0
     link_chars: int = 0
@@ -58,14 +62,13 @@ class Node:
     density_sum: float = 0.0
 
 
-def _is_aside(name: str, attributes: str, parent: Node) -> bool:
+def _is_aside(name: str, words: str, parent: Node) -> bool:
     if name in ASIDE:
         return True
     if name == "header":  # a page's, not an article's own
         while parent and parent.name not in ("article", "main"):
             parent = parent.parent
         return parent is None
-    words = " ".join("".join(m) for m in NAMES.findall(attributes)) if attributes else ""
     return name not in ("html", "body", "article", "main") and bool(words and ASIDE_WORDS.search(words))
 
 
@@ -120,7 +123,8 @@ def parse(page: str) -> Node:
                         not (above.name in ENDED_BY and name in ENDED_BY[above.name]):
                     above = above.parent
                 above = above.parent if above.name in ENDED_BY and name in ENDED_BY[above.name] else node
-            new = Node(name, above, above.aside or _is_aside(name, attributes, above))
+            words = " ".join("".join(m) for m in NAMES.findall(attributes)) if attributes else ""
+            new = Node(name, above, above.aside or _is_aside(name, words, above), words)
             above.parts.append(new)
             node, open_links = new, 0
     add(page[at:])
@@ -137,6 +141,17 @@ def _in_order(root: Node) -> list[Node]:
     return found
 
 
+def _article_around(node: Node) -> Node:
+    """The whole article that the node is in or is: the outermost article element, else main, else one named so."""
+    way = [node]
+    while way[-1].parent:
+        way.append(way[-1].parent)
+    for holds in (lambda n: n.name == "article", lambda n: n.name == "main", lambda n: ARTICLE_WORDS.search(n.words)):
+        if found := [n for n in way if holds(n)]:
+            return found[-1]
+    return node
+
+
 def main_text(page: str | None) -> str:
     """The article's text, blocks joined by one space; empty if the page has none."""
     root = parse(page or "")
@@ -163,7 +178,7 @@ def main_text(page: str | None) -> str:
     threshold, above = best.density, best
     while above := above.parent:
         threshold = min(threshold, above.density)
-    taken = {id(best)}
+    taken = {id(_article_around(best))}
     for node in nodes:  # parts beside the article that are as dense as the way to it
         if node.density >= threshold and node.chars and not any(isinstance(p, Node) for p in node.parts):
             taken.add(id(node))
