@@ -161,6 +161,18 @@ def test_all_sections_of_an_article_count(start, end):
     assert html_text.main_text(page).split() == ["Title", *(p[3:] for p in long), "Part", *(p[3:] for p in short)]
 
 
+def test_ids_made_from_headings_keep_their_text():
+    text = lambda word: f"<p>{word * 300}</p>"
+    page = (f"<article><h1 id=share>Title</h1>{text('a')}<h2 id='social-policy'>Policy</h2>{text('b')}"
+            f"<section id='discussion'><h2>Discussion</h2>{text('c')}<section id=related><a href=/>Other page</a>"
+            f"</section></section><div class='section' id='menu'>{text('d')}</div>"
+            f"<section id='comments' class='comments'>{text('e')}</section></article>"
+            f"<section id='comments'>{text('f')}</section>")
+    assert html_text.main_text(page).split() == [
+        "Title", "a" * 300, "Policy", "b" * 300, "Discussion", "c" * 300, "d" * 300]
+    assert html_text.main_text(f"<article><section id=alert>{text('a')}</section></article>") == "a" * 300
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = ["http://www.EXAMPLE.org/es/1?x#y", "https://example.org/en/12", "https://example.org/en/2", None, "no url",
             "http://a.com/fr/", "http://b.com/de/x", "http://c.net", "x://com/fr/a://b", "http://notorg/", "http://org"]

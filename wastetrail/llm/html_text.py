@@ -42,7 +42,9 @@ ASIDE_WORDS = re.compile(
     r"contentinfo|complementary)(?:$|[\s_-])", re.I)
 #: Words in class names, ids and roles of elements that hold a whole article.
 ARTICLE_WORDS = re.compile(r"(?:^|[\s_-])(?:main|content|article|post|entry|story)(?:$|[\s_-])", re.I)
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Elements whose ids are often made from an article's headings.
+TITLED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
+NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 @dataclass
@@ -53,6 +55,8 @@ class Node:
     parent: "Node | None" = None
     aside: bool = False
     words: str = ""  # class names, id and role
+    unsure: bool = False  # only an id that may be made from a heading speaks against it
+    apart: bool = False  # it is unsure, or an element around it is
     parts: list = field(default_factory=list)  # text and child nodes in page order
     chars: int = 0
     link_chars: int = 0
@@ -123,8 +127,11 @@ def parse(page: str) -> Node:
                         not (above.name in ENDED_BY and name in ENDED_BY[above.name]):
                     above = above.parent
                 above = above.parent if above.name in ENDED_BY and name in ENDED_BY[above.name] else node
-            words = " ".join("".join(m) for m in NAMES.findall(attributes)) if attributes else ""
-            new = Node(name, above, above.aside or _is_aside(name, words, above), words)
+            names = [(kind.lower(), "".join(m)) for kind, *m in NAMES.findall(attributes)] if attributes else []
+            words, others = " ".join(m for _, m in names), " ".join(m for kind, m in names if kind != "id")
+            aside = _is_aside(name, words, above)
+            unsure = aside and (name in TITLED or "section" in others.split()) and not _is_aside(name, others, above)
+            new = Node(name, above, above.aside or aside and not unsure, words, unsure, above.apart or unsure)
             above.parts.append(new)
             node, open_links = new, 0
     add(page[at:])
@@ -157,8 +164,9 @@ def main_text(page: str | None) -> str:
     root = parse(page or "")
     nodes = _in_order(root)
     own = {id(n): (n.chars, n.link_chars) for n in nodes}
+    adds = lambda n: n.parent and (n.parent.apart or not n.apart)  # what is unsure doesn't help to find the article
     for node in reversed(nodes):
-        if node.parent:
+        if adds(node):
             for count in ("chars", "link_chars", "tags", "link_tags"):
                 setattr(node.parent, count, getattr(node.parent, count) + getattr(node, count))
     share = root.link_chars / max(1, root.chars)
@@ -172,8 +180,10 @@ def main_text(page: str | None) -> str:
     for node in nodes:
         node.density = density(node.chars, node.link_chars, node.tags, node.link_tags)
         node.density_sum += density(*own[id(node)], 1, 0)  # text of its own counts as a child
-        if node.parent:
+        if adds(node):
             node.parent.density_sum += node.density
+    if root.chars:
+        nodes = [n for n in nodes if not n.apart]
     best = max(nodes, key=lambda n: n.density_sum)
     threshold, above = best.density, best
     while above := above.parent:
@@ -189,6 +199,8 @@ def main_text(page: str | None) -> str:
             words.append(part)
         elif not part.aside:
             inside = inside or id(part) in taken
+            if part.unsure and (not inside or part.link_chars * 2 > part.chars):
+                continue
             waiting.append((" ", True))
             waiting += [(p, inside) for p in reversed(part.parts) if inside or isinstance(p, Node)]
             waiting.append((" ", True))
