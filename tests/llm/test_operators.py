@@ -138,6 +138,16 @@ def test_archives_round_trip(spark, scratch):
     assert sum(c.record_id == 6 for c in chunks) == 3
 
 
+def test_records_that_share_an_id_keep_their_payloads(spark, scratch):
+    rows = [(1, "x", b"a" * 2000), (1, "y", b"b" * 2000), (1, "z", b"c" * 3000), (9, "x", b"a" * 2000)]
+    records = spark.createDataFrame([(i, u, bytearray(p)) for i, u, p in rows],
+                                    "record_id long, url string, payload binary")
+    folder = f"file://{scratch}/warc"
+    got = warc.read_archives(warc.write_archives(records, folder), folder).collect()
+    assert sorted((r.record_id, bytes(r.chunk or b""), r.refers_to) for r in got) == [
+        (1, b"", 9), (1, b"b" * 2000, None), (1, b"c" * 3000, None), (9, b"a" * 2000, None)]
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("only words", "only words"),
     ("<nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>one <b>tw</b>o<p>three<br>four</article>"

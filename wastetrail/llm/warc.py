@@ -54,9 +54,13 @@ def with_revisits(records: DataFrame) -> DataFrame:
     stored = (marks.groupBy("digest", "size").agg(F.max("record_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
               .where("n > 1"))
     revisits = (marks.join(stored, ["digest", "size"]).where("record_id != refers_to")
-                .select("record_id", "refers_to").distinct())
-    return (records.join(revisits, "record_id", "left")
-            .withColumns({"payload_bytes": F.length("payload").cast("long"), "payload_sha1": F.sha1("payload")}))
+                .groupBy("record_id", "size")
+                .agg(F.map_from_entries(F.collect_set(F.struct("digest", "refers_to"))).alias("others")))
+    # Records may share an id; the digest, which takes time, is only worked out again where it can matter.
+    refers_to = F.when(F.col("others").isNotNull(), F.try_element_at("others", F.sha2("payload", 256)))
+    return (records.withColumn("size", F.length("payload")).join(revisits, ["record_id", "size"], "left")
+            .withColumns({"refers_to": refers_to, "payload_bytes": F.col("size").cast("long"),
+                          "payload_sha1": F.sha1("payload")}).drop("size", "others"))
 
 
 def _header(record_id: int, url: str | None, size: int, sha1: str, refers_to: int | None, date: str) -> bytes:
