@@ -68,6 +68,12 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: r.component_id for r in got} == component
 
 
+def test_texts_that_share_an_id_are_dropped_apart(spark):
+    rows = [(1, "one two three four"), (5, "One two three  four"), (5, "quite another text than that"), (7, "a b c d e")]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left)) == [rows[0], rows[2], rows[3]]
+
+
 def test_links_within_the_radius_are_all_found(spark):
     rng = random.Random(5)
     values = {rng.getrandbits(64) for _ in range(60)}

@@ -136,10 +136,15 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, radius: int = 2
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, radius: int = 2) -> DataFrame:
     """The documents with one of each component left, all columns unchanged; rows without an id stay."""
-    found = near_duplicates(docs, words_per_shingle, radius)
-    dropped = persist(found.where("doc_id != component_id").select("doc_id"),
-                      new_folder(docs.sparkSession, "simhash"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    found = persist(near_duplicates(docs, words_per_shingle, radius), new_folder(docs.sparkSession, "simhash"))
+    dropped = found.where("doc_id != component_id").select("doc_id", "fingerprint")
+    kept = found.where("doc_id = component_id").select("doc_id")
+    if dropped.join(kept, "doc_id", "left_semi").isEmpty():
+        return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    # Texts that stay and texts that go share an id, so only the fingerprints tell them apart.
+    marked = docs.withColumn("_fingerprint", fingerprint(F.col("text"), words_per_shingle))
+    return (marked.join(dropped.withColumnRenamed("fingerprint", "_fingerprint"), ["doc_id", "_fingerprint"], "left_anti")
+            .select(docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
