@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from wastetrail.llm.digests import EMPTY_SHA256, joined_digests
 from wastetrail.llm.shares import SHARES, per_share, share_of, shares_seen
-from wastetrail.llm.turns import in_order, turn_digest
+from wastetrail.llm.turns import in_order
 from wastetrail.plans.workspace import new_folder, persist
 
 #: Turns of a block, within which prefixes are named directly.
@@ -75,7 +75,7 @@ def _named_prefixes(turns: DataFrame, conversations: DataFrame, weight: Column)
     rows = in_order(turns.select("conv_id", "turn", "role", "text", weight.cast("long").alias("weight")))
     blocks = persist(
         rows.select("conv_id", F.floor((F.col("position") - 1) / BLOCK).alias("span"), F.struct(
-            "position", turn_digest(F.col("role"), F.col("text")).alias("digest"), "weight", "last").alias("turn"))
+            "position", "digest", "weight", "last").alias("turn"))
         .groupBy("conv_id", "span").agg(F.array_sort(F.collect_list("turn")).alias("turns")), f"{folder}/blocks")
     longest = blocks.agg(F.max(F.element_at("turns", -1)["position"])).first()[0] or 0
     # One position more than there are turns: a sequence that fills its last span ends where another would start.

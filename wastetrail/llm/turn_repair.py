@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from wastetrail.llm.digests import EMPTY_SHA256, joined_digests
 from wastetrail.llm.line_dedup import BLANKS
 from wastetrail.llm.shares import per_share, share_of, shares_seen
-from wastetrail.llm.turns import BLOCK, in_order, turn_digest
+from wastetrail.llm.turns import BLOCK, in_order
 from wastetrail.plans.workspace import new_folder, persist
 
 #: Costs of an edit; a truncated turn that stays costs CUT on top.
@@ -109,9 +109,8 @@ def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _first_fault(turns: DataFrame) -> DataFrame:
     """Add ``fault`` (blank, duplicate, truncated or null), ``initial`` and ``symbol`` to ordered turns."""
-    end = F.right(F.rtrim("text", F.lit(BLANKS)), F.lit(1))
-    return turns.withColumn("fault", F.when(end == "", "blank").when(F.col("repeat"), "duplicate")
-                            .when(~end.isin(".", "!", "?"), "truncated")).withColumn(
+    return turns.withColumn("fault", F.when(F.col("end") == "", "blank").when(F.col("repeat"), "duplicate")
+                            .when(~F.col("end").isin(".", "!", "?"), "truncated")).withColumn(
         "initial", F.when(F.left("role", F.lit(1)).isin("s", "u", "a"), F.left("role", F.lit(1))).otherwise("o")
     ).withColumn("symbol", F.when(F.col("fault").isin("blank", "duplicate"), "x")
                  .when(F.col("fault") == "truncated", F.upper("initial")).otherwise(F.col("initial")))
@@ -120,8 +119,7 @@ def _first_fault(turns: DataFrame) -> DataFrame:
 def _signatures(ordered: DataFrame) -> DataFrame:
     """Per conversation: faults counted, gaps, and roles and signature with one character a turn."""
     # The first of equal turns is found by grouping, as a conversation may repeat one turn very often.
-    turns = ordered.select("conv_id", "turn", "position", "role", "text",
-                           turn_digest(F.col("role"), F.col("text")).alias("digest"), share_of("position"))
+    turns = ordered.withColumn("share", share_of("position"))
     firsts = per_share(turns.groupBy("conv_id", "digest").agg(F.min("position").alias("first"), shares_seen()))
     marked = _first_fault(turns.join(firsts, ["conv_id", "digest", "share"])
                           .withColumn("repeat", F.col("position") > F.col("first")))
@@ -152,8 +150,12 @@ def repair_plans(turns: DataFrame) -> DataFrame:
     null if inserted, and the new role, null if kept). Of equally cheap audits the first in ASCII order is
     taken. See ``in_order`` for nulls and ties.
     """
-    found = _signatures(in_order(turns.select("conv_id", "turn", "role", "text"))).withColumn(
-        "share", share_of("conv_id"))
+    folder = new_folder(turns.sparkSession, "turn-repair")
+    end = F.right(F.rtrim(F.coalesce("text", F.lit("")), F.lit(BLANKS)), F.lit(1)).alias("end")
+    ordered = in_order(turns.select("conv_id", "turn", "role", "text", end)).select(
+        "conv_id", "turn", "position", "role", "digest", "end")
+    found = persist(_signatures(persist(ordered, f"{folder}/turns")).withColumn("share", share_of("conv_id")),
+                    f"{folder}/signatures")
     distinct = found.groupBy("signature").agg(shares_seen()).withColumn("reversed", F.reverse("signature"))
     solved = (distinct.select("reversed").repartitionByRange("reversed").sortWithinPartitions("reversed")
               .mapInPandas(solve, "signature string, cost long, audit string, "
