@@ -67,7 +67,7 @@ def event(key, **values):
     return row
 
 
-def csv_text(rows, header=SOURCES, leading="", newline="\n"):
+def csv_text(rows, header=SOURCES, leading="-", newline="\n"):
     """A delimited file: header, one throw-away record, then the rows (quoting fields that need it)."""
     def field(v):
         v = "" if v is None else str(v)

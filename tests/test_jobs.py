@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wastetrail.plans import backlog, daily
-from wastetrail.plans.daily import RunContext, TenantPass, _stored_snapshot
+from wastetrail.plans.daily import RunContext, TenantPass
 from wastetrail.sinks.archive import apply_moves
 from wastetrail.streaming.ingest import IncrementalIngest
 
@@ -104,7 +104,7 @@ def _content(df):
 
 def test_drain_equals_repeated_daily_passes(spark, deployment):
     ctx = RunContext(spark, deployment)
-    snapshot, moves = _stored_snapshot(ctx), None
+    snapshot, moves = ctx.stored_ledger(), None
     for _ in range(5):
         p = TenantPass(ctx, snapshot, moves).evaluate()
         snapshot, ledger = p.snapshot, p.ledger
@@ -147,13 +147,10 @@ def test_written_csv_reads_back_as_rendered(spark, deployment):
 
 
 def test_snapshot_rewrites_only_touched_tenants(spark, first_pass):
-    parts = first_pass.snapshot.parts
-    written = [p for p in parts if p.include is not None]
-    assert len(written) == 1 and set(written[0].include) == {"alpha", "beta", "delta"}
-    [stored_part] = [p for p in parts if p.include is None]
-    assert set(stored_part.exclude) == {"alpha", "beta", "delta"}
-    tenants = {r.tenant for r in spark.read.parquet(written[0].location).select("tenant").distinct().collect()}
-    assert tenants == {"alpha", "beta", "delta"}
+    after = first_pass.snapshot
+    assert after.moved == {s.tenant for s in after.slices} == {"alpha", "beta", "delta"}
+    for s in after.slices:
+        assert {r.tenant for r in spark.read.parquet(s.location).collect()} == {s.tenant}
 
 
 def test_pending_file_outcomes(spark, deployment):

@@ -33,7 +33,7 @@ def state(spark, tmp_path):
 
 
 def _ledger(spark):
-    rows = LastingState.configured(spark).ledger(["tenant", "Id", "TapahtumaId", "Paino"]).df().collect()
+    rows = LastingState.configured(spark).ledger().df().collect()
     return {(r.tenant, r.TapahtumaId): (r.Id, float(r.Paino)) for r in rows}
 
 
@@ -44,7 +44,7 @@ def test_daily_runs_build_on_each_other(spark, deployment, state):
     assert first[("007", "K1")] == (4, 2.0) and first[("007", "K2")] == (7, 3.0) and first[("12", "X")] == (1, 1.0)
     # A later run that failed between its ledger and its archive log.
     failed = LastingState.configured(spark)
-    failed.ledger(["tenant"]).save(f"{failed.folder}/{failed.number}/ledger")
+    failed.ledger().save(f"{failed.folder}/{failed.number}/ledger")
     assert _ledger(spark) == first
     assert taken()["007"] == ("success", "Rajapinta/007/old.csv")
     second = _ledger(spark)

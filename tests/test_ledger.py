@@ -33,7 +33,7 @@ def _ledger(spark):
 
 def _run(spark, ledger, batch, ordered):
     combined = combine_batches(batch, SPEC, F.col("ord") if ordered else None)
-    new, assigned = merge(ledger, combined, SPEC)
+    new, assigned = merge(ledger, combined)
     return {(r.tenant, r.TapahtumaId, r.Id): r for r in new.collect()}, assigned.collect(), new
 
 

@@ -5,15 +5,16 @@ import io
 
 from pyspark.sql import functions as F
 
+from wastetrail.plans import files
 from wastetrail.sources import delimited, landing
 
 from .deployment import SOURCES, csv_text, event, tenant, ts, write_deployment
 
 
 def python_records(content: bytes):
-    """Header and records as the csv module reads them; a blank line is one empty field."""
+    """Header and records as the csv module reads them, without lines of only blanks and tabs."""
     rows = list(csv.reader(io.StringIO(content.decode("latin-1"), newline=""), delimiter=";", quotechar='"'))
-    rows = [r if r else [""] for r in rows]
+    rows = [r for r in rows if r and (len(r) > 1 or r[0] == "" or r[0].strip(" \t"))]
     return (rows[0], rows[1:]) if rows else ([], [])
 
 
@@ -50,7 +51,7 @@ def test_odd_files(spark, scratch):
     quoted = csv_text([event("K1", PARDName1='Talo; "A"', TAPNimi="two\nlines"), event("K2")])
     crlf = csv_text([event("K3"), event("K4")], newline="\r\n")[:-2]
     bom = b"\xef\xbb\xbf" + csv_text([event("K5")]).encode("utf-8")
-    ragged = ";".join(SOURCES) + "\n\nK6;a;b\n" + "K7;" + ";".join(["x"] * 30) + "\n"
+    ragged = ";".join(SOURCES) + "\n-\nK6;a;b\n" + "K7;" + ";".join(["x"] * 30) + "\n"
     repeated = ";".join(SOURCES + ["TAPNimi"]) + "\n-\n" + ";".join(["v"] * 24 + ["second"]) + "\n\n"
     files = [("Rajapinta/t/quoted.csv", quoted.encode("latin-1")), ("Rajapinta/t/crlf.csv", crlf.encode("latin-1")),
              ("Rajapinta/t/bom.csv", bom), ("Rajapinta/t/ragged.csv", ragged.encode("latin-1")),
@@ -71,4 +72,19 @@ def test_odd_files(spark, scratch):
     assert "ï»¿TAPWeightGuid" in by_path["Rajapinta/t/bom.csv"][0][2]
     assert [n for _, n, _ in by_path["Rajapinta/t/ragged.csv"]] == [1, 3, 31]
     assert by_path["Rajapinta/t/repeated.csv"][1][2]["TAPNimi"] == "v"
-    assert [n for _, n, _ in by_path["Rajapinta/t/repeated.csv"]] == [1, 25, 1]
+    assert [n for _, n, _ in by_path["Rajapinta/t/repeated.csv"]] == [1, 25]
+
+
+def test_blank_lines_change_nothing(spark, scratch):
+    # Made-up file, once with blank lines before the header, after it, between events and at the end.
+    lines = csv_text([event("K1", TAPNimi="two\n\nlines"), event("K2", TAPNimi='""')]).split("\n")
+    blank = "\n".join(["", " \t", lines[0], "", *lines[1:5], "\t", *lines[5:], " ", "", ""])
+    folder = write_deployment(spark, scratch, [tenant("a", [100]), tenant("b", [100])],
+                              [("Rajapinta/a/f.csv", ts(1), "\n".join(lines).encode()),
+                               ("Rajapinta/b/f.csv", ts(1), blank.replace("\n", "\r\n").encode())])
+    for job in (files.read_delimited, files.clean_batch):
+        rows = {"a": [], "b": []}
+        for r in job(spark, folder).collect():
+            values = str({k: v for k, v in r.asDict().items() if k not in ("path", "tenant")})
+            rows[r.path.split("/")[1]].append(values.replace("\\r", ""))
+        assert sorted(rows["a"]) == sorted(rows["b"]) and len(rows["a"]) >= 2

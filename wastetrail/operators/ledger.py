@@ -88,16 +88,19 @@ def combine_batches(rows: DataFrame, base: list[BaseColumn], order: Column | Non
     return combined.select("tenant", key, *names, present.alias("present"))
 
 
-def merge(ledger: DataFrame, batch: DataFrame, base: list[BaseColumn], key: str = KEY,
-          id_buckets: int = ID_BUCKETS) -> tuple[DataFrame, DataFrame]:
+def merge(ledger: DataFrame, batch: DataFrame, key: str = KEY, id_buckets: int = ID_BUCKETS,
+          tops: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge a combined batch (``combine_batches``) into the ledger.
 
-    Returns ``(new_ledger, assigned)`` where ``assigned`` has one row per batch
+    The ledger's columns and types stay; those that the batch lacks keep their values. ``tops`` gives
+    each tenant's greatest Id (tenant, _top) if ``ledger`` holds only some of its rows. Returns ``(new_ledger, assigned)`` where ``assigned`` has one row per batch
     row and matching stored copy: tenant, key, inserted, Id.
     """
-    names = [b.name for b in ledger_columns(base, key)]
-    b = batch.select("tenant", key, *[F.col(n).alias(f"_b_{n}") for n in names],
-                     F.col("present").alias("_present"), F.lit(True).alias("_in_batch"))
+    names = [n for n in ledger.columns if n not in ("tenant", "Id", key)]
+    kinds = {n: ledger.schema[n].dataType for n in names}
+    b = batch.select("tenant", key, *[
+        (F.col(n) if n in batch.columns else F.lit(None)).cast(kinds[n]).alias(f"_b_{n}") for n in names],
+        F.col("present").alias("_present"), F.lit(True).alias("_in_batch"))
     stored = ledger.select("tenant", "Id", key, *names)
     joined = stored.join(b, ["tenant", key], "left")
     updated_cols = [
@@ -107,7 +110,8 @@ def merge(ledger: DataFrame, batch: DataFrame, base: list[BaseColumn], key: str
 
     stored_keys = stored.select("tenant", key).join(b.select("tenant", key), ["tenant", key], "left_semi")
     new_rows = b.join(stored_keys.distinct(), ["tenant", key], "left_anti")
-    with_ids = assign_new_ids(new_rows, ledger, key, id_buckets)
+    with_ids = assign_new_ids(
+        new_rows, ledger.groupBy("tenant").agg(F.max("Id").alias("_top")) if tops is None else tops, key, id_buckets)
     inserted = with_ids.select(
         "tenant", "Id", key,
         *[F.when(F.coalesce(F.array_contains("_present", n), F.lit(False)), F.col(f"_b_{n}")).alias(n)
@@ -120,8 +124,8 @@ def merge(ledger: DataFrame, batch: DataFrame, base: list[BaseColumn], key: str
     return new_ledger, assigned
 
 
-def assign_new_ids(new_rows: DataFrame, ledger: DataFrame, key: str = KEY, buckets: int = ID_BUCKETS) -> DataFrame:
-    """Distinct ids above each tenant's highest stored id (from 1 for a new tenant).
+def assign_new_ids(new_rows: DataFrame, tops: DataFrame, key: str = KEY, buckets: int = ID_BUCKETS) -> DataFrame:
+    """Distinct ids above each tenant's highest stored id in ``tops`` (from 1 for a new tenant).
 
     Rows are numbered within ``(tenant, hash bucket of key)`` ordered by key;
     bucket sizes are tiny per-tenant counts whose running sums give each
@@ -130,9 +134,8 @@ def assign_new_ids(new_rows: DataFrame, ledger: DataFrame, key: str = KEY, bucke
     """
     bucketed = new_rows.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     sizes = bucketed.groupBy("tenant", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    top = ledger.groupBy("tenant").agg(F.max("Id").alias("_top"))
     before = Window.partitionBy("tenant").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.join(top, "tenant", "left").select(
+    offsets = sizes.join(tops, "tenant", "left").select(
         "tenant", "_bucket",
         (F.coalesce("_top", F.lit(0)) + F.coalesce(F.sum("_n").over(before), F.lit(0))).alias("_base"))
     numbered = bucketed.join(offsets, ["tenant", "_bucket"]).withColumn(

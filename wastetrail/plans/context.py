@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from wastetrail.operators.batch import BatchPlan, FixedNames
+from wastetrail.plans.workspace import new_folder
 from wastetrail.sources import landing
 from wastetrail.sources.configs import BaseColumn, load_base_spec
 from wastetrail.sources.tables import Tables
@@ -49,3 +50,9 @@ class Deployment:
     @cached_property
     def pending_plan(self) -> BatchPlan:
         return self.plan_for(self.pending())
+
+    @cached_property
+    def checked_plan(self) -> BatchPlan:
+        """The pending files parsed once: rows, and each file's status made from them, are written and read back."""
+        self.pending_plan.materialize(new_folder(self.spark, "batches"))
+        return self.pending_plan

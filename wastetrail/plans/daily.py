@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from wastetrail.operators import report
 from wastetrail.operators.batch import BatchPlan
 from wastetrail.operators.export import csv_lines, file_layouts, json_objects, rendered_values
-from wastetrail.operators.ledger import combine_batches, conform, ledger_columns
+from wastetrail.operators.ledger import combine_batches, conform, ledger_columns, ledger_type
 from wastetrail.plans.context import Deployment
 from wastetrail.plans.workspace import new_folder, persist
 from wastetrail.sinks.archive import apply_moves
@@ -80,8 +80,15 @@ class RunContext:
         self._step += 1
         return f"{self.folder}/steps/{self._token}-{self._step:03d}-{name}"
 
-    def ledger_cols(self) -> list[str]:
-        return ["tenant", "Id", self.d.names.key, *[b.name for b in ledger_columns(self.d.base, self.d.names.key)]]
+    def ledger_fields(self) -> list[tuple[str, str]]:
+        """Names and types of the ledger columns that the base spec asks for."""
+        names = self.d.names
+        return [("tenant", "string"), ("Id", "bigint"), (names.key, "string"),
+                *[(b.name, ledger_type(b, names.date)) for b in ledger_columns(self.d.base, names.key)]]
+
+    def stored_ledger(self) -> LedgerSnapshot:
+        """The ledger as it is stored before any run."""
+        return LedgerSnapshot.of_table(self.spark, table_path(self.d.base_dir, "ledger_rows"), self.ledger_fields())
 
 
 class TenantPass:
@@ -116,7 +123,7 @@ class TenantPass:
         self.merge_rows = persist(rows, ctx.sub("merge-rows"))
         if self.merge_ledger:
             combined = combine_batches(self.merge_rows, d.base, None, key)
-            self.snapshot, self._assigned = self.snapshot_in.merge(combined, d.base, key, ctx.sub("ledger"))
+            self.snapshot, self._assigned = self.snapshot_in.merge(combined, key, ctx.sub("ledger"))
             self.ledger = self.snapshot.df()
 
         merged = self.merge_rows.groupBy("tenant", "path").agg(F.count(F.lit(1)).alias("merged_rows"))
@@ -187,14 +194,13 @@ def _target_map(targets: dict[str, str]):
     return F.create_map(*[F.lit(x) for kv in targets.items() for x in kv])
 
 
-def write_reports(ctx: RunContext, ledger, tenants: DataFrame) -> dict[str, str]:
+def write_reports(ctx: RunContext, ledger: LedgerSnapshot, tenants: DataFrame) -> dict[str, str]:
     """Rewrite ``destination_container/esrs_report.json`` of the given tenants over ``ledger``."""
     names = [r[0] for r in tenants.distinct().collect()]
     if not names:
         return {}
     targets = {n: ctx.tenant_rows[n]["destination_container"] + REPORT_NAME for n in names}
-    touched = ledger.df(names) if isinstance(ledger, LedgerSnapshot) else ledger.where(F.col("tenant").isin(names))
-    docs = report.report_documents(touched).select(
+    docs = report.report_documents(ledger.df(names)).select(
         _target_map(targets)[F.col("tenant")].alias("_target"), "report")
     return write_named_files(docs, "_target", [], ctx.sub("reports"), "text", {}, ctx.store_root,
                              sorted(set(targets.values())))
@@ -249,24 +255,16 @@ def write_exports(ctx: RunContext, plan: BatchPlan, files: DataFrame, target) ->
     return written
 
 
-def _stored_ledger(ctx: RunContext) -> DataFrame:
-    return ctx.d.ledger_rows.select(*ctx.ledger_cols())
-
-
-def _stored_snapshot(ctx: RunContext) -> LedgerSnapshot:
-    return LedgerSnapshot.of_table(ctx.spark, table_path(ctx.d.base_dir, "ledger_rows"), ctx.ledger_cols())
-
-
 def run_pass(spark: SparkSession, base_dir: str, write: bool = True) -> TenantPass:
     ctx = RunContext(spark, base_dir)
-    p = TenantPass(ctx, _stored_snapshot(ctx)).evaluate()
+    p = TenantPass(ctx, ctx.stored_ledger()).evaluate()
     return p.write_outputs() if write else p
 
 
-def export_pass(spark: SparkSession, base_dir: str) -> TenantPass:
-    """The daily pass up to the outcomes, without the ledger merge (exports do not read the ledger)."""
+def batch_pass(spark: SparkSession, base_dir: str) -> TenantPass:
+    """The daily pass up to the outcomes, without the ledger merge (exports and schemas do not need it)."""
     ctx = RunContext(spark, base_dir)
-    return TenantPass(ctx, _stored_snapshot(ctx), merge_ledger=False).evaluate()
+    return TenantPass(ctx, ctx.stored_ledger(), merge_ledger=False).evaluate()
 
 
 def _export_only(p: TenantPass, fmt: str) -> dict[str, str]:
@@ -307,7 +305,7 @@ def export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """CSV exports of successful CSV tenants, read back from the written files line by line."""
     from wastetrail.sources.delimited import split_records
 
-    p = export_pass(spark, base_dir)
+    p = batch_pass(spark, base_dir)
     p.export_files = _export_only(p, "csv")
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     csv_files = {t: f for t, f in p.export_files.items() if t.endswith(".csv")}
@@ -327,14 +325,14 @@ def export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """JSON exports of successful JSON tenants: one compact object per clean row."""
-    p = export_pass(spark, base_dir)
+    p = batch_pass(spark, base_dir)
     _export_only(p, "json")
     return p.json_export().select("tenant", "record", "object")
 
 
 def export_json_array(spark: SparkSession, base_dir: str) -> DataFrame:
     """Single-file JSON export: one array document per successful JSON tenant, rows in source order."""
-    p = export_pass(spark, base_dir)
+    p = batch_pass(spark, base_dir)
     objects = p.json_export()
     firsts = objects.groupBy("tenant").agg(F.min("record").alias("_first"))
     lines = objects.join(firsts, "tenant").select("tenant", "record", F.concat(
@@ -373,9 +371,9 @@ class DailyJob:
 
     def run(self) -> "DailyJob":
         ctx = self.ctx
-        ledger = self.state.ledger(ctx.ledger_cols()) if self.state else None
+        ledger = self.state.ledger(ctx.ledger_fields()) if self.state else None
         earlier = self.state.moves() if self.state else None
-        first = TenantPass(ctx, ledger or _stored_snapshot(ctx), earlier).evaluate().write_outputs()
+        first = TenantPass(ctx, ledger or ctx.stored_ledger(), earlier).evaluate().write_outputs()
         self.first = first
         ledger, moves = first.snapshot, (
             first.archived if earlier is None else first.archived.unionByName(earlier))
@@ -448,19 +446,12 @@ def upsert_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def evolve_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each existing ledger's columns after the run; new base columns are added, none dropped."""
-    from wastetrail.operators.ledger import ledger_type
-
-    p = run_pass(spark, base_dir, write=False)
+    p = batch_pass(spark, base_dir)
     d = p.ctx.d
-    key = d.names.key
-    stored_fields = [f for f in d.ledger_rows.schema.fields if f.name not in ("tenant", "Id", key)]
-    stored_names = {f.name for f in stored_fields}
-    entries = [("Id", "bigint", False), (key, "string", False)]
-    entries += [(f.name, f.dataType.simpleString(), False) for f in stored_fields]
-    entries += [(b.name, ledger_type(b, d.names.date), True)
-                for b in ledger_columns(d.base, key) if b.name not in stored_names]
-    schema = F.array(*[F.struct(F.lit(n).alias("column"), F.lit(t).alias("type"), F.lit(a).alias("added"))
-                       for n, t, a in entries])
+    stored = set(d.ledger_rows.columns)
+    schema = F.array(*[
+        F.struct(F.lit(n).alias("column"), F.lit(t).alias("type"), F.lit(n not in stored).alias("added"))
+        for n, t in p.snapshot_in.columns if n != "tenant"])
     stored_tenants = d.ledger_rows.select("tenant").distinct().withColumn("had_rows", F.lit(True))
     merged_tenants = p.merge_rows.select("tenant").distinct()
     tenants = stored_tenants.join(merged_tenants, "tenant", "full").select(

@@ -1,7 +1,9 @@
 """Jobs over the pending event files: listing, parsing, cleaning and validation.
 
 Each job builds on one ``BatchPlan`` over the pending files, so the listing,
-the parse and the per-file column plan are expressed once.
+the parse and the per-file column plan are expressed once. Jobs that need both
+rows and what became of their file parse every file once and go on from the
+written rows.
 """
 
 from __future__ import annotations
@@ -147,7 +149,7 @@ def normalize_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_allowed_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file every distinct group-number text the tenant does not own, or a missing column."""
-    plan = Deployment(spark, base_dir).pending_plan
+    plan = Deployment(spark, base_dir).checked_plan
     bad = plan.typed.where(F.col("group_reason").isNotNull() & (F.col("group_reason") != "missing column"))
     per_value = bad.select("path", "tenant", T.nullify("group_text").alias("value"),
                            F.col("group_reason").alias("reason")).distinct()
@@ -158,7 +160,7 @@ def check_allowed_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reconcile_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file: records in, rows dropped for empty and repeated keys, rows out, and whether they add up."""
-    st = Deployment(spark, base_dir).pending_plan.status
+    st = Deployment(spark, base_dir).checked_plan.status
     balanced = ((F.col("clean_rows") == F.col("records") - 1 - F.col("empty_keys") - F.col("duplicated_rows"))
                 & (F.col("clean_rows") > 0))
     return st.select("path", "tenant", "records", "empty_keys", "duplicated_rows", "duplicated_keys",
@@ -167,19 +169,19 @@ def reconcile_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every error and warning of every file, reported together."""
-    plan = Deployment(spark, base_dir).pending_plan
+    plan = Deployment(spark, base_dir).checked_plan
     return plan.findings()
 
 
 def clean_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed rows of every passing file, unique on the event key."""
-    plan = Deployment(spark, base_dir).pending_plan
+    plan = Deployment(spark, base_dir).checked_plan
     return plan.clean_rows().select("tenant", "path", "record", *[dc.name for dc in plan.columns])
 
 
 def drop_zero_weight(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean rows that may reach the ledger: weight not exactly zero (null and negative stay)."""
-    plan = Deployment(spark, base_dir).pending_plan
+    plan = Deployment(spark, base_dir).checked_plan
     w = F.col(plan.names.weight)
     return plan.clean_rows().where(~w.eqNullSafe(0)).select("tenant", "path", "record", plan.names.key)
 
@@ -187,14 +189,14 @@ def drop_zero_weight(spark: SparkSession, base_dir: str) -> DataFrame:
 def conform_to_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean rows with the ledger's columns and types; over-long values fail the whole batch."""
     d = Deployment(spark, base_dir)
-    rows = conform(d.pending_plan.clean_rows(require_conform=True), d.base, d.names.key, d.names.date)
+    rows = conform(d.checked_plan.clean_rows(require_conform=True), d.base, d.names.key, d.names.date)
     return rows.drop("present", "modification_time", "rank")
 
 
 def drop_excluded(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export columns of each passing file: kept display columns minus the tenant's exclusions."""
     d = Deployment(spark, base_dir)
-    st = d.pending_plan.status.where("passes")
+    st = d.checked_plan.status.where("passes")
     tenants = tenant_dimension(d.tenant_configs).select(F.col("name").alias("tenant"), "exclude_columns")
     cols = st.join(F.broadcast(tenants), "tenant").select(
         "path", F.array_except(F.array_distinct(F.transform("kept_spec", lambda s: s["name"])),
@@ -205,7 +207,7 @@ def drop_excluded(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cross_file_key_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys carried by several passing pending files of a tenant, and the newest file that wins."""
-    plan = Deployment(spark, base_dir).pending_plan
+    plan = Deployment(spark, base_dir).checked_plan
     rows = plan.clean_rows().select("tenant", plan.names.key, "path", "modification_time")
     return rows.groupBy("tenant", plan.names.key).agg(
         F.count(F.lit(1)).alias("files"),
@@ -217,7 +219,7 @@ def stale_zero_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zero-weight corrections that never reach the ledger, against the stored non-zero weight."""
     d = Deployment(spark, base_dir)
     key, weight = d.names.key, d.names.weight
-    zeros = d.pending_plan.clean_rows().where(F.col(weight) == 0).select("tenant", key, "path")
+    zeros = d.checked_plan.clean_rows().where(F.col(weight) == 0).select("tenant", key, "path")
     stored = d.ledger_rows.where(F.col(weight).isNotNull() & (F.col(weight) != 0)).select(
         "tenant", key, F.col(weight).alias("stored_paino"))
     return zeros.join(stored, ["tenant", key]).select("tenant", key, "path", "stored_paino")
@@ -231,7 +233,7 @@ def case_variant_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     d = Deployment(spark, base_dir)
     key = d.names.key
-    rows = d.pending_plan.clean_rows().select("tenant", key, "path", F.lower(key).alias("_folded"))
+    rows = d.checked_plan.clean_rows().select("tenant", key, "path", F.lower(key).alias("_folded"))
     stored = d.ledger_rows.select("tenant", F.col(key).alias("stored_key"), F.col("Id").alias("stored_id"),
                                   F.lower(key).alias("_folded"))
     return rows.join(stored, ["tenant", "_folded"]).where(F.col(key) != F.col("stored_key")).select(

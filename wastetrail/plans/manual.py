@@ -18,9 +18,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wastetrail.plans.backlog import Backlog
+from wastetrail.plans.backlog import Backlog, merge_files
 from wastetrail.plans.daily import (
-    EXPORT_STEM, FAILED, NO_DATA, SUCCESS, RunContext, _stored_ledger, helsinki_stamp, write_exports, write_reports,
+    EXPORT_STEM, FAILED, NO_DATA, SUCCESS, RunContext, helsinki_stamp, write_exports, write_reports,
 )
 from wastetrail.plans.workspace import persist
 from wastetrail.sources import configs, landing
@@ -100,10 +100,8 @@ def manual_run(spark: SparkSession, base_dir: str) -> DataFrame:
         used = spark.createDataFrame(consumed, "tenant string, rank int, seq int")
         files = backlog.walk.join(used, ["tenant", "rank"]).where(F.col("conforms"))
         first_seq = files.groupBy("path", "tenant", "outcome").agg(F.min("seq").alias("seq"))
-        rows_order = F.col("seq")
         plan = backlog.plan
-        ledger = _merge_files_ordered(ctx, plan, first_seq, rows_order)
-        ledger = persist(ledger, ctx.sub("final-ledger"))
+        ledger = merge_files(ctx, plan, first_seq.select("path", "seq"), ctx.stored_ledger(), F.col("seq"))
         successes = first_seq.where(F.col("outcome") == SUCCESS).select("tenant", "path")
         write_reports(ctx, ledger, successes.select("tenant"))
         stamp = helsinki_stamp()
@@ -119,16 +117,3 @@ def manual_run(spark: SparkSession, base_dir: str) -> DataFrame:
             landing.archive_target(F.col("path"), F.col("source_container")).alias("target")),
             ctx.sub("archive"))
     return answered.select("request_id", "run", "tenant", "response", "status")
-
-
-def _merge_files_ordered(ctx: RunContext, plan, files: DataFrame, order) -> DataFrame:
-    """Merge the given files into the stored ledger, ``seq`` giving the application order."""
-    from wastetrail.operators.ledger import combine_batches, conform, merge
-
-    d = ctx.d
-    rows = conform(plan.clean_rows(require_conform=True), d.base, d.names.key, d.names.date)
-    rows = rows.join(F.broadcast(files.select("path", "seq")), "path").where(~F.col(d.names.weight).eqNullSafe(0))
-    combined = persist(combine_batches(rows, d.base, order, d.names.key), ctx.sub("combined"))
-    new_ledger, _ = merge(_stored_ledger(ctx), combined, d.base, d.names.key)
-    return new_ledger
-

@@ -35,9 +35,9 @@ class LastingState:
         folder = spark.conf.get(STATE_CONF, None)
         return cls(spark, folder) if folder else None
 
-    def ledger(self, columns: list[str]) -> LedgerSnapshot | None:
+    def ledger(self, base: list[tuple[str, str]] = ()) -> LedgerSnapshot | None:
         """The ledger that the last complete run left; None before the first."""
-        return LedgerSnapshot.load(self.spark, f"{self.latest}/ledger", columns) if self.latest else None
+        return LedgerSnapshot.load(self.spark, f"{self.latest}/ledger", base) if self.latest else None
 
     def moves(self) -> DataFrame | None:
         return self.spark.read.parquet(f"{self.latest}/archive") if self.latest else None

@@ -38,12 +38,13 @@ _AFTER = r'(?s)^"[^"]*+(?:""[^"]*+)*+"(.*)$'
 
 
 def all_records_sql(text: str) -> str:
-    """Every record match; the pattern always ends with one extra empty match at the end."""
-    return f"regexp_extract_all({text}, {sql_string(RECORD_PATTERN)}, 1)"
+    """The header and all records as written; lines of only blanks and tabs are none."""
+    found = f"regexp_extract_all({text}, {sql_string(RECORD_PATTERN)}, 1)"
+    return f"filter({found}, r -> btrim(r, ' \t') != '')"
 
 
 def split_records(text: Column) -> Column:
-    """All records of a text; a final empty line (after the last line break) is no record."""
+    """All lines of a written export, quoted line breaks kept in theirs; a final empty line (after the last line break) is none."""
     found = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1)
     return F.when(F.size(found) > 1, F.slice(found, 1, F.size(found) - 1)).otherwise(
         F.array().cast("array<string>"))
@@ -89,11 +90,11 @@ def parse_files(files: DataFrame, landing_files: DataFrame) -> DataFrame:
         f"{all_records_sql(f'decode(content, {sql_string(SOURCE_CHARSET)})')} AS _found")
     return recs.selectExpr(
         "path", *[f"`{c}`" for c in keep],
-        f"CASE WHEN size(_found) >= 2 THEN {fields_sql('_found[0]')} ELSE CAST(array() AS array<string>) END"
+        f"CASE WHEN size(_found) >= 1 THEN {fields_sql('_found[0]')} ELSE CAST(array() AS array<string>) END"
         " AS header",
-        "CASE WHEN size(_found) >= 3 THEN slice(_found, 2, size(_found) - 2) "
+        "CASE WHEN size(_found) >= 2 THEN slice(_found, 2, size(_found) - 1) "
         "ELSE CAST(array() AS array<string>) END AS rows",
-        "CAST(greatest(size(_found) - 2, 0) AS BIGINT) AS n_records",
+        "CAST(greatest(size(_found) - 1, 0) AS BIGINT) AS n_records",
     )
 
 
