@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wastetrail.plans import backlog, daily
 from wastetrail.plans.daily import RunContext, TenantPass
 from wastetrail.sinks.archive import apply_moves
+from wastetrail.sinks.files import unique_targets
 from wastetrail.streaming.ingest import IncrementalIngest
 
 from .deployment import SOURCES, csv_text, event, stored, tenant, ts, write_deployment
@@ -82,10 +83,11 @@ def test_exports_and_report(spark, first_pass):
     assert lines[1][1].split(";")[8] == "Jäte ? 5"
     assert '"Piha; ""B"""' in lines[2][1] and '"rivi\nkaksi"' in lines[2][1]
     assert lines[3][1].split(";")[11] == "74.0" and lines[3][1].split(";")[13] == "2.25"
-    target = [p for t, p in first_pass.export_files.items() if t.startswith("alpha/")][0]
-    raw = open(target, "rb").read()
+    exports = {r.tenant: r.file.removeprefix("file:") for r in first_pass.export_files.collect()}
+    raw = open(exports["alpha"], "rb").read()
     assert "Jäte ? 5".encode("cp1252") in raw and b"\r\n" not in raw
-    report = json.loads(open(first_pass.report_files["alpha/esrs_report.json"], encoding="utf-8").read())
+    reports = {r.target: r.file.removeprefix("file:") for r in first_pass.report_files.collect()}
+    report = json.loads(open(reports["alpha/esrs_report.json"], encoding="utf-8").read())
     assert report["unit"] == "tonnes"
     moved = {r.tenant: r.target for r in first_pass.archived.collect()}
     assert moved == {"alpha": "Rajapinta/alpha/history/a_new.csv", "beta": "Rajapinta/beta/history/b_new.csv"}
@@ -146,6 +148,23 @@ def test_written_csv_reads_back_as_rendered(spark, deployment):
     assert back == rendered and len(back) == 4
 
 
+def test_exports_return_with_any_workspace_address(spark, deployment, tmp_path):
+    spark.conf.set("spark.wastetrail.workspace", f"file://{tmp_path}")
+    try:
+        assert {r.tenant for r in daily.export_report(spark, deployment).collect()} == {"alpha", "beta"}
+        assert daily.export_csv(spark, deployment).count() == 4
+        assert [len(json.loads(r.document)) for r in daily.export_json_array(spark, deployment).collect()] == [2]
+    finally:
+        spark.conf.unset("spark.wastetrail.workspace")
+
+
+def test_exports_never_share_a_file(spark):
+    files = spark.createDataFrame([("b", "x/a.csv"), ("a", "x/a.csv"), ("c", "x/a.json"), ("d", "x.y/a"), ("e", "x.y/a")],
+                                  "tenant string, name string")
+    got = {r.tenant: r.target for r in unique_targets(files, F.col("name"), "tenant").collect()}
+    assert got == {"a": "x/a.csv", "b": "x/a_2.csv", "c": "x/a.json", "d": "x.y/a", "e": "x.y/a_2"}
+
+
 def test_snapshot_rewrites_only_touched_tenants(spark, first_pass):
     after = first_pass.snapshot
     assert after.moved == {s.tenant for s in after.slices} == {"alpha", "beta", "delta"}

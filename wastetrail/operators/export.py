@@ -115,6 +115,14 @@ def lost_characters(text: Column, encoding: Column) -> Column:
     return out
 
 
+def encoded(text: Column, encoding: Column) -> Column:
+    """The text's bytes in an encoding of ``UNENCODABLE``, UTF-8 for all others; what has none becomes '?'."""
+    out = F.encode(text, "UTF-8")
+    for name in UNENCODABLE:
+        out = F.when(F.lower(encoding) == name, F.encode(encodable(text, F.lit(name)), name)).otherwise(out)
+    return out
+
+
 def line_numbers(rows: DataFrame, group: str, order: str, bucket_size: int = LINE_BUCKET) -> DataFrame:
     """Dense 1-based numbers within ``group`` in ``order``, computed per range bucket of ``order``.
 

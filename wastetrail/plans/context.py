@@ -16,10 +16,11 @@ from wastetrail.sources.tables import Tables
 class Deployment:
     """The stored tables of one deployment folder and the plans built over them."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, names: FixedNames = FixedNames()):
+    def __init__(self, spark: SparkSession, base_dir: str, names: FixedNames = FixedNames(),
+                 given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base_dir = base_dir
-        self.tables = Tables(spark, base_dir)
+        self.tables = Tables(spark, base_dir, given)
         self.names = names
 
     @cached_property

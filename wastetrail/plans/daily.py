@@ -20,17 +20,17 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wastetrail.operators import report
 from wastetrail.operators.batch import BatchPlan
-from wastetrail.operators.export import csv_lines, file_layouts, json_objects, rendered_values
+from wastetrail.operators.export import csv_lines, encoded, file_layouts, json_objects
 from wastetrail.operators.ledger import combine_batches, conform, ledger_columns, ledger_type
 from wastetrail.plans.context import Deployment
 from wastetrail.plans.workspace import new_folder, persist
 from wastetrail.sinks.archive import apply_moves
-from wastetrail.sinks.files import write_named_files
+from wastetrail.sinks.files import unique_targets, write_named_files
 from wastetrail.sinks.lasting import LastingState
 from wastetrail.sinks.ledger_store import LedgerSnapshot
 from wastetrail.sources import landing
@@ -62,19 +62,21 @@ def file_outcome(enabled, records, conforms, format_kind):
 
 
 class RunContext:
-    """Inputs and the output folders of one job run."""
+    """Inputs and the output folders of one job run.
 
-    def __init__(self, spark: SparkSession, base_dir: str, folder: str | None = None):
+    ``given`` holds tables to use instead of stored ones, and ``store`` where reports and exports go.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, folder: str | None = None,
+                 given: dict[str, DataFrame] | None = None, store: str | None = None):
         self.spark = spark
-        self.d = Deployment(spark, base_dir)
+        self.d = Deployment(spark, base_dir, given=given)
         self.folder = folder or new_folder(spark, "runs")
-        self.store_root = spark.conf.get(STORE_CONF, None) or f"{self.folder}/store"
+        self.store_root = store or spark.conf.get(STORE_CONF, None) or f"{self.folder}/store"
         # A restart in the same folder gets its own step folders.
         self._token = uuid.uuid4().hex[:8]
         self._step = 0
         self.tenants = persist(tenant_dimension(self.d.tenant_configs), self.sub("tenants"))
-        # Tenant documents are configuration (one row per customer); keep a driver-side copy.
-        self.tenant_rows = {r["name"]: r for r in self.tenants.collect()}
 
     def sub(self, name: str) -> str:
         self._step += 1
@@ -181,82 +183,57 @@ class TenantPass:
         """Reports, then exports, then the archive moves (last) for successful tenants."""
         ctx = self.ctx
         self.report_files = write_reports(ctx, self.snapshot, self.successes().select("tenant"))
-        stamp = helsinki_stamp()
-        self.stamp = stamp
-        self.export_files = write_exports(
-            ctx, self.plan, self.successes(), lambda dest, path, ext: f"{dest}{EXPORT_STEM}{stamp}.{ext}")
+        self.export_files = write_exports(ctx, self.plan, self.successes(), daily_name(helsinki_stamp()))
         self.archived = persist(self.moves(), ctx.sub("archive"))
         return self
 
 
-def _target_map(targets: dict[str, str]):
-    """A literal map path -> target for a run's (bounded) set of files."""
-    return F.create_map(*[F.lit(x) for kv in targets.items() for x in kv])
-
-
-def write_reports(ctx: RunContext, ledger: LedgerSnapshot, tenants: DataFrame) -> dict[str, str]:
+def write_reports(ctx: RunContext, ledger: LedgerSnapshot, tenants: DataFrame) -> DataFrame:
     """Rewrite ``destination_container/esrs_report.json`` of the given tenants over ``ledger``."""
     names = [r[0] for r in tenants.distinct().collect()]
-    if not names:
-        return {}
-    targets = {n: ctx.tenant_rows[n]["destination_container"] + REPORT_NAME for n in names}
-    docs = report.report_documents(ledger.df(names)).select(
-        _target_map(targets)[F.col("tenant")].alias("_target"), "report")
-    return write_named_files(docs, "_target", [], ctx.sub("reports"), "text", {}, ctx.store_root,
-                             sorted(set(targets.values())))
-
-
-def write_exports(ctx: RunContext, plan: BatchPlan, files: DataFrame, target) -> dict[str, str]:
-    """Write the export of each given (tenant, path) file in its tenant's format.
-
-    ``target(destination_container, path, extension)`` names each export file.
-    JSON goes through the text writer (UTF-8); CSV through Spark's CSV writer,
-    which quotes fields holding ';', '"' or line breaks and encodes in the
-    tenant's charset (unmappable characters become '?'). Per-file layouts are
-    one row per exported file, collected once to name the targets.
+    dest = ctx.tenants.where(F.col("name").isin(names)).select(F.col("name").alias("tenant"), "destination_container")
+    targets = unique_targets(dest, F.concat("destination_container", F.lit(REPORT_NAME)), "tenant")
+    docs = persist(report.report_documents(ledger.df(names)).join(F.broadcast(targets), "tenant"), ctx.sub("reports"))
+    return write_named_files(docs.select("target", F.lit(0).alias("place"), F.col("report").alias("line")),
+                             docs.select("tenant", "target"), ctx.sub("report-files"), ctx.store_root)
+
+
+def daily_name(stamp: str) -> Column:
+    """The name of an export of the daily run."""
+    return F.lit(f"{EXPORT_STEM}{stamp}")
+
+
+def file_name(stamp: str) -> Column:
+    """The name of an export that tells several files of one tenant and run apart by their names."""
+    return F.concat(daily_name(f"{stamp}_"), F.regexp_replace(landing.name_of(F.col("path")), r"(?i)\.csv$", ""))
+
+
+def write_exports(ctx: RunContext, plan: BatchPlan, files: DataFrame, name: Column) -> DataFrame:
+    """Write the export of each given (tenant, path) file in its tenant's format and encoding.
+
+    ``name`` names each file, without its folder and ending. JSON is always UTF-8. Returns tenant, path,
+    format_kind, file_encoding, target and file of each export.
     """
     st = plan.status.join(files, ["tenant", "path"], "left_semi")
-    lay_df = file_layouts(st, ctx.tenants, plan.columns)
-    layouts = lay_df.collect()
-    if not layouts:
-        return {}
-    lay = ctx.spark.createDataFrame(layouts, lay_df.schema)
+    layouts = file_layouts(st, ctx.tenants, plan.columns).where("format_kind IS NOT NULL")
+    layouts = persist(unique_targets(layouts, F.concat("destination_container", name, F.lit("."), "format_kind"),
+                                     "tenant", "path"), ctx.sub("layouts"))
     rows = plan.clean_rows().join(files, ["tenant", "path"], "left_semi")
-    written: dict[str, str] = {}
-
-    json_files = {r["path"]: target(r["destination_container"], r["path"], "json")
-                  for r in layouts if r["format_kind"] == "json"}
-    if json_files:
-        jlay = lay.where(F.col("format_kind") == "json")
-        objects = json_objects(rows, jlay, plan.columns).select(
-            _target_map(json_files)[F.col("path")].alias("_target"), "record", "object")
-        written.update(write_named_files(objects, "_target", ["record"], ctx.sub("json-exports"), "text", {},
-                                         ctx.store_root, sorted(set(json_files.values()))))
-
-    groups: dict[tuple, list] = {}
-    for r in layouts:
-        if r["format_kind"] == "csv":
-            groups.setdefault((r["file_encoding"], tuple(r["names"]), tuple(r["perm"])), []).append(r)
-    clay = lay.where(F.col("format_kind") == "csv")
-    crow = rows.join(clay, ["path", "tenant"])
-    values = rendered_values(crow, plan.columns, json=False)
-    for (encoding, names, perm), members in groups.items():
-        csv_files = {r["path"]: target(r["destination_container"], r["path"], "csv") for r in members}
-        part = crow.where(F.col("path").isin(list(csv_files)))
-        data = part.select(_target_map(csv_files)[F.col("path")].alias("_target"), "record",
-                           *[F.element_at(values, i).alias(f"c{j}") for j, i in enumerate(perm)]
-                           ).toDF("_target", "record", *names)
-        written.update(write_named_files(
-            data, "_target", ["record"], ctx.sub("csv-exports"), "csv",
-            {"header": "true", "sep": ";", "quote": '"', "escape": '"', "encoding": encoding,
-             "lineSep": "\n", "emptyValue": "", "nullValue": "",
-             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-            ctx.store_root, sorted(set(csv_files.values()))))
-    return written
-
-
-def run_pass(spark: SparkSession, base_dir: str, write: bool = True) -> TenantPass:
-    ctx = RunContext(spark, base_dir)
+    csv, json = layouts.where("format_kind = 'csv'"), layouts.where("format_kind = 'json'")
+    lines = csv_lines(rows, csv, plan.columns).select("path", F.col("line_no").alias("place"), "line").unionByName(
+        json_objects(rows, json, plan.columns).select("path", F.col("record").alias("place"), F.col("object").alias("line")))
+    # Characters outside these code pages are '?' in the lines already.
+    ctx.spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    encoding = F.when(F.col("format_kind") == "csv", F.col("file_encoding")).otherwise("utf-8")
+    return write_named_files(
+        lines.join(layouts.select("path", "target", encoding.alias("encoding")), "path")
+        .select("target", "place", encoded(F.col("line"), F.col("encoding")).alias("line")),
+        layouts.select("tenant", "path", "format_kind", "file_encoding", "target"), ctx.sub("exports"), ctx.store_root)
+
+
+def run_pass(spark: SparkSession, base_dir: str, write: bool = True,
+             given: dict[str, DataFrame] | None = None) -> TenantPass:
+    ctx = RunContext(spark, base_dir, given=given)
     p = TenantPass(ctx, ctx.stored_ledger()).evaluate()
     return p.write_outputs() if write else p
 
@@ -267,12 +244,10 @@ def batch_pass(spark: SparkSession, base_dir: str) -> TenantPass:
     return TenantPass(ctx, ctx.stored_ledger(), merge_ledger=False).evaluate()
 
 
-def _export_only(p: TenantPass, fmt: str) -> dict[str, str]:
-    stamp = helsinki_stamp()
-    p.stamp = stamp
+def _export_only(p: TenantPass, fmt: str) -> DataFrame:
     files = p.successes().join(p.ctx.tenants.where(F.col("format_kind") == fmt).select(
         F.col("name").alias("tenant")), "tenant", "left_semi")
-    return write_exports(p.ctx, p.plan, files, lambda dest, path, ext: f"{dest}{EXPORT_STEM}{stamp}.{ext}")
+    return write_exports(p.ctx, p.plan, files, daily_name(helsinki_stamp()))
 
 
 def run_tenants(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -280,46 +255,32 @@ def run_tenants(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_pass(spark, base_dir).outcomes
 
 
-def _read_back_texts(spark: SparkSession, files: dict[str, str]) -> DataFrame:
-    """target, content (binary) of written files."""
-    if not files:
-        return spark.createDataFrame([], "target string, content binary")
-    by_path = spark.createDataFrame([(t, p) for t, p in files.items()], "target string, file string")
-    data = spark.read.format("binaryFile").load(list(files.values())).select(
-        F.col("path").alias("uri"), "content")
-    data = data.select(F.regexp_replace("uri", "^file:", "").alias("file"), "content")
-    return by_path.join(data, "file").select("target", "content")
+def _read_back(written: DataFrame) -> DataFrame:
+    """The written files, at most one or two per tenant, with their ``content`` as it lies in the store."""
+    paths = [r[0] for r in written.select("file").collect()]
+    if not paths:
+        return written.withColumn("content", F.lit(None).cast("binary"))
+    found = written.sparkSession.read.format("binaryFile").load(paths).select(F.col("path").alias("file"), "content")
+    return written.join(found, "file")
 
 
 def export_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write each successful tenant's report over the merged ledger; the files read back."""
-    p = run_pass(spark, base_dir)
-    dest = p.ctx.tenants.select(F.col("name").alias("tenant"),
-                                F.concat("destination_container", F.lit(REPORT_NAME)).alias("target"))
-    texts = _read_back_texts(spark, p.report_files)
-    return p.successes().join(dest, "tenant").join(texts, "target").select(
-        "tenant", F.col("target").alias("path"), F.decode("content", "UTF-8").alias("report"))
+    return _read_back(run_pass(spark, base_dir).report_files).select(
+        "tenant", F.col("target").alias("path"),
+        F.regexp_replace(F.decode("content", "UTF-8"), "\n$", "").alias("report"))
 
 
 def export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """CSV exports of successful CSV tenants, read back from the written files line by line."""
     from wastetrail.sources.delimited import split_records
 
-    p = batch_pass(spark, base_dir)
-    p.export_files = _export_only(p, "csv")
-    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    csv_files = {t: f for t, f in p.export_files.items() if t.endswith(".csv")}
-    texts = _read_back_texts(spark, csv_files)
-    dest = p.ctx.tenants.where(F.col("format_kind") == "csv").select(
-        F.col("name").alias("tenant"), "file_encoding",
-        F.concat("destination_container", F.lit(f"{EXPORT_STEM}{p.stamp}.csv")).alias("target"))
-    owned = texts.join(dest, "target").join(p.successes().select("tenant"), "tenant", "left_semi")
+    texts = _read_back(_export_only(batch_pass(spark, base_dir), "csv"))
     enc = F.lower("file_encoding")
     text = (F.when(enc == "iso-8859-1", F.decode("content", "ISO-8859-1"))
             .when(enc == "windows-1252", F.decode("content", "windows-1252"))
             .otherwise(F.decode("content", "UTF-8")))
-    decoded = owned.select("tenant", split_records(text).alias("lines"))
-    return decoded.select("tenant", F.posexplode("lines").alias("line_no", "line")).select(
+    return texts.select("tenant", F.posexplode(split_records(text)).alias("line_no", "line")).select(
         "tenant", F.col("line_no").cast("int"), "line")
 
 
@@ -335,20 +296,16 @@ def export_json_array(spark: SparkSession, base_dir: str) -> DataFrame:
     p = batch_pass(spark, base_dir)
     objects = p.json_export()
     firsts = objects.groupBy("tenant").agg(F.min("record").alias("_first"))
-    lines = objects.join(firsts, "tenant").select("tenant", "record", F.concat(
+    lines = objects.join(firsts, "tenant").select("tenant", F.col("record").alias("place"), F.concat(
         F.when(F.col("record") == F.col("_first"), F.lit("[")).otherwise(F.lit(",")), "object").alias("line"))
-    ends = objects.select("tenant").distinct().select("tenant", F.lit(2 ** 31 - 1).alias("record"),
-                                                      F.lit("]").alias("line"))
-    dest = p.ctx.tenants.select(F.col("name").alias("tenant"), "destination_container")
-    doc = lines.unionByName(ends).join(dest, "tenant").select(
-        "tenant", F.concat("destination_container", F.lit(f"{EXPORT_STEM}{helsinki_stamp()}.json")).alias("_target"),
-        "record", "line")
-    targets = [r[0] for r in doc.select("_target").distinct().collect()]
-    files = write_named_files(doc.drop("tenant"), "_target", ["record"], p.ctx.sub("json-array"), "text", {},
-                              p.ctx.store_root, targets)
-    texts = _read_back_texts(spark, files)
-    owned = texts.join(doc.select(F.col("_target").alias("target"), "tenant").distinct(), "target")
-    return owned.select("tenant", F.regexp_replace(F.decode("content", "UTF-8"), "\n$", "").alias("document"))
+    ends = firsts.select("tenant", F.lit(2 ** 31 - 1).alias("place"), F.lit("]").alias("line"))
+    dest = p.ctx.tenants.select(F.col("name").alias("tenant"), "destination_container").join(firsts, "tenant", "left_semi")
+    targets = persist(unique_targets(dest, F.concat(
+        "destination_container", daily_name(helsinki_stamp()), F.lit(".json")), "tenant"), p.ctx.sub("targets"))
+    written = write_named_files(lines.unionByName(ends).join(targets, "tenant").select("target", "place", "line"),
+                                targets, p.ctx.sub("json-array"), p.ctx.store_root)
+    return _read_back(written).select(
+        "tenant", F.regexp_replace(F.decode("content", "UTF-8"), "\n$", "").alias("document"))
 
 
 def archive_processed_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -415,9 +372,14 @@ def retry_failed_tenants(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.attempts.where(F.col("attempt") >= 2).select("tenant", F.col("attempt").cast("int"), "outcome")
 
 
-def upsert_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole ledger after merging the daily run's passing batches, written as a new snapshot."""
-    return run_pass(spark, base_dir, write=False).ledger
+def upsert_ledger(spark: SparkSession, base_dir: str, base_columns: DataFrame | None = None) -> DataFrame:
+    """The whole ledger after merging the daily run's passing batches, written as a new snapshot.
+
+    ``base_columns`` may give a column spec to use instead of the stored one. Its new columns join the
+    ledger; columns that it lacks stay, with the values they have.
+    """
+    return run_pass(spark, base_dir, write=False,
+                    given=None if base_columns is None else {"base_columns": base_columns}).ledger
 
 
 def assign_surrogate_id(spark: SparkSession, base_dir: str) -> DataFrame:

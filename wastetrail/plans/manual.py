@@ -13,14 +13,12 @@ moves, as in the daily job.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wastetrail.plans.backlog import Backlog, merge_files
 from wastetrail.plans.daily import (
-    EXPORT_STEM, FAILED, NO_DATA, SUCCESS, RunContext, helsinki_stamp, write_exports, write_reports,
+    FAILED, NO_DATA, SUCCESS, RunContext, file_name, helsinki_stamp, write_exports, write_reports,
 )
 from wastetrail.plans.workspace import persist
 from wastetrail.sources import configs, landing
@@ -104,13 +102,7 @@ def manual_run(spark: SparkSession, base_dir: str) -> DataFrame:
         ledger = merge_files(ctx, plan, first_seq.select("path", "seq"), ctx.stored_ledger(), F.col("seq"))
         successes = first_seq.where(F.col("outcome") == SUCCESS).select("tenant", "path")
         write_reports(ctx, ledger, successes.select("tenant"))
-        stamp = helsinki_stamp()
-
-        def target(dest: str, path: str, ext: str) -> str:
-            stem = re.sub(r"(?i)\.csv$", "", path.rsplit("/", 1)[-1])
-            return f"{dest}{EXPORT_STEM}{stamp}_{stem}.{ext}"
-
-        write_exports(ctx, plan, successes, target)
+        write_exports(ctx, plan, successes, file_name(helsinki_stamp()))
         src = ctx.tenants.select(F.col("name").alias("tenant"), "source_container")
         persist(first_seq.where(F.col("outcome") == SUCCESS).join(src, "tenant").select(
             "tenant", F.col("path").alias("source"),

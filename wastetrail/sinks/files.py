@@ -1,32 +1,31 @@
-"""Write one named file per target (a report, an export) with Spark writers.
+"""Write named files (reports, exports), one for each target, in one job for all of them.
 
-Rows are hash-partitioned by target so each target's rows land in exactly one
-task, sorted by the given order, and written under a hidden partition folder
-named by a digest of the target. The driver then renames each part file to
-its target name; that is a metadata operation per target (bounded by the
-number of tenants), no data passes through the driver.
+Lines are dealt by target, so that each target's lines land in one task in their order, and are written below
+a folder that a digest of the target names. The driver then renames each file to its target, which moves no
+data. Lines are bytes already, so files of different layouts and encodings are written side by side.
 """
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 DIGEST = "_target_digest"
 
 
-def _digest(target: str) -> str:
-    return hashlib.sha256(target.encode("utf-8")).hexdigest()[:24]
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path, as Spark's readers report it."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def replace_file(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target``, replacing an existing object at ``target``."""
     jvm = spark.sparkContext._jvm
@@ -40,43 +39,31 @@ def replace_file(spark: SparkSession, source: str, target: str) -> None:
     ctx.rename(src, dst, opts)
 
 
-def write_named_files(df: DataFrame, target_col: str, order_cols: list[str], folder: str,
-                      fmt: str, options: dict[str, str], store_root: str,
-                      targets: list[str]) -> dict[str, str]:
-    """Write ``df`` (minus target and order columns) as one file per target below ``store_root``.
+def unique_targets(files: DataFrame, target: Column, *order: str) -> DataFrame:
+    """Add ``target``; of files that ask for one name, all but the first in ``order`` get a number in theirs."""
+    same = Window.partitionBy("target").orderBy(*order)
+    numbered = files.withColumn("target", target).withColumn("_n", F.row_number().over(same))
+    return numbered.withColumn("target", F.when(F.col("_n") == 1, F.col("target")).otherwise(F.regexp_replace(
+        "target", F.lit(r"(?s)^(.*?)(\.[^./]*)?$"), F.concat(F.lit("$1_"), F.col("_n"), F.lit("$2"))))).drop("_n")
 
-    ``targets`` are the target names expected (configuration-sized). Returns
-    target -> final path for the files written.
-    """
-    spark = df.sparkSession
-    digests = {_digest(t): t for t in targets}
-    mapping = F.create_map(*[x for d, t in digests.items() for x in (F.lit(t), F.lit(d))]) if digests else None
-    if mapping is None:
-        return {}
-    data_cols = [c for c in df.columns if c not in (target_col, *order_cols)]
-    parts = max(1, min(len(targets), spark.sparkContext.defaultParallelism))
-    staged = (df.withColumn(DIGEST, mapping[F.col(target_col)])
-              .repartition(parts, DIGEST)
-              .sortWithinPartitions(DIGEST, *order_cols)
-              .select(*data_cols, DIGEST))
-    if fmt == "csv" and options.get("encoding", "utf-8").lower() not in ("utf-8", "iso-8859-1", "us-ascii"):
-        # Code pages such as windows-1252 are Java charsets outside the CSV writer's default list.
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    writer = staged.write.mode("errorifexists").partitionBy(DIGEST)
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.format(fmt).save(folder)
-    fs, root = _fs(spark, folder)
-    written: dict[str, str] = {}
-    for digest, target in digests.items():
-        part_dir = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, f"{DIGEST}={digest}")
-        if not fs.exists(part_dir):
-            continue
-        files = [s.getPath() for s in fs.listStatus(part_dir) if s.getPath().getName().startswith("part-")]
-        if len(files) != 1:
-            raise RuntimeError(f"expected one part file for {target}, found {len(files)}")
-        final = f"{store_root.rstrip('/')}/{target}"
-        replace_file(spark, files[0].toString(), final)
-        written[target] = final
-    return written
 
+def write_named_files(lines: DataFrame, targets: DataFrame, folder: str, store_root: str) -> DataFrame:
+    """Write ``lines`` (target, place, line as bytes or text) below ``store_root``.
+
+    ``targets`` has one row per file. It is returned with ``file``, each file's full address.
+    """
+    spark = lines.sparkSession
+    digest = F.sha2(F.col("target").cast("binary"), 256).alias(DIGEST)
+    # The text writer writes a string's bytes as they are, in whatever encoding.
+    (lines.select(digest, "place", F.col("line").cast("string").alias("line"))
+     .repartition(DIGEST).sortWithinPartitions(DIGEST, "place").select("line", DIGEST)
+     .write.mode("errorifexists").partitionBy(DIGEST).text(folder))
+    fs, _ = _fs(spark, folder)
+    root = qualified(spark, store_root).rstrip("/")
+    for r in targets.select("target", digest).toLocalIterator():
+        part = _fs(spark, f"{folder}/{DIGEST}={r[DIGEST]}")[1]
+        found = [s.getPath() for s in fs.listStatus(part) if s.getPath().getName().startswith("part-")]
+        if len(found) != 1:
+            raise RuntimeError(f"expected one part file for {r['target']}, found {len(found)}")
+        replace_file(spark, found[0].toString(), f"{root}/{r['target']}")
+    return targets.withColumn("file", F.concat(F.lit(f"{root}/"), "target"))

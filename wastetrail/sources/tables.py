@@ -20,13 +20,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy handles on the stored tables of one base folder."""
+    """Lazy handles on the stored tables of one base folder; those in ``given`` are used instead of stored ones."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.given = given or {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)
+        return self.given[name] if name in self.given else read_table(self.spark, self.base_dir, name)
