@@ -14,6 +14,8 @@ prints exactly that many fraction digits (2.500).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -92,6 +94,11 @@ def rendered_values(rows: DataFrame, columns: list[DisplayColumn], json: bool) -
     return F.array(*out)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often the expression in ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def csv_field(text: Column) -> Column:
     """Quote a field holding ';', '"' or a line break, doubling inner quotes; null is empty."""
     needs = text.rlike('[;"\r\n]')
@@ -145,7 +152,8 @@ def csv_lines(rows: DataFrame, layouts: DataFrame, columns: list[DisplayColumn])
     values = rendered_values(joined, columns, json=False)
     data = joined.select(
         "tenant", "path", "record", "file_encoding",
-        F.array_join(F.transform("perm", lambda i: csv_field(F.element_at(values, i))), ";").alias("line"))
+        once(values, lambda vs: F.array_join(
+            F.transform("perm", lambda i: csv_field(F.element_at(vs, i))), ";")).alias("line"))
     data = line_numbers(data, "path", "record")
     header = layouts.select("tenant", "path", "file_encoding", F.lit(0).alias("line_no"),
                             F.array_join(F.transform("names", csv_field), ";").alias("line"))
@@ -159,10 +167,9 @@ def json_objects(rows: DataFrame, layouts: DataFrame, columns: list[DisplayColum
     values = rendered_values(joined, columns, json=True)
     names = [dc.name for dc in columns]
     name_json = F.array(*[F.lit(_json_string(n)) for n in names])
-    pairs = F.transform("perm", lambda i: F.concat(
-        F.element_at(name_json, i), F.lit(":"), F.coalesce(F.element_at(values, i), F.lit("null"))))
-    return joined.select("tenant", "path", "record",
-                         F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}")).alias("object"))
+    pairs = once(values, lambda vs: F.array_join(F.transform("perm", lambda i: F.concat(
+        F.element_at(name_json, i), F.lit(":"), F.coalesce(F.element_at(vs, i), F.lit("null")))), ","))
+    return joined.select("tenant", "path", "record", F.concat(F.lit("{"), pairs, F.lit("}")).alias("object"))
 
 
 def _json_string(s: str) -> str:

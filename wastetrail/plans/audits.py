@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wastetrail.operators import report
 from wastetrail.operators.batch import BatchPlan
-from wastetrail.operators.export import UNENCODABLE, file_layouts, lost_characters, rendered_values
+from wastetrail.operators.export import UNENCODABLE, file_layouts, lost_characters, once, rendered_values
 from wastetrail.operators.ledger import ledger_columns
 from wastetrail.plans.backlog import backfill_ledger_from_history
 from wastetrail.plans.context import Deployment
@@ -84,8 +84,8 @@ def export_encoding_losses(spark: SparkSession, base_dir: str) -> DataFrame:
     layouts = file_layouts(plan.status.where("conforms"), ctx.tenants, plan.columns)
     rows = plan.clean_rows().join(layouts, ["path", "tenant"])
     values = rendered_values(rows, plan.columns, json=False)
-    texts = rows.select("tenant", "path", "file_encoding", F.array_join(
-        F.transform("perm", lambda i: F.element_at(values, i)), "").alias("text"))
+    texts = rows.select("tenant", "path", "file_encoding", once(values, lambda vs: F.array_join(
+        F.transform("perm", lambda i: F.element_at(vs, i)), "")).alias("text"))
     headers = layouts.select("tenant", "path", "file_encoding", F.array_join("names", "").alias("text"))
     return (texts.unionByName(headers)
             .select("tenant", F.col("path").alias("source_path"),
