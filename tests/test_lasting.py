@@ -9,7 +9,7 @@ from wastetrail.sinks.archive import apply_moves
 from wastetrail.sinks.lasting import STATE_CONF, LastingState
 from wastetrail.streaming.ingest import IncrementalIngest
 
-from .deployment import csv_text, event, stored, tenant, ts, write_deployment
+from .deployment import TENANT_SCHEMA, csv_text, event, stored, tenant, ts, write_deployment
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +69,17 @@ def test_stream_goes_on_where_it_stopped(spark, deployment, state):
     assert again.commits() == first.commits() and again.ledger().count() == 5
 
 
+def test_failed_files_are_tried_again(spark, deployment, tmp_path):
+    folder = str(tmp_path)
+    documents = spark.createDataFrame([tenant("007", [5]), tenant("12", [100])], TENANT_SCHEMA)
+    first = IncrementalIngest(spark, deployment, folder, tenant_configs=documents).run()
+    assert first.consumed().count() == 0 and first.ledger().count() == 3
+    second = IncrementalIngest(spark, deployment, folder).run()
+    assert {r.path: (r.number, r.merged_rows) for r in second.consumed().collect()} == {
+        "Rajapinta/007/new.csv": (1, 2), "Rajapinta/007/old.csv": (1, 2)}
+    assert IncrementalIngest(spark, deployment, folder).run().commits() == second.commits()
+
+
 def test_restore_rehearsal(spark, deployment):
     got = {(r.tenant, r.TapahtumaId): r for r in audits.restore_rehearsal(spark, deployment).collect()}
     assert {k: (r.Id, r.effect) for k, r in got.items()} == {
