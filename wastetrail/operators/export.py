@@ -25,6 +25,8 @@ from wastetrail.operators.batch import DisplayColumn
 LINE_BUCKET = 4096
 # Characters windows-1252 can encode beyond Latin-1's printable range, in code-page order 0x80-0x9F.
 WINDOWS_1252_EXTRA = "€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š›œžŸ"
+# The same bytes read as Latin-1; the code page leaves five of them unused.
+WINDOWS_1252_BYTES = "".join(chr(b) for b in range(0x80, 0xA0) if b not in (0x81, 0x8D, 0x8F, 0x90, 0x9D))
 # Characters that an encoding has no byte for.
 UNENCODABLE = {"iso-8859-1": r"[^\x00-\xFF]",
                "windows-1252": rf"[^\x00-\x7F\xA0-\xFF{WINDOWS_1252_EXTRA}]"}
@@ -124,10 +126,19 @@ def lost_characters(text: Column, encoding: Column) -> Column:
 
 def encoded(text: Column, encoding: Column) -> Column:
     """The text's bytes in an encoding of ``UNENCODABLE``, UTF-8 for all others; what has none becomes '?'."""
-    out = F.encode(text, "UTF-8")
-    for name in UNENCODABLE:
-        out = F.when(F.lower(encoding) == name, F.encode(encodable(text, F.lit(name)), name)).otherwise(out)
-    return out
+    kind, held = F.lower(encoding), encodable(text, encoding)
+    return (F.when(kind == "iso-8859-1", F.encode(held, "ISO-8859-1"))
+            .when(kind == "windows-1252", F.encode(
+                F.translate(held, WINDOWS_1252_EXTRA, WINDOWS_1252_BYTES), "ISO-8859-1"))
+            .otherwise(F.encode(text, "UTF-8")))
+
+
+def decoded(content: Column, encoding: Column) -> Column:
+    """The text of bytes that ``encoded`` made."""
+    kind, latin = F.lower(encoding), F.decode(content, "ISO-8859-1")
+    return (F.when(kind == "iso-8859-1", latin)
+            .when(kind == "windows-1252", F.translate(latin, WINDOWS_1252_BYTES, WINDOWS_1252_EXTRA))
+            .otherwise(F.decode(content, "UTF-8")))
 
 
 def line_numbers(rows: DataFrame, group: str, order: str, bucket_size: int = LINE_BUCKET) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wastetrail.operators import report
 from wastetrail.operators.batch import BatchPlan
-from wastetrail.operators.export import csv_lines, encoded, file_layouts, json_objects
+from wastetrail.operators.export import csv_lines, decoded, encoded, file_layouts, json_objects
 from wastetrail.operators.ledger import combine_batches, conform, ledger_columns, ledger_type
 from wastetrail.plans.context import Deployment
 from wastetrail.plans.workspace import new_folder, persist
@@ -222,8 +222,6 @@ def write_exports(ctx: RunContext, plan: BatchPlan, files: DataFrame, name: Colu
     csv, json = layouts.where("format_kind = 'csv'"), layouts.where("format_kind = 'json'")
     lines = csv_lines(rows, csv, plan.columns).select("path", F.col("line_no").alias("place"), "line").unionByName(
         json_objects(rows, json, plan.columns).select("path", F.col("record").alias("place"), F.col("object").alias("line")))
-    # Characters outside these code pages are '?' in the lines already.
-    ctx.spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     encoding = F.when(F.col("format_kind") == "csv", F.col("file_encoding")).otherwise("utf-8")
     return write_named_files(
         lines.join(layouts.select("path", "target", encoding.alias("encoding")), "path")
@@ -276,11 +274,7 @@ def export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     from wastetrail.sources.delimited import split_records
 
     texts = _read_back(_export_only(batch_pass(spark, base_dir), "csv"))
-    enc = F.lower("file_encoding")
-    text = (F.when(enc == "iso-8859-1", F.decode("content", "ISO-8859-1"))
-            .when(enc == "windows-1252", F.decode("content", "windows-1252"))
-            .otherwise(F.decode("content", "UTF-8")))
-    return texts.select("tenant", F.posexplode(split_records(text)).alias("line_no", "line")).select(
+    return texts.select("tenant", F.posexplode(split_records(decoded(F.col("content"), F.col("file_encoding")))).alias("line_no", "line")).select(
         "tenant", F.col("line_no").cast("int"), "line")
 
 
