@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 import zlib
 
 import numpy as np
@@ -50,10 +51,9 @@ def test_words_get_the_ids_of_the_tokenizer():
     rng = random.Random(5)
     letters = "abcdefghijklmnopqrstuvwxyzETAOIN''0123.,-!?éèüößÄÑ×÷ÿÀ&#<>/İσΣ中\u0301\x01"  # made up for this test
     words = ["".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(5000)]
-    words += ["<|endoftext|>", "</w>", "they're", "x" * 5000, "'s", "''s", "é" * 300]
+    words += ["<|ENDoftext|>", "</w>", "they're", "x" * 5000, "'s", "''s", "é" * 300]
     encoder, tokenizer = packing.WordIds(packing.tokenizer_file()), Tokenizer.from_str(packing.tokenizer_file())
-    tokenizer.encode_special_tokens = True
-    for text in [*words, " ".join(words)]:
+    for text in [*words, " ".join(words), "One<|endoftext|>two <|startoftext|>", "<|endoftext|>"]:
         assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == tokenizer.encode(
             text, add_special_tokens=False).ids
 
@@ -283,3 +283,21 @@ def test_empty_tables(spark):
     assert vector_search.nearest(spark.createDataFrame([], "vec_id long, embedding array<long>"),
                                  F.lit(True)).count() == 0
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
+def test_comments_and_adverts_within_an_article_are_left_out():
+    # Made-up page: a comment marked up as an article, and adverts and buttons within lines of text.
+    long = "word " * 60
+    page = (f"<body><article><h1>Title</h1><p>{long}one<span class=advert>Buy <span>now</span> here</span>two</p>"
+            f"<p>{long}<a class='share-button' href=x>Share</a><a href=y>kept</a></p><p>{long}"
+            f"<a class=ad><div>Block advert</div></a>end<span class=ad>open</p><p>last</p>"
+            f"<article class=comment><p>{long}comment</p></article></article></body>")
+    left = html_text.main_text(page).split()
+    assert [w for w in left if w != "word"] == ["Title", "onetwo", "kept", "end", "last"]
+
+
+def test_deep_nesting_takes_linear_time():
+    page = "<div>" * 30_000 + "text" + "</b></section>" * 30_000
+    start = time.perf_counter()
+    assert html_text.parse(page).chars == 0
+    assert time.perf_counter() - start < 5

@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -57,6 +58,7 @@ class Node:
     words: str = ""  # class names, id and role
     unsure: bool = False  # only an id that may be made from a heading speaks against it
     apart: bool = False  # it is unsure, or an element around it is
+    same: int = 0  # open elements of its name within a line that it hides
     parts: list = field(default_factory=list)  # text and child nodes in page order
     chars: int = 0
     link_chars: int = 0
@@ -73,16 +75,34 @@ def _is_aside(name: str, words: str, parent: Node) -> bool:
         while parent and parent.name not in ("article", "main"):
             parent = parent.parent
         return parent is None
-    return name not in ("html", "body", "article", "main") and bool(words and ASIDE_WORDS.search(words))
+    if name == "article":  # one within another may be a comment on it
+        while parent and parent.name != "article":
+            parent = parent.parent
+        if parent is None:
+            return False
+    return name not in ("html", "body", "main") and bool(words and ASIDE_WORDS.search(words))
+
+
+def _names(attributes: str) -> list[tuple[str, str]]:
+    """The class names, id and role among a tag's attributes, each with its kind."""
+    return [(kind.lower(), "".join(m)) for kind, *m in NAMES.findall(attributes)] if attributes else []
 
 
 def parse(page: str) -> Node:
     """The tree of block elements. Tags within a line leave no trace but the count of links.
 
-    End tags without a start are skipped, and open elements end with their parent.
+    Those named as adverts or the like are nodes too, so that they can be left out. End tags without a
+    start are skipped, and open elements end with their parent.
     """
     root = node = Node("body")
-    open_links, links, at = 0, 0, 0
+    open_links, at = 0, 0
+    opened = Counter()  # names of the elements around the current place
+
+    def leave(to: Node) -> None:
+        nonlocal node
+        while node is not to:
+            opened[node.name] -= 1
+            node = node.parent
 
     def add(text: str) -> None:
         if text and not node.aside:
@@ -103,6 +123,19 @@ def parse(page: str) -> Node:
             if not end:
                 close = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
                 at = close.end() if close else len(page)
+        elif name in INLINE and end and opened[name]:
+            while node.name != name:
+                leave(node.parent)
+            if node.same:
+                node.same -= 1
+            else:
+                leave(node.parent)
+        elif name in INLINE and node.name == name:
+            node.same += 1
+        elif name in INLINE and attributes and ASIDE_WORDS.search(" ".join(m for k, m in _names(attributes) if k != "id")):
+            node.parts.append(Node(name, node, True))
+            node = node.parts[-1]
+            opened[name] += 1
         elif name == "a":
             open_links = 0 if end else 1
             node.link_tags += not end
@@ -112,11 +145,10 @@ def parse(page: str) -> Node:
         elif name in VOID:
             node.parts.append(" ")
         elif end:
-            above = node
-            while above and above.name != name:
-                above = above.parent
-            if above and above.parent:
-                node = above.parent
+            if opened[name]:
+                while node.name != name:
+                    leave(node.parent)
+                leave(node.parent)
             node.parts.append(" ")
         elif name not in ("html", "body"):
             above = node
@@ -127,13 +159,15 @@ def parse(page: str) -> Node:
                         not (above.name in ENDED_BY and name in ENDED_BY[above.name]):
                     above = above.parent
                 above = above.parent if above.name in ENDED_BY and name in ENDED_BY[above.name] else node
-            names = [(kind.lower(), "".join(m)) for kind, *m in NAMES.findall(attributes)] if attributes else []
+            names = _names(attributes)
             words, others = " ".join(m for _, m in names), " ".join(m for kind, m in names if kind != "id")
             aside = _is_aside(name, words, above)
             unsure = aside and (name in TITLED or "section" in others.split()) and not _is_aside(name, others, above)
             new = Node(name, above, above.aside or aside and not unsure, words, unsure, above.apart or unsure)
             above.parts.append(new)
+            leave(above)
             node, open_links = new, 0
+            opened[name] += 1
     add(page[at:])
     return root
 

@@ -51,13 +51,15 @@ class WordIds:
 
     For tokenizers that ignore letter case, cut words at ``PIECES`` and number tokens in the order of
     their merges. Plain words that are new to a task get their ids from a faster encoder with the same
-    merges; all others go to the tokenizer itself.
+    merges; all others go to the tokenizer itself. So do whole texts that hold one of its special tokens.
     """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # A text is searched for special tokens as it stands; a word in lower case must not turn into one.
+        self.special = [t["content"].encode() for t in json.loads(tokenizer)["added_tokens"]]
+        self.tokenizer.encode_special_tokens = True
         ranks = merge_ranks(tokenizer)
         self.merges = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
         self.ends = np.zeros(max(ranks.values()) + 1, bool)
@@ -65,6 +67,8 @@ class WordIds:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes | None) -> bytes:
+        if text and any(token in text for token in self.special):
+            return self._encode_whole(text.decode(errors="replace"))
         words = (text or b"").lower().split()
         ids = list(map(self.known.get, words))
         if None in ids:
@@ -76,6 +80,12 @@ class WordIds:
             ids = map(self.known.get, words)
         return b"".join(ids)
 
+    def _encode_whole(self, text: str) -> bytes:
+        self.tokenizer.encode_special_tokens = False
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.tokenizer.encode_special_tokens = True
+        return array("I", ids).tobytes()
+
     def _learn(self, new: set[bytes]) -> None:
         texts = {w: w.decode(errors="replace") for w in new}
         plain = [w for w, t in texts.items() if PLAIN.fullmatch(t)]

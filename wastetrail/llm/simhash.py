@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from wastetrail.llm.components import connected_components
+from wastetrail.llm.shares import per_share, share_of, shares_seen
 from wastetrail.plans.workspace import new_folder, persist
 from wastetrail.sources.tables import read_table
 
@@ -125,12 +126,14 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, radius: int = 2
     folder = lambda: new_folder(docs.sparkSession, "simhash")
     prints = persist(docs.select("doc_id", fingerprint(F.col("text"), words_per_shingle).alias("fingerprint")),
                      folder())
-    distinct = persist(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), folder())
+    # Texts of one fingerprint may be very many, so they are looked up in shares.
+    prints = prints.withColumn("share", share_of("doc_id"))
+    distinct = persist(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), shares_seen()), folder())
     nodes = connected_components(near_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
     linked = nodes.join(distinct, "fingerprint")
     least = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = distinct.join(linked.join(least, "root").select("fingerprint", "component_id"), "fingerprint", "left")
-    return (prints.join(groups, "fingerprint")
+    return (prints.join(per_share(groups), ["fingerprint", "share"])
             .select("doc_id", "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")))
 
 
