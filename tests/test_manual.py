@@ -1,7 +1,10 @@
 """Serving manual run requests in order: consumption of files, stops at failures, rejections."""
 
+from wastetrail.plans import manual
 from wastetrail.plans.manual import serve_requests
 
+from .deployment import csv_text, event, tenant, ts, write_deployment
+
 # Made-up tenants: enabled flag, runs that succeed before the walk stops, outcome from then on.
 WALKS = {
     "alpha": (True, 2, "no data"),
@@ -21,7 +24,7 @@ def test_requests_consume_files_and_stop_at_failures():
     requests = (_req(1, "alpha", "gamma") + _req(2) + _req(3, "alpha", "beta", "delta")
                 + _req(4, "alpha", "delta") + _req(5, "delta"))
     answers, consumed = serve_requests(requests, WALKS)
-    got = [(rid, run, tenant, response, status) for rid, run, tenant, response, status, _ in answers]
+    got = [(rid, run, tenant, response, status) for rid, run, tenant, response, status, *_ in answers]
     assert got == [
         (1, 1, "alpha", "success", 200),
         (1, 2, "gamma", "Customer is not enabled.", 200),
@@ -39,3 +42,20 @@ def test_requests_consume_files_and_stop_at_failures():
 def test_unknown_walk_counts_as_disabled():
     answers, consumed = serve_requests(_req(1, "omega"), {})
     assert answers[0][3] == "Customer is not enabled." and consumed == []
+
+
+def test_runs_build_on_what_others_left(spark, scratch):
+    good = lambda *keys, **values: csv_text([event(k, **values) for k in keys]).encode()
+    files = [(f"Rajapinta/a/{i}.csv", ts(i), good("K0", f"K{i}")) for i in range(1, 5)]
+    files += [("Rajapinta/b/x.csv", ts(1), good("K1")), ("Rajapinta/c/off.csv", ts(1), good("K1"))]
+    folder = write_deployment(
+        spark, scratch, [tenant("a", [100]), tenant("b", [100], fmt="xml"), tenant("c", [100], enabled=False)], files,
+        requests=[(1, ts(2), "a, b,c"), (2, ts(1), " A,c"), (3, ts(3), ",")])
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in manual.manual_run_between_daily_runs(spark, folder).collect()}
+    assert got == {
+        (1, None, "a"): ("success", "Rajapinta/a/4.csv", 2, 2), (1, None, "b"): ("failed", "Rajapinta/b/x.csv", 1, 1),
+        (1, None, "c"): ("disabled", "Rajapinta/c/off.csv", 0, 0),
+        (2, 2, "a"): ("success", "Rajapinta/a/3.csv", 2, 1), (2, 2, "c"): ("disabled", "Rajapinta/c/off.csv", 0, 0),
+        (2, 1, "a"): ("success", "Rajapinta/a/2.csv", 2, 1), (2, 1, "b"): ("failed", "Rajapinta/b/x.csv", 1, 0),
+        (3, None, "a"): ("success", "Rajapinta/a/1.csv", 2, 1), (3, None, "b"): ("failed", "Rajapinta/b/x.csv", 1, 0),
+        (3, None, "c"): ("disabled", "Rajapinta/c/off.csv", 0, 0)}

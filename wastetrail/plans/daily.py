@@ -316,9 +316,9 @@ class DailyJob:
 
     RETRIES = 2
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, state: LastingState | None = None):
         self.ctx = RunContext(spark, base_dir)
-        self.state = LastingState.configured(spark)
+        self.state = state or LastingState.configured(spark)
 
     def run(self) -> "DailyJob":
         ctx = self.ctx

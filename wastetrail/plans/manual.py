@@ -16,12 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wastetrail.plans.backlog import Backlog, merge_files
-from wastetrail.plans.daily import (
-    FAILED, NO_DATA, SUCCESS, RunContext, file_name, helsinki_stamp, write_exports, write_reports,
-)
-from wastetrail.plans.workspace import persist
+from wastetrail.operators.ledger import conform
+from wastetrail.plans.backlog import Backlog, deliver, inserted_rows, merge_files
+from wastetrail.plans.daily import FAILED, NO_DATA, SUCCESS, DailyJob, RunContext
+from wastetrail.plans.workspace import new_folder, persist
+from wastetrail.sinks.archive import apply_moves
+from wastetrail.sinks.lasting import LastingState
 from wastetrail.sources import configs, landing
+from wastetrail.sources.tables import read_table
 
 # Answers of a manual run, per tenant outcome.
 RESPONSES = {
@@ -31,13 +33,14 @@ RESPONSES = {
     FAILED: "Ajo epäonnistui",
 }
 
-ANSWER_SCHEMA = "request_id bigint, run int, tenant string, response string, status int, seq int"
+ANSWERS = ("request_id bigint, run int, tenant string, response string, status int, seq int, outcome string, "
+           "rank int")
 
 
 def serve_requests(requests: list, walks: dict[str, tuple[bool, int, str]]) -> tuple[list, list]:
     """Scan requests in order. ``walks``: tenant -> (enabled, successes before stop, outcome at stop).
 
-    Returns answers and the (tenant, rank, seq) of every file a run merged or archived.
+    Returns answers (see ``ANSWERS``) and the (tenant, rank, seq) of every file a run merged or archived.
     """
     used: dict[str, int] = {}
     answers, consumed = [], []
@@ -53,11 +56,12 @@ def serve_requests(requests: list, walks: dict[str, tuple[bool, int, str]]) -> t
     for rid in order:
         runs = sorted(by_request[rid])
         if not runs:
-            answers.append((rid, None, None, None, 400, None))
+            answers.append((rid, None, None, None, 400, None, None, None))
             continue
         for run, tenant in runs:
             seq += 1
             enabled, successes, stop = walks.get(tenant, (False, 0, "disabled"))
+            rank = used.get(tenant, 0) + 1  # of the tenant's newest file at that time
             if not enabled:
                 outcome = "disabled"
             elif used.get(tenant, 0) < successes:
@@ -68,44 +72,93 @@ def serve_requests(requests: list, walks: dict[str, tuple[bool, int, str]]) -> t
                 outcome = stop
                 if stop == FAILED:
                     consumed.append((tenant, used.get(tenant, 0) + 1, seq))
-            answers.append((rid, run, tenant, RESPONSES[outcome], 200, seq))
+            answers.append((rid, run, tenant, RESPONSES[outcome], 200, seq, outcome, rank))
             if outcome == FAILED:
                 break
     return answers, consumed
 
 
+class ManualJob:
+    """All manual run requests, served on the ledger and archive that the last run left.
+
+    As for the daily job, that is the lasting state if one is set, else the stored ledger.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, state: LastingState | None = None):
+        self.state = state or LastingState.configured(spark)
+        self.earlier = self.state.moves() if self.state else None
+        listing = apply_moves(read_table(spark, base_dir, "landing_files"), self.earlier)
+        self.ctx = RunContext(spark, base_dir, given={"landing_files": listing})
+        last = self.state.ledger(self.ctx.ledger_fields()) if self.state else None
+        self.before = self.ledger = last or self.ctx.stored_ledger()
+
+    def _walks(self) -> dict[str, tuple[bool, int, str]]:
+        stops = self.backlog.walk.groupBy("tenant").agg(
+            F.min("stop_rank").alias("stop_rank"), F.count(F.lit(1)).alias("files"),
+            F.min_by("outcome", F.when(F.col("rank") == F.col("stop_rank"), F.col("rank"))).alias("stop_outcome"))
+        walks = {r["name"]: (bool(r["enabled"]), 0, NO_DATA)
+                 for r in self.ctx.tenants.select("name", "enabled").collect()}
+        for r in stops.collect():
+            successes = (r["stop_rank"] - 1) if r["stop_rank"] is not None else r["files"]
+            stop = r["stop_outcome"] if r["stop_rank"] is not None else NO_DATA
+            walks[r["tenant"]] = (walks.get(r["tenant"], (True,))[0], successes, stop)
+        return walks
+
+    def run(self) -> "ManualJob":
+        ctx, d = self.ctx, self.ctx.d
+        self.backlog = Backlog(ctx)
+        requests = d.tables.run_requests
+        resolved = configs.resolve_manual_requests(requests, d.tenant_configs).join(
+            requests.select("request_id", "requested_at"), "request_id")
+        ordered = resolved.orderBy("requested_at", "request_id", "run").collect()
+        answers, consumed = serve_requests([r.asDict() for r in ordered], self._walks())
+        self.answers = ctx.spark.createDataFrame(answers, ANSWERS)
+        used = ctx.spark.createDataFrame(consumed, "tenant string, rank int, seq int")
+        files = self.backlog.walk.join(used, ["tenant", "rank"]).where(F.col("conforms"))
+        self.merged = persist(files.groupBy("path", "tenant", "outcome").agg(F.min("seq").alias("seq")), ctx.sub("merged"))
+        if consumed:
+            self.ledger = merge_files(ctx, self.backlog.plan, self.merged.select("path", "seq"), self.before, F.col("seq"))
+            moves = deliver(ctx, self.backlog.plan, self.ledger,
+                            self.merged.where(F.col("outcome") == SUCCESS).select("tenant", "path"))
+            if self.state:
+                self.state.save(self.ledger, moves if self.earlier is None else moves.unionByName(self.earlier))
+        return self
+
+    def details(self) -> DataFrame:
+        """Per answered tenant of a request: outcome, the file found, rows merged and keys that were new."""
+        d = self.ctx.d
+        rows = conform(self.backlog.plan.clean_rows(require_conform=True), d.base, d.names.key, d.names.date)
+        rows = rows.join(self.merged.select("path", "seq"), "path").where(~F.col(d.names.weight).eqNullSafe(0))
+        counts = inserted_rows(rows, self.before.df(), F.col("seq"), d.names.key).join(
+            self.merged.select("path", F.col("seq").alias("first_seq")), "path").drop("tenant")
+        found = landing.pending_files(d.landing_files, d.tenant_configs).select("tenant", "rank", "path")
+        inserted = F.when(F.col("seq") == F.col("first_seq"), F.col("inserted"))  # a later run finds the keys stored
+        return (self.answers.where("tenant IS NOT NULL").join(found, ["tenant", "rank"], "left").join(counts, "path", "left")
+                .select("request_id", "tenant", "outcome", "path",
+                        F.coalesce("merged_rows", F.lit(0)).cast("long").alias("merged_rows"),
+                        F.coalesce(inserted, F.lit(0)).cast("long").alias("inserted")))
+
+
 def manual_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answer every manual run request in time order; successes write what the daily job writes."""
-    ctx = RunContext(spark, base_dir)
-    d = ctx.d
-    backlog = Backlog(ctx)
-    requests = d.tables.run_requests
-    resolved = configs.resolve_manual_requests(requests, d.tenant_configs).join(
-        requests.select("request_id", "requested_at"), "request_id")
-    ordered = resolved.orderBy("requested_at", "request_id", "run").collect()
-    stops = backlog.walk.groupBy("tenant").agg(
-        F.min("stop_rank").alias("stop_rank"), F.count(F.lit(1)).alias("files"),
-        F.min_by("outcome", F.when(F.col("rank") == F.col("stop_rank"), F.col("rank"))).alias("stop_outcome"))
-    walks = {r["name"]: (bool(r["enabled"]), 0, NO_DATA) for r in ctx.tenants.select("name", "enabled").collect()}
-    for r in stops.collect():
-        successes = (r["stop_rank"] - 1) if r["stop_rank"] is not None else r["files"]
-        stop = r["stop_outcome"] if r["stop_rank"] is not None else NO_DATA
-        walks[r["tenant"]] = (walks.get(r["tenant"], (True,))[0], successes, stop)
-    answers, consumed = serve_requests([r.asDict() for r in ordered], walks)
-    answered = spark.createDataFrame(answers, ANSWER_SCHEMA)
-
-    if consumed:
-        used = spark.createDataFrame(consumed, "tenant string, rank int, seq int")
-        files = backlog.walk.join(used, ["tenant", "rank"]).where(F.col("conforms"))
-        first_seq = files.groupBy("path", "tenant", "outcome").agg(F.min("seq").alias("seq"))
-        plan = backlog.plan
-        ledger = merge_files(ctx, plan, first_seq.select("path", "seq"), ctx.stored_ledger(), F.col("seq"))
-        successes = first_seq.where(F.col("outcome") == SUCCESS).select("tenant", "path")
-        write_reports(ctx, ledger, successes.select("tenant"))
-        write_exports(ctx, plan, successes, file_name(helsinki_stamp()))
-        src = ctx.tenants.select(F.col("name").alias("tenant"), "source_container")
-        persist(first_seq.where(F.col("outcome") == SUCCESS).join(src, "tenant").select(
-            "tenant", F.col("path").alias("source"),
-            landing.archive_target(F.col("path"), F.col("source_container")).alias("target")),
-            ctx.sub("archive"))
-    return answered.select("request_id", "run", "tenant", "response", "status")
+    return ManualJob(spark, base_dir).run().answers.select("request_id", "run", "tenant", "response", "status")
+
+
+def manual_run_between_daily_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the daily job, the manual requests and the daily job again, each on what the one before left.
+
+    One row per stage (1 to 3), request (stage 2 only) and tenant: outcome, path, merged_rows and inserted,
+    the merged rows whose key the tenant's ledger lacked before.
+    """
+    folder = new_folder(spark, "lasting")
+
+    def daily_stage(stage: int) -> DataFrame:
+        job = DailyJob(spark, base_dir, LastingState(spark, folder)).run()
+        new = job.first.assigned.where("inserted").groupBy("tenant").agg(F.count(F.lit(1)).alias("inserted"))
+        return job.summary().join(new, "tenant", "left").select(
+            F.lit(stage).alias("stage"), F.lit(None).cast("bigint").alias("request_id"), "tenant", "outcome", "path",
+            "merged_rows", F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"))
+
+    first = daily_stage(1)
+    manual = ManualJob(spark, base_dir, LastingState(spark, folder)).run().details()
+    return first.unionByName(manual.withColumn("stage", F.lit(2))).unionByName(daily_stage(3))
