@@ -20,6 +20,14 @@ def test_cleaning_uses_no_python(spark, data_dir):
         assert python_node not in plan
 
 
+def test_checked_files_are_parsed_once(spark, data_dir):
+    d = Deployment(spark, f"{data_dir}/sf0.001")
+    assert len([s for s in _scans(d.pending_plan.typed) if "content" in s]) == 1
+    # Rows and status are read back from what that one parse wrote.
+    for df in (d.checked_plan.clean_rows(), d.checked_plan.findings()):
+        assert _scans(df) and not any("landing_files" in s for s in _scans(df))
+
+
 def test_listing_never_reads_content(spark, data_dir):
     d = Deployment(spark, f"{data_dir}/sf0.001")
     scans = [s for s in _scans(landing.pending_files(d.landing_files, d.tenant_configs)) if "landing_files" in s]

@@ -25,6 +25,7 @@ CASES = {
     "non_recycled_share": (reporting.non_recycled_share, reporting_sql.NON_RECYCLED_SHARE_SQL),
     "reporting_period": (reporting.reporting_period, reporting_sql.REPORTING_PERIOD_SQL),
     "waste_report": (reporting.waste_report, reporting_sql.WASTE_REPORT_SQL),
+    "waste_composition": (reporting.waste_composition, reporting_sql.WASTE_COMPOSITION_SQL),
     "tenant_isolation_audit": (reporting.tenant_isolation_audit, reporting_sql.TENANT_ISOLATION_AUDIT_SQL),
     "ledger_duplicate_keys": (reporting.ledger_duplicate_keys, reporting_sql.LEDGER_DUPLICATE_KEYS_SQL),
     "unbucketed_disposal_rows": (reporting.unbucketed_disposal_rows, reporting_sql.UNBUCKETED_DISPOSAL_ROWS_SQL),

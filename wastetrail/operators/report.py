@@ -147,3 +147,36 @@ def report_documents(ledger: DataFrame, unit: str = "tonnes") -> DataFrame:
         F.struct(_class_object("n").alias("nonHazardous"), _class_object("h").alias("hazardous"))
         .alias("wasteByHazardousness"))
     return per_tenant.select("tenant", F.to_json(doc, {"ignoreNullFields": "false"}).alias("report"))
+
+
+def composition(ledger: DataFrame, weight: str = "Paino", ewc: str = "EWCkoodi", date: str = "Pvm") -> DataFrame:
+    """Each tenant's waste by year and catalogue code, with subtotals, shares and the weight of the year before.
+
+    A code's six digits count, whatever blanks and asterisks it is written with; anything else is 'unknown'.
+    Events are added up by code first, and subtotals from those sums.
+    """
+    digits = F.regexp_replace(ewc, r"[ *]", "")
+    code = F.when(digits.rlike(r"^[0-9]{6}\z"), digits).otherwise("unknown")
+    year = F.when(F.col(date).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.year(F.try_to_date(date, "yyyy-MM-dd")))
+    by_code = ledger.groupBy("tenant", year.alias("year"), code.alias("full")).agg(
+        F.count(F.lit(1)).alias("events"), F.coalesce(F.sum(weight), F.lit(0)).cast("decimal(28,3)").alias("weight"))
+
+    def level(name: str, of: Column) -> Column:
+        return F.struct(F.lit(name).alias("level"), of.alias("code"))
+
+    def first(n: int) -> Column:
+        return F.when(F.col("full") == "unknown", "unknown").otherwise(F.left("full", F.lit(n)))
+
+    levels = F.array(level("total", F.lit("all")), level("chapter", first(2)), level("subchapter", first(4)),
+                     level("code", F.col("full")))
+    rows = by_code.select("tenant", "year", "events", "weight", F.inline(levels)).groupBy(
+        "tenant", "year", "level", "code").agg(
+        F.sum("events").alias("events"), F.sum("weight").cast("decimal(28,3)").alias("weight"))
+    totals = rows.where("level = 'total'").select("tenant", F.col("year").alias("_year"), F.col("weight").alias("total"))
+    before = rows.select("tenant", "level", "code", (F.col("year") + 1).alias("year"), F.col("weight").alias("previous"))
+    rows = rows.join(before, ["tenant", "level", "code", "year"], "left").alias("r").join(
+        totals.alias("t"), (F.col("r.tenant") == F.col("t.tenant")) & F.col("year").eqNullSafe(F.col("_year")))
+    return rows.select(
+        "r.tenant", "year", "level", "code", "events", F.col("weight").cast("decimal(38,3)").alias("weight"),
+        F.when(F.col("total") != 0, _percentage(F.col("weight"), F.col("total"))).cast("double").alias("share"),
+        F.col("previous").cast("decimal(38,3)").alias("previous_weight"))

@@ -107,3 +107,8 @@ def unbucketed_disposal_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.where(is_final_disposal(F.col("Tuoteryhma"))).select(
         "tenant", "Id", "TapahtumaId", "Paino", s.cast("decimal(17,2)").alias("rate_sum")).where(
         F.col("rate_sum").isNull() | (F.col("rate_sum") < 0) | (F.col("rate_sum") > 100))
+
+
+def waste_composition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly composition of each tenant's waste by catalogue chapter, subchapter and code."""
+    return report.composition(read_ledger(spark, base_dir))

@@ -137,3 +137,24 @@ WHERE coalesce(Tuoteryhma IN ('AS', 'KAA', 'VI'), false)
   AND (Materiaalihyotyaste IS NULL OR Energiahyotyaste IS NULL
        OR Materiaalihyotyaste + Energiahyotyaste < 0 OR Materiaalihyotyaste + Energiahyotyaste > 100)
 """
+
+WASTE_COMPOSITION_SQL = r"""
+WITH events AS (
+  SELECT tenant, Paino, replace(replace(EWCkoodi, ' ', ''), '*', '') AS digits,
+         CASE WHEN regexp_full_match(Pvm, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN year(TRY_CAST(Pvm AS DATE)) END AS y
+  FROM ledger_rows),
+coded AS (SELECT *, CASE WHEN regexp_full_match(digits, '[0-9]{6}') THEN digits END AS c FROM events),
+leveled AS (
+  SELECT tenant, y, Paino, 'total' AS level, 'all' AS code FROM coded
+  UNION ALL SELECT tenant, y, Paino, 'chapter', coalesce(left(c, 2), 'unknown') FROM coded
+  UNION ALL SELECT tenant, y, Paino, 'subchapter', coalesce(left(c, 4), 'unknown') FROM coded
+  UNION ALL SELECT tenant, y, Paino, 'code', coalesce(c, 'unknown') FROM coded),
+sums AS (SELECT tenant, y, level, code, count(*) AS events, coalesce(sum(Paino), 0) AS w FROM leveled GROUP BY ALL)
+SELECT s.tenant, CAST(s.y AS INT) AS year, s.level, s.code, s.events, CAST(s.w AS DECIMAL(38,3)) AS weight,
+  CASE WHEN t.w != 0 THEN sign(s.w) * sign(t.w) * CAST(
+    (abs(CAST(s.w * 1000 AS HUGEINT)) * 20000 + abs(CAST(t.w * 1000 AS HUGEINT)))
+    // (2 * abs(CAST(t.w * 1000 AS HUGEINT))) AS DOUBLE) / 100 END AS share,
+  CAST(p.w AS DECIMAL(38,3)) AS previous_weight
+FROM sums s JOIN sums t ON t.level = 'total' AND t.tenant = s.tenant AND t.y IS NOT DISTINCT FROM s.y
+LEFT JOIN sums p ON p.tenant = s.tenant AND p.level = s.level AND p.code = s.code AND p.y = s.y - 1
+"""
