@@ -122,6 +122,14 @@ def test_drain_equals_repeated_daily_passes(spark, deployment):
     assert float(a1.Paino) == 9.0
 
 
+def test_snapshot_lineage(spark, deployment):
+    got = {r.tenant: r for r in backlog.ledger_snapshot_lineage(spark, deployment).collect()}
+    assert {t: (r.last_run, r.touched, r.path, r.ledger_rows) for t, r in got.items()} == {
+        "alpha": (2, 2, "Rajapinta/alpha/a_mid.CSV", 4), "beta": (1, 1, "Rajapinta/beta/b_new.csv", 2),
+        "delta": (1, 1, "Rajapinta/delta/d.csv", 1)}
+    assert got["beta"].snapshot == got["delta"].snapshot != got["alpha"].snapshot
+
+
 def test_stream_restart_gives_the_same_ledger(spark, deployment):
     first = IncrementalIngest(spark, deployment).run()
     ledger = _content(first.ledger())
