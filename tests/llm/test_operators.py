@@ -301,3 +301,11 @@ def test_deep_nesting_takes_linear_time():
     start = time.perf_counter()
     assert html_text.parse(page).chars == 0
     assert time.perf_counter() - start < 5
+
+
+def test_vectors_meet_those_of_their_own_length(spark):
+    rows = [(1, [1, 2]), (2, [3, 4]), (3, [1, 1, 1]), (4, [2, 0, 5]), (5, [7]), (6, []), (7, None), (8, [0, 1])]
+    found = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<long>"), F.lit(True))
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in found.collect()}
+    assert got == {(1, 1): (2, 11), (1, 2): (8, 2), (2, 1): (1, 11), (2, 2): (8, 4), (8, 1): (2, 4), (8, 2): (1, 2),
+                   (3, 1): (4, 7), (4, 1): (3, 7)}

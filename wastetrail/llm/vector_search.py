@@ -58,20 +58,19 @@ def best_in_tile(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """The k best other vectors for each query vector: query_id, rank (from 1), vec_id, score.
 
-    ``vectors`` has the columns vec_id and embedding, an array of whole numbers; vectors that are null,
-    empty or of another length than most take no part. Equal scores rank by vec_id. Every query
-    meets every vector: tiles of queries are dealt to tiles of vectors, so no task holds more than one
-    of each.
+    ``vectors`` has the columns vec_id and embedding, an array of whole numbers; null and empty ones take
+    no part. Vectors of different lengths have no inner product, so each length is searched on its own.
+    Equal scores rank by vec_id. Every query meets every vector of its length: tiles of queries are dealt
+    to tiles of vectors, so no task holds more than one of each.
     """
-    dims = vectors.groupBy(F.size("embedding").alias("n")).count().where("n > 0").orderBy(F.desc("count"), "n").first()
-    rows = vectors.select("vec_id", "embedding", is_query.alias("is_query")).where(
-        (F.size("embedding") == (dims["n"] if dims else 0)) & F.col("vec_id").isNotNull())
+    rows = vectors.select("vec_id", "embedding", F.size("embedding").alias("dims"), is_query.alias("is_query")).where(
+        (F.col("dims") > 0) & F.col("vec_id").isNotNull())
     total, asked = rows.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
     tiles, query_tiles = max(1, -(-total // TILE)), max(1, -(-asked // QUERIES))
     tile = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    targets = rows.select("vec_id", "embedding", tile(tiles, 1).alias("tile"), every(query_tiles).alias("query_tile"))
-    queries = rows.where("is_query").select("vec_id", "embedding", every(tiles).alias("tile"),
+    targets = rows.select("vec_id", "embedding", "dims", tile(tiles, 1).alias("tile"), every(query_tiles).alias("query_tile"))
+    queries = rows.where("is_query").select("vec_id", "embedding", "dims", every(tiles).alias("tile"),
                                             tile(query_tiles, 2).alias("query_tile"))
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
@@ -81,7 +80,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
                              _matrix(held["embedding"]), held["vec_id"].to_numpy(), k)
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found)))
 
-    keys = ["tile", "query_tile"]
+    keys = ["dims", "tile", "query_tile"]
     found = (queries.groupBy(*keys).cogroup(targets.groupBy(*keys))
              .applyInPandas(search, "query_id long, vec_id long, score long"))
     # k rows for each query and tile: sorting them in one array keeps a query's rows in one aggregation.
