@@ -34,6 +34,8 @@ SUM = "decimal(28,7)"
 
 FIGURES = ["recovery", "disposal", "preparation_for_reuse", "recycling", "other_recovery_operations",
            "incineration", "landfilling", "other_disposal_operations", "non_recycled_weight"]
+# What is summed up; the figures derive from it.
+TERMS = ["recovery", "disposal", "recycling", "other_recovery_operations", "landfilling", "other_disposal_operations"]
 
 
 def _percentage(part: Column, total: Column) -> Column:
@@ -60,24 +62,34 @@ def _terms(weight: str, material: str, energy: str, ewc: str, group: str) -> dic
     }
 
 
-def waste_aggregate(ledger: DataFrame, weight: str = "Paino", material: str = "Materiaalihyotyaste",
-                    energy: str = "Energiahyotyaste", ewc: str = "EWCkoodi", group: str = "Tuoteryhma",
-                    date: str = "Pvm") -> DataFrame:
-    """One row per tenant and hazard class with exact decimal figures and the tenant's date range."""
-    terms = _terms(weight, material, energy, ewc, group)
+def event_day(date: str = "Pvm") -> Column:
+    """The day of an event; null if its text is no ISO date."""
+    return F.when(F.col(date).rlike(ISO_DATE), F.try_to_date(F.col(date), "yyyy-MM-dd"))
+
+
+def class_sums(weight: str = "Paino", material: str = "Materiaalihyotyaste", energy: str = "Energiahyotyaste",
+               ewc: str = "EWCkoodi", group: str = "Tuoteryhma", times: str | None = None) -> list[Column]:
+    """The exact sums behind the figures, those of hazardous waste as ``h_`` and a name, of other waste as ``n_``.
+
+    ``times`` names a column with how often a row counts; it is negative where a row takes back what it gave.
+    """
     h = is_hazardous(F.col(ewc))
-    iso = F.when(F.col(date).rlike(ISO_DATE), F.try_to_date(F.col(date), "yyyy-MM-dd"))
-    aggs = []
+    sums = []
     for cls, flag in (("n", ~h), ("h", h)):
-        for name, term in terms.items():
-            aggs.append(F.coalesce(F.sum(F.when(flag, term).cast(TERM)), F.lit(0)).cast(SUM)
-                        .alias(f"{cls}_{name}"))
-    per_tenant = ledger.groupBy("tenant").agg(
-        *aggs, F.min(iso).alias("first_day"), F.max(iso).alias("last_day"))
+        for name, term in _terms(weight, material, energy, ewc, group).items():
+            term = F.when(flag, term).cast(TERM)
+            if times is not None:
+                term = (term.cast(SUM) * F.col(times).cast("decimal(9,0)")).cast(TERM)
+            sums.append(F.coalesce(F.sum(term), F.lit(0)).cast(SUM).alias(f"{cls}_{name}"))
+    return sums
+
+
+def class_figures(sums: DataFrame, *others: str) -> DataFrame:
+    """Two rows, one per hazard class, for each row of ``class_sums`` with first_day and last_day; ``others`` stay."""
     zero = F.lit(0).cast(SUM)
     classes = []
     for cls, hazardous in (("n", False), ("h", True)):
-        c = {name: F.col(f"{cls}_{name}") for name in terms}
+        c = {name: F.col(f"{cls}_{name}") for name in TERMS}
         weight_nr = (c["other_recovery_operations"] + c["landfilling"] + c["other_disposal_operations"]).cast(SUM)
         total = (c["recovery"] + c["disposal"]).cast(SUM)
         classes.append(F.struct(
@@ -93,8 +105,13 @@ def waste_aggregate(ledger: DataFrame, weight: str = "Paino", material: str = "M
         ))
     period = F.when(F.col("first_day").isNotNull(), F.concat(
         F.date_format("first_day", "yyyy-MM-dd"), F.lit(" - "), F.date_format("last_day", "yyyy-MM-dd")))
-    return per_tenant.select("tenant", period.alias("reporting_period"),
-                             F.inline(F.array(*classes)))
+    return sums.select(*others, period.alias("reporting_period"), F.inline(F.array(*classes)))
+
+
+def waste_aggregate(ledger: DataFrame) -> DataFrame:
+    """One row per tenant and hazard class with exact decimal figures and the tenant's date range."""
+    return class_figures(ledger.groupBy("tenant").agg(
+        *class_sums(), F.min(event_day()).alias("first_day"), F.max(event_day()).alias("last_day")), "tenant")
 
 
 def waste_figures(ledger: DataFrame) -> DataFrame:
@@ -104,19 +121,23 @@ def waste_figures(ledger: DataFrame) -> DataFrame:
                       F.col("non_recycled_percentage").cast("double").alias("non_recycled_percentage"))
 
 
-def rounded_report(agg: DataFrame, unit: str = "tonnes") -> DataFrame:
-    """Weights rounded to 3 decimals half away from zero, as decimals; period and unit added."""
+def rounded_report(agg: DataFrame, unit: str = "tonnes", others: tuple[str, ...] = ()) -> DataFrame:
+    """Weights rounded to 3 decimals half away from zero, as decimals; period and unit added. ``others`` stay."""
     return agg.select(
-        "tenant", "hazardous",
+        "tenant", *others, "hazardous",
         *[F.round(F.col(f), 3).cast("decimal(25,3)").alias(f) for f in FIGURES],
         "non_recycled_percentage", "reporting_period", F.lit(unit).alias("unit"))
 
 
+def report_rows(agg: DataFrame, unit: str = "tonnes", others: tuple[str, ...] = ()) -> DataFrame:
+    """The rounded report with its figures as doubles."""
+    return rounded_report(agg, unit, others).select(
+        "tenant", *others, "hazardous", *[F.col(f).cast("double").alias(f) for f in FIGURES],
+        F.col("non_recycled_percentage").cast("double").alias("non_recycled_percentage"), "reporting_period", "unit")
+
+
 def waste_report(ledger: DataFrame, unit: str = "tonnes") -> DataFrame:
-    rep = rounded_report(waste_aggregate(ledger), unit)
-    return rep.select("tenant", "hazardous", *[F.col(f).cast("double").alias(f) for f in FIGURES],
-                      F.col("non_recycled_percentage").cast("double").alias("non_recycled_percentage"),
-                      "reporting_period", "unit")
+    return report_rows(waste_aggregate(ledger), unit)
 
 
 def _class_object(prefix: str) -> Column:
