@@ -1,24 +1,26 @@
 """Manual run requests, served one at a time in request order.
 
-Each tenant's outcome depends only on how many of its files earlier runs
-archived: its walk of pending files (``Backlog``) gives the number of runs that
-succeed before its first non-success and the outcome it keeps from then on.
-Serving requests is then a scan over the resolved request list that tracks a
-counter per tenant; the list holds one small row per requested tenant, so the
-scan runs on the driver while all file work stays in Spark. The files the scan
-consumes are merged in one ordered merge, as the requests would have merged
-them one by one; successful files then get their reports, exports and archive
-moves, as in the daily job.
+Each tenant's outcome depends only on how many runs it had before: its walk of
+pending files (``Backlog``) gives the number of runs that succeed before its
+first non-success and the outcome it keeps from then on. Which runs take place
+depends in turn on failures, since a request ends at its first. All requests
+are therefore served at once, as if all their runs took place; runs after a
+failure are then left out and the requests served again, until no run changes.
+The files that runs consume are merged in one ordered merge, as the requests
+would have merged them one by one; successful files then get their reports,
+exports and archive moves, as in the daily job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wastetrail.operators.ledger import conform
 from wastetrail.plans.backlog import Backlog, deliver, inserted_rows, merge_files
-from wastetrail.plans.daily import FAILED, NO_DATA, SUCCESS, DailyJob, RunContext
+from wastetrail.plans.daily import DISABLED, FAILED, NO_DATA, SUCCESS, DailyJob, RunContext
 from wastetrail.plans.workspace import new_folder, persist
 from wastetrail.sinks.archive import apply_moves
 from wastetrail.sinks.lasting import LastingState
@@ -27,55 +29,34 @@ from wastetrail.sources.tables import read_table
 
 # Answers of a manual run, per tenant outcome.
 RESPONSES = {
-    "disabled": "Customer is not enabled.",
+    DISABLED: "Customer is not enabled.",
     NO_DATA: "No data in source container.",
     SUCCESS: "success",
     FAILED: "Ajo epäonnistui",
 }
 
-ANSWERS = ("request_id bigint, run int, tenant string, response string, status int, seq int, outcome string, "
-           "rank int")
-
 
-def serve_requests(requests: list, walks: dict[str, tuple[bool, int, str]]) -> tuple[list, list]:
-    """Scan requests in order. ``walks``: tenant -> (enabled, successes before stop, outcome at stop).
+def serve_requests(runs: DataFrame, folder: str) -> DataFrame:
+    """Serve the runs of all requests: those that take place, with ``outcome`` and ``rank``, the tenant's file then.
 
-    Returns answers (see ``ANSWERS``) and the (tenant, rank, seq) of every file a run merged or archived.
+    ``runs``: seq (a struct that orders runs, the request before the run), request_id, run, tenant, enabled,
+    successes (runs of the tenant that succeed before its walk stops) and stop (the outcome from then on). A run's
+    outcome rests on earlier runs alone, so every pass settles at least the first request that was not right yet.
     """
-    used: dict[str, int] = {}
-    answers, consumed = [], []
-    seq = 0
-    by_request: dict[int, list] = {}
-    order: list[int] = []
-    for r in requests:
-        if r["request_id"] not in by_request:
-            by_request[r["request_id"]] = []
-            order.append(r["request_id"])
-        if r["tenant"] is not None:
-            by_request[r["request_id"]].append((r["run"], r["tenant"]))
-    for rid in order:
-        runs = sorted(by_request[rid])
-        if not runs:
-            answers.append((rid, None, None, None, 400, None, None, None))
-            continue
-        for run, tenant in runs:
-            seq += 1
-            enabled, successes, stop = walks.get(tenant, (False, 0, "disabled"))
-            rank = used.get(tenant, 0) + 1  # of the tenant's newest file at that time
-            if not enabled:
-                outcome = "disabled"
-            elif used.get(tenant, 0) < successes:
-                used[tenant] = used.get(tenant, 0) + 1
-                outcome = SUCCESS
-                consumed.append((tenant, used[tenant], seq))
-            else:
-                outcome = stop
-                if stop == FAILED:
-                    consumed.append((tenant, used.get(tenant, 0) + 1, seq))
-            answers.append((rid, run, tenant, RESPONSES[outcome], 200, seq, outcome, rank))
-            if outcome == FAILED:
-                break
-    return answers, consumed
+    earlier = Window.partitionBy("tenant").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    request = Window.partitionBy("request_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    used = F.least(F.coalesce(F.count_if("takes_place").over(earlier), F.lit(0)), F.col("successes"))
+    outcome = (F.when(~F.col("enabled"), DISABLED)
+               .when(F.col("rank") <= F.col("successes"), SUCCESS).otherwise(F.col("stop")))
+    served = runs.withColumn("takes_place", F.lit(True))
+    for step in count(1):
+        served = served.withColumn("rank", (used + 1).cast("int")).withColumn("outcome", outcome)
+        reached = F.coalesce(F.count_if(F.col("outcome") == FAILED).over(request), F.lit(0)) == 0
+        served = persist(served.withColumn("reached", reached), f"{folder}/{step}")
+        settled = served.where("reached != takes_place").isEmpty()
+        served = served.withColumn("takes_place", F.col("reached")).drop("reached")
+        if settled:
+            return served.where("takes_place").drop("takes_place")
 
 
 class ManualJob:
@@ -92,31 +73,34 @@ class ManualJob:
         last = self.state.ledger(self.ctx.ledger_fields()) if self.state else None
         self.before = self.ledger = last or self.ctx.stored_ledger()
 
-    def _walks(self) -> dict[str, tuple[bool, int, str]]:
-        stops = self.backlog.walk.groupBy("tenant").agg(
-            F.min("stop_rank").alias("stop_rank"), F.count(F.lit(1)).alias("files"),
-            F.min_by("outcome", F.when(F.col("rank") == F.col("stop_rank"), F.col("rank"))).alias("stop_outcome"))
-        walks = {r["name"]: (bool(r["enabled"]), 0, NO_DATA)
-                 for r in self.ctx.tenants.select("name", "enabled").collect()}
-        for r in stops.collect():
-            successes = (r["stop_rank"] - 1) if r["stop_rank"] is not None else r["files"]
-            stop = r["stop_outcome"] if r["stop_rank"] is not None else NO_DATA
-            walks[r["tenant"]] = (walks.get(r["tenant"], (True,))[0], successes, stop)
-        return walks
+    def _runs(self) -> DataFrame:
+        """Every run that the requests ask for, with what its tenant's pending files allow (see ``serve_requests``)."""
+        d = self.ctx.d
+        requests = d.tables.run_requests
+        walks = self.backlog.walk.groupBy("tenant").agg(
+            F.coalesce(F.min("stop_rank") - 1, F.count(F.lit(1))).alias("successes"),
+            F.max(F.when(F.col("rank") == F.col("stop_rank"), F.col("outcome"))).alias("stop"))
+        tenants = self.ctx.tenants.select(F.col("name").alias("tenant"), "enabled").join(walks, "tenant", "left")
+        return (configs.resolve_manual_requests(requests, d.tenant_configs)
+                .join(requests.select("request_id", "requested_at"), "request_id").join(tenants, "tenant", "left")
+                .select(F.struct("requested_at", "request_id", "run").alias("seq"), "request_id", "run", "tenant",
+                        "status", "enabled", F.coalesce("successes", F.lit(0)).alias("successes"),
+                        F.coalesce("stop", F.lit(NO_DATA)).alias("stop")))
 
     def run(self) -> "ManualJob":
-        ctx, d = self.ctx, self.ctx.d
+        ctx = self.ctx
         self.backlog = Backlog(ctx)
-        requests = d.tables.run_requests
-        resolved = configs.resolve_manual_requests(requests, d.tenant_configs).join(
-            requests.select("request_id", "requested_at"), "request_id")
-        ordered = resolved.orderBy("requested_at", "request_id", "run").collect()
-        answers, consumed = serve_requests([r.asDict() for r in ordered], self._walks())
-        self.answers = ctx.spark.createDataFrame(answers, ANSWERS)
-        used = ctx.spark.createDataFrame(consumed, "tenant string, rank int, seq int")
+        runs = persist(self._runs(), ctx.sub("runs"))
+        served = serve_requests(runs.where("tenant IS NOT NULL"), ctx.sub("served"))
+        response = F.create_map(*[F.lit(x) for pair in RESPONSES.items() for x in pair])[F.col("outcome")]
+        rejected = runs.where("tenant IS NULL").select("request_id", "run", "tenant", "status", "seq")
+        self.answers = served.withColumn("response", response).select(
+            "request_id", "run", "tenant", "response", "status", "seq", "outcome", "rank").unionByName(
+            rejected, allowMissingColumns=True)
+        used = served.where(F.col("outcome").isin(SUCCESS, FAILED)).select("tenant", "rank", "seq")
         files = self.backlog.walk.join(used, ["tenant", "rank"]).where(F.col("conforms"))
         self.merged = persist(files.groupBy("path", "tenant", "outcome").agg(F.min("seq").alias("seq")), ctx.sub("merged"))
-        if consumed:
+        if not self.merged.isEmpty():
             self.ledger = merge_files(ctx, self.backlog.plan, self.merged.select("path", "seq"), self.before, F.col("seq"))
             moves = deliver(ctx, self.backlog.plan, self.ledger,
                             self.merged.where(F.col("outcome") == SUCCESS).select("tenant", "path"))
