@@ -227,7 +227,7 @@ def test_odds_of_characters_match_plain_counting(spark):
     runs = url_filter.character_runs(spark.createDataFrame(
         [(t, int(k == "allow"), int(k == "block")) for k in texts for t in texts[k]] + [("c/news/bets", 0, 0)],
         "text string, allow int, block int"))
-    odds = dict(url_filter.run_odds(runs).collect())
+    odds = dict(url_filter.run_odds(runs).select("run", "odds").collect())
     found = {}
     for r in runs.collect():
         found[r.text] = found.get(r.text, 0) + odds[r.run] / url_filter.PARTS

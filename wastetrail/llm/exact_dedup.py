@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from wastetrail.llm.columns import spare_name
 from wastetrail.plans.workspace import new_folder, persist
 from wastetrail.sources.tables import read_table
 
@@ -64,8 +65,9 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return stay
     stay = persist(stay, new_folder(docs.sparkSession, "exact-dedup"))
+    spare = spare_name(docs)
     once = (stay.alias("d").join(repeated.alias("r"), same("r"), "left_semi")
-            .withColumn("_digest", digest).dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
+            .withColumn(spare, digest).dropDuplicates(["doc_id", spare]).drop(spare))
     return stay.alias("d").join(repeated.alias("r"), same("r"), "left_anti").unionByName(once)
 
 

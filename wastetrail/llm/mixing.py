@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from wastetrail.llm.columns import spare_name
 from wastetrail.plans.workspace import new_folder, persist
 from wastetrail.sources.tables import read_table
 
@@ -147,10 +148,10 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
 
     Where several rows have one id, each is taken as often as the one taken most.
     """
-    copies = mix(docs, weights, share, most).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    times = F.explode(F.array_repeat(F.lit(0), F.col("_copies")))
+    copies = mix(docs, weights, share, most).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    times, spare = F.explode(F.array_repeat(F.lit(0), F.col("c.copies"))), spare_name(docs)
     found = docs.alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
-    return found.select("d.*", times.alias("_copy")).drop("_copy")
+    return found.select("d.*", times.alias(spare)).drop(spare)
 
 
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:

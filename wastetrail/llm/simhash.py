@@ -19,6 +19,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from wastetrail.llm.columns import spare_name
 from wastetrail.llm.components import connected_components
 from wastetrail.llm.shares import per_share, share_of, shares_seen
 from wastetrail.plans.workspace import new_folder, persist
@@ -145,8 +146,9 @@ def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, radius: in
     if dropped.join(kept, "doc_id", "left_semi").isEmpty():
         return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
     # Texts that stay and texts that go share an id, so only the fingerprints tell them apart.
-    marked = docs.withColumn("_fingerprint", fingerprint(F.col("text"), words_per_shingle))
-    return (marked.join(dropped.withColumnRenamed("fingerprint", "_fingerprint"), ["doc_id", "_fingerprint"], "left_anti")
+    spare = spare_name(docs)
+    marked = docs.withColumn(spare, fingerprint(F.col("text"), words_per_shingle))
+    return (marked.join(dropped.withColumnRenamed("fingerprint", spare), ["doc_id", spare], "left_anti")
             .select(docs.columns))
 
 

@@ -29,6 +29,8 @@ HELD_OUT = 5
 STEPS = 1000
 #: Log-odds are added up as multiples of one part in so many, so that their order does not matter.
 PARTS = 1 << 30
+#: A run is common if one in so many characters ends it, or more; so there are at most so many common runs.
+COMMON = 1000
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"),
          ("com/de/", "block"))
 
@@ -65,18 +67,19 @@ def character_runs(texts: DataFrame) -> DataFrame:
 
 
 def run_odds(runs: DataFrame) -> DataFrame:
-    """The log-odds, in ``PARTS``, of each run's last character after the others: run, odds.
+    """The log-odds, in ``PARTS``, of each run's last character after the others: run, odds, times (rows with it).
 
     ``runs`` has the columns run, allow and block, the last two with how often each kind of address
     holds the run. Characters that a kind never has get a small chance (Witten-Bell smoothing).
     """
     ends = F.explode(F.array(*(F.right("run", F.lit(n)) for n in range(1, ORDER + 2))))
-    seen = (runs.groupBy("run").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
-            .select(ends.alias("run"), "allow", "block")
-            .groupBy("run").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")))
+    seen = (runs.groupBy("run").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"),
+                                    F.count(F.lit(1)).alias("times"))
+            .select(ends.alias("run"), "allow", "block", "times")
+            .groupBy("run").agg(*(F.sum(c).alias(c) for c in ("allow", "block", "times"))))
     # As many rows as there are different characters, at most, share a context.
     context = Window.partitionBy(F.expr("left(run, length(run) - 1)"))
-    seen = persist(seen.select("run", F.length("run").alias("size"), *(
+    seen = persist(seen.select("run", "times", F.length("run").alias("size"), *(
         F.struct(F.col(kind).alias("seen"), F.sum(kind).over(context).alias("all"),
                  F.count(F.when(F.col(kind) > 0, 1)).over(context).alias("kinds")).alias(kind)
         for kind in ("allow", "block"))), new_folder(runs.sparkSession, "urls"))
@@ -86,12 +89,20 @@ def run_odds(runs: DataFrame) -> DataFrame:
         return F.when(n["all"] > 0, (n["seen"] + n["kinds"] * shorter) / (n["all"] + n["kinds"])).otherwise(shorter)
 
     least = F.lit(1 / 65536)
-    chances = seen.where("size = 1").select("run", chance("allow", least).alias("p"), chance("block", least).alias("q"))
+    chances = seen.where("size = 1").select("run", "times", chance("allow", least).alias("p"), chance("block", least).alias("q"))
     for size in range(2, ORDER + 2):
         chances = (seen.where(F.col("size") == size).withColumn("end", F.right("run", F.lit(size - 1)))
-                   .join(chances.withColumnRenamed("run", "end"), "end")
-                   .select("run", chance("allow", F.col("p")).alias("p"), chance("block", F.col("q")).alias("q")))
-    return chances.select("run", F.round((F.log("p") - F.log("q")) * PARTS).cast("long").alias("odds"))
+                   .join(chances.drop("times").withColumnRenamed("run", "end"), "end")
+                   .select("run", "times", chance("allow", F.col("p")).alias("p"), chance("block", F.col("q")).alias("q")))
+    return chances.select("run", F.round((F.log("p") - F.log("q")) * PARTS).cast("long").alias("odds"), "times")
+
+
+def with_odds(runs: DataFrame, odds: DataFrame) -> DataFrame:
+    """Add each run's odds. Common runs, such as the start of ``www.``, find theirs without meeting in one task."""
+    common = F.col("times") * COMMON >= (odds.agg(F.sum("times")).first()[0] or 0)
+    few, others = (odds.where(c).select("run", "odds") for c in (common, ~common))
+    few = F.broadcast(few)  # at most COMMON rows
+    return runs.join(few, "run").unionByName(runs.join(few, "run", "left_anti").join(others, "run"))
 
 
 def best_threshold(held_out: DataFrame) -> float:
@@ -119,13 +130,15 @@ def text_margins(addresses: DataFrame) -> DataFrame:
     """
     texts = addresses.groupBy("text").agg(*(F.count(F.when(F.col("ruled") == kind, 1)).alias(kind)
                                             for kind in ("allow", "block")))
-    texts = persist(texts.withColumn("held_out", F.expr(f"pmod(xxhash64(text), {HELD_OUT}) = 0")),
-                    new_folder(addresses.sparkSession, "urls"))
+    # Characters carry a number instead of their whole address.
+    texts = persist(texts.withColumn("held_out", F.expr(f"pmod(xxhash64(text), {HELD_OUT}) = 0"))
+                    .withColumn("number", F.monotonically_increasing_id()), new_folder(addresses.sparkSession, "urls"))
     learnt = texts.select("text", *(F.when(F.col("held_out"), 0).otherwise(F.col(kind)).alias(kind)
                                     for kind in ("allow", "block")))
-    scores = (character_runs(texts.select("text")).join(run_odds(character_runs(learnt)), "run")
-              .groupBy("text").agg((F.sum("odds") / F.count(F.lit(1)) / PARTS).alias("margin")))
-    scores = persist(scores, new_folder(addresses.sparkSession, "urls"))
+    odds = persist(run_odds(character_runs(learnt)), new_folder(addresses.sparkSession, "urls"))
+    scores = (with_odds(character_runs(texts.select("text", "number")).select("number", "run"), odds)
+              .groupBy("number").agg((F.sum("odds") / F.count(F.lit(1)) / PARTS).alias("margin")))
+    scores = persist(texts.select("text", "number").join(scores, "number").drop("number"), new_folder(addresses.sparkSession, "urls"))
     threshold = best_threshold(texts.where("held_out and allow + block > 0").join(scores, "text"))
     return scores.withColumn("margin", F.col("margin") - threshold)
 
