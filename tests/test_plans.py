@@ -48,3 +48,11 @@ def test_only_key_shuffle_over_records(spark, data_dir):
     plan = _plan(d.pending_plan.typed)
     assert "hashpartitioning(path" in plan and "_key" in plan
     assert "SortAggregate" not in plan
+
+
+def test_files_are_dealt_out_before_they_are_parsed(spark, data_dir):
+    # One task reads a block of the listing, however many files it holds, so that task must not parse them.
+    d = Deployment(spark, f"{data_dir}/sf0.001")
+    for df in (d.pending_plan.typed, d.pending_plan.data_fields()):
+        above, below = _plan(df).split("Exchange hashpartitioning(xxhash64(path", 1)
+        assert "regexp_extract_all" in above and "regexp_extract_all" not in below
