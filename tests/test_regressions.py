@@ -2,6 +2,7 @@
 
 import csv
 import io
+import threading
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from wastetrail.operators.export import _number_text
 from wastetrail.operators.report import _percentage
 from wastetrail.plans import files
 from wastetrail.plans.workspace import persist
+from wastetrail.sinks import files as named_files
 from wastetrail.sources import delimited
 
 from .deployment import csv_text, event, tenant, ts, write_deployment
@@ -55,3 +57,15 @@ def test_percentage_rounds_once(spark):
 def test_tenant_names_stay_text(spark, scratch):
     df = spark.createDataFrame([("007", 1), ("12", 2)], "tenant string, n int")
     assert {r.tenant for r in persist(df, f"{scratch}/t", ["tenant"]).collect()} == {"007", "12"}
+
+
+def test_named_files_are_placed_several_at_a_time(spark, scratch, monkeypatch):
+    both, replace = threading.Barrier(2, timeout=60), named_files.replace_file
+    monkeypatch.setattr(named_files, "replace_file", lambda *a: (both.wait(), replace(*a)))
+    targets = spark.createDataFrame([("a/x.csv",), ("b/y.csv",)], "target string")
+    for text in ("first", "second"):  # the second delivery replaces the first
+        lines = targets.select("target", F.lit(0).alias("place"), F.concat("target", F.lit(text)).alias("line"))
+        named_files.write_named_files(lines, targets, f"{scratch}/{text}", f"{scratch}/store")
+        for name in ("a/x.csv", "b/y.csv"):
+            with open(f"{scratch}/store/{name}") as f:
+                assert f.read() == f"{name}{text}\n"
