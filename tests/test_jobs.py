@@ -130,6 +130,15 @@ def test_snapshot_lineage(spark, deployment):
     assert got["beta"].snapshot == got["delta"].snapshot != got["alpha"].snapshot
 
 
+def test_runs_of_a_lineage_share_their_rows(spark, deployment, monkeypatch):
+    calls = []
+    conform = backlog.conform
+    monkeypatch.setattr(backlog, "conform", lambda *a, **k: calls.append(1) or conform(*a, **k))
+    assert max(r.last_run for r in backlog.ledger_snapshot_lineage(spark, deployment).collect()) > 1
+    assert len(calls) == 1  # not once for each run
+
+
+
 def test_stream_restart_gives_the_same_ledger(spark, deployment):
     first = IncrementalIngest(spark, deployment).run()
     ledger = _content(first.ledger())
