@@ -83,3 +83,15 @@ def test_many_new_keys_get_distinct_ids_above_the_maximum(spark):
     rows, assigned, _ = _run(spark, _ledger(spark), batch, ordered=False)
     new_ids = sorted(r.Id for r in assigned if r.inserted)
     assert new_ids == list(range(8, 508))
+
+
+def test_columns_of_the_same_files_are_combined_together(spark):
+    late = ["Nimike"]
+    both = [n for n in NAMES if n not in late]
+    batch = _batch(spark, [("t1", "A", {"Nimike": "first", "Tyyppi": "x"}, NAMES, 1), ("t1", "A", {"Tyyppi": None}, both, 2)])
+    combined = combine_batches(batch, SPEC, F.col("ord"))
+    [row] = combined.collect()
+    assert (row.Nimike, row.Tyyppi, sorted(row.present)) == ("first", None, sorted(NAMES))
+    # One aggregate for each set of files, not for each column; a plan names every aggregate a few times.
+    [final] = [line for line in combined._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert final.count("max_by(") == 2
