@@ -83,7 +83,7 @@ def export_encoding_losses(spark: SparkSession, base_dir: str) -> DataFrame:
     plan.materialize(ctx.sub("exports"))
     layouts = file_layouts(plan.status.where("conforms"), ctx.tenants, plan.columns)
     rows = plan.clean_rows().join(layouts, ["path", "tenant"])
-    values = rendered_values(rows, plan.columns, json=False)
+    values = F.array(*rendered_values(rows, plan.columns, json=False))
     texts = rows.select("tenant", "path", "file_encoding", once(values, lambda vs: F.array_join(
         F.transform("perm", lambda i: F.element_at(vs, i)), "")).alias("text"))
     headers = layouts.select("tenant", "path", "file_encoding", F.array_join("names", "").alias("text"))
