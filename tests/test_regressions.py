@@ -46,6 +46,13 @@ def test_numbers_are_exported_in_full(spark):
                                     "1000000000000000000000000000000.0", "74"]
 
 
+def test_decimals_are_exported_from_their_own_digits(spark):
+    df = spark.sql("SELECT CAST(v AS DECIMAL(16,3)) AS v FROM VALUES ('2.50'), ('74'), ('-0.001'), ('0'), "
+                   "('1234567890123.456') AS t(v)")
+    text = df.select(_number_text(F.col("v"), F.lit(False), F.lit(None).cast("int"), False, "decimal(16,3)"))
+    assert [r[0] for r in text.collect()] == ["2.5", "74.0", "-0.001", "0.0", "1234567890123.456"]
+
+
 def test_percentage_rounds_once(spark):
     row = spark.sql("SELECT CAST(1234.49996 AS DECIMAL(28,7)) a, CAST(10000 AS DECIMAL(28,7)) b, "
                     "CAST(-0.5 AS DECIMAL(28,7)) c, CAST(1.005 AS DECIMAL(28,7)) d, CAST(100 AS DECIMAL(28,7)) e")
