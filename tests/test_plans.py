@@ -1,8 +1,11 @@
 """Physical plans: built-in expressions only, pruned scans, and the expected shuffles."""
 
 from wastetrail.operators import report
+from wastetrail.operators.export import csv_rows, file_layouts
 from wastetrail.plans.context import Deployment
+from wastetrail.plans.workspace import COMPILED_METHOD_BYTES, METHOD_LIMIT_CONF, compiled_methods
 from wastetrail.sources import landing
+from wastetrail.sources.configs import tenant_dimension
 
 
 def _plan(df) -> str:
@@ -56,3 +59,17 @@ def test_files_are_dealt_out_before_they_are_parsed(spark, data_dir):
     for df in (d.pending_plan.typed, d.pending_plan.data_fields()):
         above, below = _plan(df).split("Exchange hashpartitioning(xxhash64(path", 1)
         assert "regexp_extract_all" in above and "regexp_extract_all" not in below
+
+
+def test_export_lines_are_written_without_numbering_them(spark, data_dir):
+    d = Deployment(spark, f"{data_dir}/sf0.001")
+    plan = d.checked_plan
+    layouts = file_layouts(plan.status, tenant_dimension(d.tenant_configs), plan.columns)
+    assert "Window" not in _plan(csv_rows(plan.clean_rows(), layouts, plan.columns))
+
+
+def test_long_methods_are_avoided_only_while_tables_are_written(spark):
+    before = spark.conf.get(METHOD_LIMIT_CONF)
+    with compiled_methods(spark):
+        assert int(spark.conf.get(METHOD_LIMIT_CONF)) <= COMPILED_METHOD_BYTES
+    assert spark.conf.get(METHOD_LIMIT_CONF) == before
