@@ -3,6 +3,8 @@
 import random
 
 from wastetrail.plans import manual
+from wastetrail.plans.backlog import FIRST_FILES, Backlog
+from wastetrail.plans.daily import RunContext
 from wastetrail.plans.manual import RESPONSES, serve_requests
 
 from .deployment import csv_text, event, tenant, ts, write_deployment
@@ -81,3 +83,18 @@ def test_runs_build_on_what_others_left(spark, scratch):
         (2, 1, "a"): ("success", "Rajapinta/a/2.csv", 2, 1), (2, 1, "b"): ("failed", "Rajapinta/b/x.csv", 1, 0),
         (3, None, "a"): ("success", "Rajapinta/a/1.csv", 2, 1), (3, None, "b"): ("failed", "Rajapinta/b/x.csv", 1, 0),
         (3, None, "c"): ("disabled", "Rajapinta/c/off.csv", 0, 0)}
+
+
+def test_only_files_that_runs_can_take_are_cleaned(spark, scratch):
+    """A file that fails stops its tenant's walk; one without failures is walked to its end."""
+    good, bad = (csv_text([event("K1", PARConcern=group)]).encode() for group in ("100", "999"))
+    many = 3 * FIRST_FILES + 1
+    files = [(f"Rajapinta/a/{i:02}.csv", ts(i), good) for i in range(1, many + 1)]
+    files += [(f"Rajapinta/b/{i:02}.csv", ts(i), bad if i == many else good) for i in range(1, many + 1)]
+    folder = write_deployment(spark, scratch, [tenant("a", [100]), tenant("b", [100])], files)
+    walked = Backlog(RunContext(spark, folder), walked_only=True)
+    cleaned = [r.path for r in walked.plan.status.select("path").collect()]
+    assert sorted(cleaned) == [f"Rajapinta/a/{i:02}.csv" for i in range(1, many + 1)] + [
+        f"Rajapinta/b/{i:02}.csv" for i in range(many - FIRST_FILES + 1, many + 1)]
+    stops = {r.tenant: r.stop_rank for r in walked.walk.select("tenant", "stop_rank").distinct().collect()}
+    assert stops == {"a": None, "b": 1}

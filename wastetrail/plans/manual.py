@@ -2,7 +2,8 @@
 
 Each tenant's outcome depends only on how many runs it had before: its walk of
 pending files (``Backlog``) gives the number of runs that succeed before its
-first non-success and the outcome it keeps from then on. Which runs take place
+first non-success and the outcome it keeps from then on. Files below that are
+never taken, so they are not cleaned. Which runs take place
 depends in turn on failures, since a request ends at its first. All requests
 are therefore served at once, as if all their runs took place; runs after a
 failure are then left out and the requests served again, until no run changes.
@@ -89,7 +90,7 @@ class ManualJob:
 
     def run(self) -> "ManualJob":
         ctx = self.ctx
-        self.backlog = Backlog(ctx)
+        self.backlog = Backlog(ctx, walked_only=True)
         runs = persist(self._runs(), ctx.sub("runs"))
         served = serve_requests(runs.where("tenant IS NOT NULL"), ctx.sub("served"))
         response = F.create_map(*[F.lit(x) for pair in RESPONSES.items() for x in pair])[F.col("outcome")]
