@@ -76,3 +76,24 @@ def test_named_files_are_placed_several_at_a_time(spark, scratch, monkeypatch):
         for name in ("a/x.csv", "b/y.csv"):
             with open(f"{scratch}/store/{name}") as f:
                 assert f.read() == f"{name}{text}\n"
+
+
+def test_many_short_files_take_several_tasks_and_few_calls_each(spark, scratch, monkeypatch):
+    client, replace = spark.sparkContext._gateway._gateway_client, named_files.replace_file
+    send, calls, tasks = client.send_command, [], set()
+
+    def noted(*a):
+        tasks.add(str(a[-2]).rsplit("/part-", 1)[1][:5])  # the part file's number is that of its task
+        replace(*a)
+
+    monkeypatch.setattr(named_files, "replace_file", noted)
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: (calls.append(1), send(*a, **k))[1])
+    taken = []
+    for n in (1, 101):
+        targets = spark.range(n).select(F.format_string("%d/%d.csv", F.lit(n), "id").alias("target"))
+        lines = targets.select("target", F.lit(0).alias("place"), F.lit("short").alias("line"))
+        before = len(calls)
+        named_files.write_named_files(lines, targets, f"{scratch}/{n}", f"{scratch}/store")
+        taken.append(len(calls) - before)
+    assert len(tasks) > 1
+    assert taken[1] - taken[0] < 25 * 100

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wastetrail.plans.daily import RunContext, TenantPass
-from wastetrail.sinks.files import replace_file
+from wastetrail.sinks.files import move_file
 from wastetrail.sources import landing, storage
 
 
@@ -27,6 +27,6 @@ def run_from_storage(spark: SparkSession, root: str, base_dir: str) -> DataFrame
         "tenant_configs": tenants, "base_columns": storage.base_columns(spark, root), "landing_files": files})
     done = TenantPass(ctx, ctx.stored_ledger()).evaluate().write_outputs()
     for move in done.archived.select("source", "target").toLocalIterator():  # renames; no data passes here
-        replace_file(spark, f"{root}/{move.source}", f"{root}/{move.target}")
+        move_file(spark, f"{root}/{move.source}", f"{root}/{move.target}")
     moved = done.archived.select("tenant", F.col("target").alias("archived_path"))
     return done.outcomes.join(moved, "tenant", "left")
